@@ -13,13 +13,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casework.plans import admission as A
+from casework.plans import audits as U
 from casework.plans import cases as C
 from casework.plans import crimes as K
 from casework.plans import evidence as E
+from casework.plans import maintenance as M
 from casework.plans import reports as R
 from casework.plans import staff as S
 from casework.plans import warrants as W
 from casework.sources import CaseTables
+from casework.sources.snapshots import new_run_dir
 
 REPORT_DATE = dt.date(2026, 7, 1)
 REPORT_MONTH, REPORT_YEAR = 8, 2024
@@ -227,3 +231,112 @@ def monthly_report_all_months(spark: SparkSession, root: str) -> DataFrame:
     return R.monthly_report_all_months(
         spark, db.current_cases, db.evidence_items, db.lab_analysis, db.personnel, db.warrant
     )
+
+
+
+def _tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
+    db = _db(spark, root)
+    return {n: db[n] for n in names}
+
+
+def _all(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    db = _db(spark, root)
+    return {n: db[n] for n in db.names()}
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return U.check_not_null(_all(spark, root))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return U.check_unique(_all(spark, root))
+
+
+def check_types(spark: SparkSession, root: str) -> DataFrame:
+    return U.check_types(_all(spark, root))
+
+
+def check_rules(spark: SparkSession, root: str) -> DataFrame:
+    return U.check_rules(_all(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return U.check_foreign_keys(_all(spark, root))
+
+
+def case_link_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    return U.case_link_mismatches(db.evidence_items, db.lab_analysis, db.chain_of_custody)
+
+
+def role_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return U.role_conflicts(_db(spark, root).staff_role)
+
+
+def date_order_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    return U.date_order_anomalies(db.current_cases, db.warrant, db.personnel)
+
+
+def nightly_integrity_run(spark: SparkSession, root: str) -> DataFrame:
+    return U.nightly_integrity_run(spark, _all(spark, root), new_run_dir(spark, "nightly_integrity_run"))
+
+
+def admit_warrant_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The stored warrant table, judged as one incoming batch against the current cases."""
+    db = _db(spark, root)
+    return A.admit_warrant_batch(spark, db.warrant, db.current_cases, new_run_dir(spark, "admit_warrant_batch"))
+
+
+def admit_evidence_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The stored evidence table, judged as one incoming batch against the current cases."""
+    db = _db(spark, root)
+    return A.admit_evidence_batch(
+        spark, db.evidence_items, db.current_cases, new_run_dir(spark, "admit_evidence_batch")
+    )
+
+
+def admit_role_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The stored role assignments, admitted as one batch into empty role tables."""
+    return A.admit_role_batch(spark, _db(spark, root).staff_role, new_run_dir(spark, "admit_role_batch"))
+
+
+def assign_event_ids(spark: SparkSession, root: str) -> DataFrame:
+    return A.assign_event_ids(_db(spark, root).case_event)
+
+
+def apply_clearance_default(spark: SparkSession, root: str) -> DataFrame:
+    return A.apply_clearance_default(_db(spark, root).personnel)
+
+
+def load_case_database(spark: SparkSession, root: str) -> DataFrame:
+    return M.load_case_database(spark, root, new_run_dir(spark, "load_case_database"))
+
+
+def delete_closed_cases(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    return M.delete_closed_cases(
+        spark, _tables(spark, root, M.DELETE_CASCADE_TABLES), db.current_cases, new_run_dir(spark, "delete_closed_cases")
+    )
+
+
+def delete_departed_staff(spark: SparkSession, root: str) -> DataFrame:
+    return M.delete_departed_staff(spark, _all(spark, root), new_run_dir(spark, "delete_departed_staff"))
+
+
+def rekey_old_cases(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    return M.rekey_old_cases(
+        spark, _tables(spark, root, M.REKEY_TABLES), db.current_cases, new_run_dir(spark, "rekey_old_cases")
+    )
+
+
+def purge_orphans(spark: SparkSession, root: str) -> DataFrame:
+    return M.purge_orphans(spark, _tables(spark, root, M.PURGE_TABLES), new_run_dir(spark, "purge_orphans"))
+
+
+def adjust_budgets(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    return M.adjust_budgets(
+        spark, _all(spark, root), db.current_cases, new_run_dir(spark, "adjust_budgets"), as_of=REPORT_DATE
+    )
