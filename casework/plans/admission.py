@@ -69,7 +69,12 @@ def judge_warrants(batch: DataFrame, cases: DataFrame) -> DataFrame:
     case, and the trigger's rule that warrants are issued for Open cases only.
     Expiry before issue is allowed.
     """
-    rows = one_row_per_key(batch, "warrant_id").join(_known_cases(cases), "case_id", "left")
+    return judge_warrant_rows(one_row_per_key(batch, "warrant_id"), cases)
+
+
+def judge_warrant_rows(collapsed: DataFrame, cases: DataFrame) -> DataFrame:
+    """The warrant rules over one row per warrant_id carrying ``_copies`` (see ``one_row_per_key``)."""
+    rows = collapsed.join(_known_cases(cases), "case_id", "left")
     allowed = [t.lower() for t in S.WARRANT_TYPES]
     rules = [
         (F.col("_copies") > 1, DUPLICATE_KEY),
