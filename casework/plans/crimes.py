@@ -62,7 +62,7 @@ HAVING count(DISTINCT c.case_id) > 3
 """)
 
 
-def approx_cases_per_crime(crime_type: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_cases_per_crime(crime_type: DataFrame, relative_error: float = 0.015) -> DataFrame:
     """Estimated distinct cases per label, by HyperLogLog++ sketches merged across partitions.
 
     Each task keeps one fixed-size sketch per label, so memory does not grow with

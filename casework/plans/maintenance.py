@@ -19,7 +19,7 @@ from casework.functions.times import as_date
 from casework.operators.cascade import keep_rows, remove_list_elements, rewrite_keys, tag_removed
 from casework.operators.integrity import _union
 from casework.plans.cases import _with_current, with_status
-from casework.sources.snapshots import SnapshotWriter, work_root
+from casework.sources.snapshots import SnapshotWriter
 from casework.sources.tables import check_schema, read_table, table_path
 
 
@@ -236,12 +236,12 @@ def purge_orphans(spark: SparkSession, tables: Mapping[str, DataFrame], target:
 
     A round judges every table against the rows the previous round kept, so
     removing a warrant orphans its links in the next round. Only tables whose
-    referenced tables lost rows are judged again. Each judged table is
-    checkpointed to the session's checkpoint folder, which cuts the growing
-    lineage and lets a lost executor resume from the last round. Removed rows go
-    to a quarantine table with their broken columns and round.
+    referenced tables lost rows are judged again. Each judged table is written
+    once per round to the run's staging folder and read back, which cuts the
+    growing lineage and lets a lost executor resume from the last round. Removed
+    rows go to a quarantine table with their broken columns and round.
     """
-    work_root(spark)
+    writer = SnapshotWriter(spark, target)
     refs = [r for r in S.REFERENCES if not r.is_list and r.table in PURGE_TABLES and r.target in PURGE_TABLES]
     kept: dict[str, DataFrame] = {t: tables[t] for t in PURGE_TABLES}
     removed_total = {t: 0 for t in PURGE_TABLES}
@@ -261,7 +261,9 @@ def purge_orphans(spark: SparkSession, tables: Mapping[str, DataFrame], target:
                 df = df.join(missing.withColumn(f"_b{i}", F.lit(r.column)), r.column, "left")
                 broken.append(f"_b{i}")
             tagged = df.withColumn("_broken", F.array_compact(F.array(*broken))).drop(*broken)
-            judged[t] = tagged.checkpoint(eager=True)
+            path = f"{writer.staging}/_rounds/{rounds + 1}/{t}.parquet"
+            tagged.write.parquet(path)
+            judged[t] = spark.read.parquet(path)
         for t, tagged in judged.items():
             n = tagged.where(F.size("_broken") > 0).count()
             if n:
@@ -278,7 +280,6 @@ def purge_orphans(spark: SparkSession, tables: Mapping[str, DataFrame], target:
             break
         rounds += 1
         changed = round_changed
-    writer = SnapshotWriter(spark, target)
     for t in PURGE_TABLES:
         writer.write(t, kept[t])
     if quarantined:

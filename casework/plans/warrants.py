@@ -50,7 +50,7 @@ FROM handled_by
 """
 
 
-def approx_warrant_actor_counts(handled_by: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_warrant_actor_counts(handled_by: DataFrame, relative_error: float = 0.015) -> DataFrame:
     """HyperLogLog++ estimates of distinct officers and judges, mergeable across partitions."""
     return handled_by.agg(
         F.approx_count_distinct("personnel_id", relative_error).cast("double").alias("number_of_personnel"),
