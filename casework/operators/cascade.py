@@ -30,7 +30,7 @@ def tag_removed(df: DataFrame, doomed_sets: Sequence[tuple[str, DataFrame]], fla
         mark = f"_hit{i}"
         keys = doomed.select(F.col(col).alias(col)).where(F.col(col).isNotNull()).distinct().withColumn(mark, F.lit(True))
         out = out.join(keys, col, "left").withColumn(flag, F.col(flag) | F.coalesce(F.col(mark), F.lit(False))).drop(mark)
-    return out
+    return out.select(*df.columns, flag)
 
 
 def rewrite_keys(df: DataFrame, column: str, mapping: DataFrame, flag: str = "_changed") -> DataFrame:

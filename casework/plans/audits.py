@@ -185,21 +185,18 @@ def all_checks(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 def nightly_integrity_run(spark: SparkSession, tables: Mapping[str, DataFrame], target: str) -> DataFrame:
     """Run every check, write each check's violations to its own table, then a summary.
 
-    Each check's rows are written once; the summary is counted from the written
-    tables, so no check is computed twice. All outputs are published together
+    Each check's rows are written once and counted per table while they are
+    written, so no check is computed twice. All outputs are published together
     under ``target``.
     """
     writer = SnapshotWriter(spark, target)
+    summary = []
     for name, rows in all_checks(tables).items():
-        writer.write(name, rows)
-    summaries = [
-        spark.read.parquet(f"{writer.staging}/{name}.parquet")
-        .groupBy("table_name")
-        .agg(F.count(F.lit(1)).alias("violations"))
-        .select(F.lit(name).alias("check_name"), "table_name", "violations")
-        for name in NIGHTLY_CHECKS
-    ]
-    writer.write("summary", I._union(summaries).coalesce(1))
+        per_table = {t: F.count(F.when(F.col("table_name") == t, 1)) for t in S.TABLES}
+        counts = writer.write_counted(name, rows, per_table)
+        summary.extend((name, t, n) for t, n in counts.items() if n)
+    schema = "check_name string, table_name string, violations bigint"
+    writer.write("summary", spark.createDataFrame(summary, schema).coalesce(1))
     writer.publish()
     return spark.read.parquet(writer.path("summary"))
 

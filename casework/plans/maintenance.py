@@ -19,52 +19,37 @@ from casework.functions.times import as_date
 from casework.operators.cascade import keep_rows, remove_list_elements, rewrite_keys, tag_removed
 from casework.operators.integrity import _union
 from casework.plans.cases import _with_current, with_status
-from casework.sources.snapshots import SnapshotWriter
+from casework.sources.snapshots import SnapshotWriter, path_exists
 from casework.sources.tables import check_schema, read_table, table_path
 
 
-def _count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n"))
-
-
 def load_case_database(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Read the twelve raw tables with their declared schemas, drop exact copies, publish a snapshot.
 
     Every stored schema is verified before anything is written, so a mismatched
     file fails the job with no output. Rows equal in every column (lists
-    included, nulls equal) collapse into one; nothing else is dropped. Returns
-    (table_name, rows_read, rows_distinct) counted from the input and the
-    published snapshot.
+    included, nulls equal) collapse into one; nothing else is dropped. A rerun
+    into an already published ``target`` leaves it as it is. Returns
+    (table_name, rows_read, rows_distinct); the distinct count is taken while the
+    snapshot is written.
     """
     for name in S.TABLES:
         check_schema(spark.read.parquet(table_path(root, name)).schema, name)
     writer = SnapshotWriter(spark, target)
-    for name in S.TABLES:
-        writer.write(name, read_table(spark, root, name, verify=False).distinct())
-    published = writer.publish()
-    parts = [
-        _count(read_table(spark, root, name, verify=False)).select(
-            F.lit(name).alias("table_name"),
-            F.col("n").alias("rows_read"),
-            _count(spark.read.parquet(f"{published}/{name}.parquet")).scalar().alias("rows_distinct"),
-        )
-        for name in S.TABLES
-    ]
-    return _union(parts)
-
-
-def _summary(raw: Mapping[str, DataFrame], published: str, spark: SparkSession) -> DataFrame:
-    parts = []
-    for name, df in raw.items():
-        left = _count(spark.read.parquet(f"{published}/{name}.parquet"))
-        parts.append(
-            left.select(
-                F.lit(name).alias("table_name"),
-                (_count(df).scalar() - F.col("n")).alias("rows_removed"),
-                F.col("n").alias("rows_left"),
-            )
-        )
-    return _union(parts)
+    if path_exists(spark, writer.target):
+        counts = [
+            (name, read_table(spark, root, name, verify=False).count(),
+             spark.read.parquet(writer.path(name)).count())
+            for name in S.TABLES
+        ]
+    else:
+        counts = []
+        for name in S.TABLES:
+            raw = read_table(spark, root, name, verify=False)
+            kept = writer.write_counted(name, raw.distinct(), {"n": F.count(F.lit(1))})
+            counts.append((name, raw.count(), kept["n"]))
+        writer.publish()
+    return spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_distinct bigint")
 
 
 DELETE_CASCADE_TABLES = (
@@ -102,10 +87,18 @@ def delete_closed_cases(
     tagged["handled_by"] = tag_removed(tables["handled_by"], [("warrant_id", removed_warrants)])
     for t in ("lab_analysis", "chain_of_custody"):
         tagged[t] = tag_removed(tables[t], [("case_id", doomed), ("evidence_id", removed_items)])
+    counts = []
     for t in DELETE_CASCADE_TABLES:
-        writer.write(t, tagged[t].where(~F.col("_removed")).select(*tables[t].columns))
-    published = writer.publish()
-    return _summary({t: tables[t] for t in DELETE_CASCADE_TABLES}, published, spark)
+        m = writer.write_counted(
+            t,
+            tagged[t],
+            {"rows_removed": F.count(F.when(F.col("_removed"), 1)), "rows_left": F.count(F.when(~F.col("_removed"), 1))},
+            keep=~F.col("_removed"),
+            drop=["_removed"],
+        )
+        counts.append((t, m["rows_removed"], m["rows_left"]))
+    writer.publish()
+    return spark.createDataFrame(counts, "table_name string, rows_removed bigint, rows_left bigint")
 
 
 def delete_departed_staff(
@@ -202,16 +195,13 @@ def rekey_old_cases(
         F.col("case_id").alias("old"), (F.col("case_id") + F.lit(offset)).alias("new")
     )
     writer = SnapshotWriter(spark, target)
+    counts = []
     for t in REKEY_TABLES:
-        writer.write(t, rewrite_keys(tables[t], "case_id", mapping).drop("_changed"))
+        rewritten = rewrite_keys(tables[t], "case_id", mapping)
+        m = writer.write_counted(t, rewritten, {"n": F.count(F.when(F.col("_changed"), 1))}, drop=["_changed"])
+        counts.append((t, m["n"]))
     writer.publish()
-    moved = mapping.select(F.col("old").alias("case_id"))
-    return _union(
-        _count(tables[t].select("case_id").join(moved, "case_id", "left_semi")).select(
-            F.lit(t).alias("table_name"), F.col("n").alias("rows_changed")
-        )
-        for t in REKEY_TABLES
-    )
+    return spark.createDataFrame(counts, "table_name string, rows_changed bigint")
 
 
 REKEY_OLD_CASES_SQL = _with_current("""
@@ -261,11 +251,10 @@ def purge_orphans(spark: SparkSession, tables: Mapping[str, DataFrame], target:
                 df = df.join(missing.withColumn(f"_b{i}", F.lit(r.column)), r.column, "left")
                 broken.append(f"_b{i}")
             tagged = df.withColumn("_broken", F.array_compact(F.array(*broken))).drop(*broken)
-            path = f"{writer.staging}/_rounds/{rounds + 1}/{t}.parquet"
-            tagged.write.parquet(path)
-            judged[t] = spark.read.parquet(path)
-        for t, tagged in judged.items():
-            n = tagged.where(F.size("_broken") > 0).count()
+            name = f"_rounds/{rounds + 1}/{t}"
+            m = writer.write_counted(name, tagged, {"n": F.count(F.when(F.size("_broken") > 0, 1))})
+            judged[t] = (spark.read.parquet(f"{writer.staging}/{name}.parquet"), m["n"])
+        for t, (tagged, n) in judged.items():
             if n:
                 round_changed.add(t)
                 removed_total[t] += n

@@ -12,7 +12,9 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -66,6 +68,26 @@ class SnapshotWriter:
         self.tables.append(name)
         return path
 
+    def write_counted(
+        self,
+        name: str,
+        df: DataFrame,
+        metrics: Mapping[str, Column],
+        keep: Column | None = None,
+        drop: list[str] | None = None,
+    ) -> dict:
+        """Write ``df`` (only rows satisfying ``keep``, without ``drop`` columns); return ``metrics`` over all of ``df``.
+
+        The metrics are aggregated while the rows are written, in the same stage,
+        so counting costs no second pass over the data; Spark applies each
+        successful task's metrics once, also when tasks are retried.
+        """
+        observation = Observation(f"{name}-{uuid.uuid4().hex}")
+        observed = df.observe(observation, *[c.alias(k) for k, c in metrics.items()])
+        out = observed if keep is None else observed.where(keep)
+        self.write(name, out.drop(*(drop or [])))
+        return observation.get
+
     def publish(self) -> str:
         fs, staging = _fs(self.spark, self.staging)
         _, target = _fs(self.spark, self.target)
