@@ -22,7 +22,7 @@ def _tag(df: DataFrame, table: str) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), *df.columns)
 
 
-def _union(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     out = None
     for f in frames:
         out = f if out is None else out.unionByName(f)
@@ -48,7 +48,7 @@ def null_violations(df: DataFrame, table: str, row_id: str, columns: Sequence[st
 
 
 def check_not_null(tables: Mapping[str, DataFrame], required: Mapping[str, Sequence[str]], row_ids: Mapping[str, str]) -> DataFrame:
-    return _union(null_violations(tables[t], t, row_ids[t], cols) for t, cols in required.items())
+    return union_all(null_violations(tables[t], t, row_ids[t], cols) for t, cols in required.items())
 
 
 def _key_part(df: DataFrame, col: str) -> Column:
@@ -73,7 +73,7 @@ def unique_violations(df: DataFrame, table: str, key: Sequence[str]) -> DataFram
 
 
 def check_unique(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[Sequence[str]]]) -> DataFrame:
-    return _union(unique_violations(tables[t], t, key) for t, ks in keys.items() for key in ks)
+    return union_all(unique_violations(tables[t], t, key) for t, ks in keys.items() for key in ks)
 
 
 def length_and_time_violations(
@@ -96,7 +96,7 @@ def length_and_time_violations(
                 F.col(row_id).alias("row_id"), F.lit(col).alias("column_name"), F.col(col).alias("value")
             )
         )
-    return _tag(_union(parts).distinct(), table)
+    return _tag(union_all(parts).distinct(), table)
 
 
 def rule_violations(

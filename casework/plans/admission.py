@@ -20,7 +20,7 @@ from casework.functions import fold
 from casework.functions.cases import OPEN
 from casework.operators.ids import apply_defaults, dense_ids
 from casework.operators.integrity import first_failure
-from casework.plans.cases import _with_current
+from casework.plans.cases import with_current_cases_sql
 from casework.sources.snapshots import SnapshotWriter
 
 DUPLICATE_KEY = "duplicate key"
@@ -157,7 +157,7 @@ SELECT b.{key}, CASE WHEN b.n > 1 THEN NULL ELSE b.case_id END AS case_id,
 FROM b LEFT JOIN current_cases c ON c.case_id = b.case_id
 """
 
-ADMIT_WARRANT_BATCH_SQL = _with_current(_ADMIT_SQL.format(
+ADMIT_WARRANT_BATCH_SQL = with_current_cases_sql(_ADMIT_SQL.format(
     key="warrant_id",
     table="warrant",
     cols="max(warrant_type) AS warrant_type, max(issue_date) AS issue_date, max(exp_date) AS exp_date",
@@ -170,7 +170,7 @@ ADMIT_WARRANT_BATCH_SQL = _with_current(_ADMIT_SQL.format(
       WHEN c.case_status IS DISTINCT FROM 'Open' THEN 'Cannot issue warrant for non-Open case.' END""",
 ))
 
-ADMIT_EVIDENCE_BATCH_SQL = _with_current(_ADMIT_SQL.format(
+ADMIT_EVIDENCE_BATCH_SQL = with_current_cases_sql(_ADMIT_SQL.format(
     key="evidence_id",
     table="evidence_items",
     cols="max(evidence_type) AS evidence_type, max(collection_date) AS collection_date, max(storage_loct) AS storage_loct",

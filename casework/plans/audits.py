@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from casework import schema as S
 from casework.functions import fold
 from casework.operators import integrity as I
-from casework.plans.cases import _with_current
-from casework.sources.snapshots import SnapshotWriter
+from casework.plans.cases import with_current_cases_sql
+from casework.sources.snapshots import SnapshotWriter, in_parallel
 
 
 def _row_ids() -> dict[str, str]:
@@ -35,7 +35,7 @@ def check_types(tables: Mapping[str, DataFrame]) -> DataFrame:
         for t in S.TABLES
         if t in S.MAX_LENGTHS or t in S.TIME_COLUMNS
     ]
-    return I._union(parts)
+    return I.union_all(parts)
 
 
 def check_rules(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -51,12 +51,12 @@ def check_rules(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
         for t in names
     ]
-    return I._union(parts)
+    return I.union_all(parts)
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """References to ids that do not exist, over every foreign key and staff list."""
-    return I._union(
+    return I.union_all(
         I.reference_violations(
             tables[r.table], r.table, S.row_id_column(r.table), r.column, tables[r.target], r.target_column, r.is_list
         )
@@ -142,7 +142,7 @@ def date_order_anomalies(cases: DataFrame, warrant: DataFrame, personnel: DataFr
     )
 
 
-DATE_ORDER_ANOMALIES_SQL = _with_current("""
+DATE_ORDER_ANOMALIES_SQL = with_current_cases_sql("""
 SELECT 'case_record' AS table_name, case_id AS row_id, open_date AS first_date, close_date AS second_date,
        CAST(date_diff('day', open_date, close_date) AS INTEGER) AS days
 FROM current_cases WHERE close_date < open_date
@@ -190,11 +190,10 @@ def nightly_integrity_run(spark: SparkSession, tables: Mapping[str, DataFrame],
     under ``target``.
     """
     writer = SnapshotWriter(spark, target)
-    summary = []
-    for name, rows in all_checks(tables).items():
-        per_table = {t: F.count(F.when(F.col("table_name") == t, 1)) for t in S.TABLES}
-        counts = writer.write_counted(name, rows, per_table)
-        summary.extend((name, t, n) for t, n in counts.items() if n)
+    per_table = {t: F.count(F.when(F.col("table_name") == t, 1)) for t in S.TABLES}
+    checks = all_checks(tables)
+    counted = in_parallel([lambda n=n: writer.write_counted(n, checks[n], per_table) for n in NIGHTLY_CHECKS])
+    summary = [(name, t, n) for name, counts in zip(NIGHTLY_CHECKS, counted) for t, n in counts.items() if n]
     schema = "check_name string, table_name string, violations bigint"
     writer.write("summary", spark.createDataFrame(summary, schema).coalesce(1))
     writer.publish()

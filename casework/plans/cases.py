@@ -72,7 +72,7 @@ WHERE rn = 1
 """
 
 
-def _with_current(sql: str) -> str:
+def with_current_cases_sql(sql: str) -> str:
     return f"WITH current_cases AS ({CURRENT_CASES_SQL})\n{sql}"
 
 
@@ -106,7 +106,7 @@ def open_cases_by_crime(
     )
 
 
-OPEN_CASES_BY_CRIME_SQL = _with_current("""
+OPEN_CASES_BY_CRIME_SQL = with_current_cases_sql("""
 SELECT DISTINCT c.case_id, c.case_status, lower(trim(t.crime_type)) AS crime_type
 FROM current_cases c JOIN crime_type t ON c.case_id = t.case_id
 WHERE c.case_status = 'Open' AND lower(trim(t.crime_type)) IN ('robbery', 'assault', 'burglary')
@@ -119,7 +119,7 @@ def open_case_handlers(cases: DataFrame) -> DataFrame:
     return explode_pairs(with_status(cases, OPEN), ["case_id"], "assigned_staff", "personnel_id")
 
 
-OPEN_CASE_HANDLERS_SQL = _with_current("""
+OPEN_CASE_HANDLERS_SQL = with_current_cases_sql("""
 SELECT DISTINCT case_id, personnel_id
 FROM (SELECT case_id, unnest(assigned_staff) AS personnel_id FROM current_cases WHERE case_status = 'Open') AS s
 WHERE personnel_id IS NOT NULL
@@ -136,7 +136,7 @@ def multi_case_handlers(cases: DataFrame, more_than: int = 1) -> DataFrame:
     )
 
 
-MULTI_CASE_HANDLERS_SQL = _with_current("""
+MULTI_CASE_HANDLERS_SQL = with_current_cases_sql("""
 SELECT personnel_id, count(DISTINCT case_id) AS count_of_cases
 FROM (SELECT case_id, unnest(assigned_staff) AS personnel_id FROM current_cases WHERE case_status = 'Open') AS s
 WHERE personnel_id IS NOT NULL
@@ -163,7 +163,7 @@ def long_running_cases(cases: DataFrame, as_of: dt.date | str | None = None, day
     )
 
 
-LONG_RUNNING_CASES_SQL = _with_current("""
+LONG_RUNNING_CASES_SQL = with_current_cases_sql("""
 SELECT case_id, case_status, CAST(date_diff('day', open_date, close_date) AS INTEGER) AS working_time
 FROM current_cases WHERE case_status = 'Closed' AND date_diff('day', open_date, close_date) >= 30
 UNION ALL
@@ -191,7 +191,7 @@ def long_cases_with_transfers(cases: DataFrame, chain_of_custody: DataFrame, day
     )
 
 
-LONG_CASES_WITH_TRANSFERS_SQL = _with_current("""
+LONG_CASES_WITH_TRANSFERS_SQL = with_current_cases_sql("""
 SELECT case_id FROM current_cases
 WHERE case_status = 'Closed' AND date_diff('day', open_date, close_date) >= 30
 INTERSECT
@@ -205,7 +205,7 @@ def cases_without_evidence(cases: DataFrame, evidence_items: DataFrame) -> DataF
     return cases.join(evidence_items.select("case_id"), "case_id", "left_anti")
 
 
-CASES_WITHOUT_EVIDENCE_SQL = _with_current("""
+CASES_WITHOUT_EVIDENCE_SQL = with_current_cases_sql("""
 SELECT c.* FROM current_cases c
 WHERE NOT EXISTS (SELECT 1 FROM evidence_items e WHERE e.case_id = c.case_id)
 """)
@@ -288,7 +288,7 @@ def case_overview(
     )
 
 
-CASE_OVERVIEW_SQL = _with_current("""
+CASE_OVERVIEW_SQL = with_current_cases_sql("""
 , labels AS (
   SELECT case_id, list_sort(list(DISTINCT lower(trim(crime_type)))) AS crime_types
   FROM crime_type WHERE crime_type IS NOT NULL GROUP BY case_id

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casework.functions import days_between, fold
 from casework.functions.cases import CLOSED, OPEN
-from casework.plans.cases import _with_current, case_labels, with_status
+from casework.plans.cases import with_current_cases_sql, case_labels, with_status
 
 
 def closure_time_by_crime(cases: DataFrame, crime_type: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def closure_time_by_crime(cases: DataFrame, crime_type: DataFrame) -> DataFrame:
     )
 
 
-CLOSURE_TIME_BY_CRIME_SQL = _with_current("""
+CLOSURE_TIME_BY_CRIME_SQL = with_current_cases_sql("""
 , labels AS (SELECT DISTINCT case_id, lower(trim(crime_type)) AS crime_type FROM crime_type WHERE crime_type IS NOT NULL)
 SELECT l.crime_type, count(DISTINCT c.case_id) AS total_cases,
        round(avg(date_diff('day', c.open_date, c.close_date)), 4) AS avg_days_to_close
@@ -53,7 +53,7 @@ def frequent_open_crimes(cases: DataFrame, crime_type: DataFrame, more_than: int
     )
 
 
-FREQUENT_OPEN_CRIMES_SQL = _with_current("""
+FREQUENT_OPEN_CRIMES_SQL = with_current_cases_sql("""
 SELECT lower(trim(t.crime_type)) AS crime_type, count(DISTINCT c.case_id) AS number_of_cases
 FROM current_cases c JOIN crime_type t ON t.case_id = c.case_id
 WHERE c.case_status = 'Open' AND t.crime_type IS NOT NULL
@@ -109,7 +109,7 @@ def evidence_after_warrant(
     )
 
 
-EVIDENCE_AFTER_WARRANT_SQL = _with_current("""
+EVIDENCE_AFTER_WARRANT_SQL = with_current_cases_sql("""
 , fw AS (SELECT case_id, min(issue_date) AS first_warrant_date FROM warrant WHERE case_id IS NOT NULL GROUP BY case_id)
 , fe AS (
   SELECT fw.case_id, fw.first_warrant_date, min(e.collection_date) AS first_evidence_date

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from casework.functions import days_between, fold, folded_in
 from casework.operators.relational import explode_pairs
-from casework.plans.cases import _with_current, case_labels
+from casework.plans.cases import case_labels, with_current_cases_sql
 
 
 def same_type_evidence_pairs(evidence_items: DataFrame) -> DataFrame:
@@ -256,7 +256,7 @@ def fully_cleared_cases(
     return cases.select("case_id").join(disqualified, "case_id", "left_anti")
 
 
-FULLY_CLEARED_CASES_SQL = _with_current("""
+FULLY_CLEARED_CASES_SQL = with_current_cases_sql("""
 SELECT c.case_id FROM current_cases c
 WHERE c.case_id NOT IN (
   SELECT e.case_id FROM evidence_items e
@@ -345,7 +345,7 @@ def case_summary(
     )
 
 
-CASE_SUMMARY_SQL = _with_current("""
+CASE_SUMMARY_SQL = with_current_cases_sql("""
 , labels AS (SELECT DISTINCT case_id, lower(trim(crime_type)) AS crime_type FROM crime_type WHERE crime_type IS NOT NULL)
 , counts AS (
   SELECT e.case_id, count(e.evidence_id) AS evidence_count, count(l.analysis_id) AS analysis_count
@@ -359,7 +359,7 @@ LEFT JOIN labels lb ON lb.case_id = c.case_id
 LEFT JOIN counts n ON n.case_id = c.case_id
 """)
 
-CASE_SUMMARY_DISTINCT_EVIDENCE_SQL = _with_current("""
+CASE_SUMMARY_DISTINCT_EVIDENCE_SQL = with_current_cases_sql("""
 , labels AS (SELECT DISTINCT case_id, lower(trim(crime_type)) AS crime_type FROM crime_type WHERE crime_type IS NOT NULL)
 , counts AS (
   SELECT e.case_id, count(DISTINCT e.evidence_id) AS evidence_count, count(DISTINCT l.analysis_id) AS analysis_count

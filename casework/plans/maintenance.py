@@ -17,9 +17,9 @@ from casework import schema as S
 from casework.functions.cases import CLOSED, OPEN
 from casework.functions.times import as_date
 from casework.operators.cascade import keep_rows, remove_list_elements, rewrite_keys, tag_removed
-from casework.operators.integrity import _union
-from casework.plans.cases import _with_current, with_status
-from casework.sources.snapshots import SnapshotWriter, path_exists
+from casework.operators.integrity import union_all
+from casework.plans.cases import with_current_cases_sql, with_status
+from casework.sources.snapshots import SnapshotWriter, in_parallel, path_exists
 from casework.sources.tables import check_schema, read_table, table_path
 
 
@@ -43,11 +43,12 @@ def load_case_database(spark: SparkSession, root: str, target: str) -> DataFrame
             for name in S.TABLES
         ]
     else:
-        counts = []
-        for name in S.TABLES:
+        def load(name: str):
             raw = read_table(spark, root, name, verify=False)
             kept = writer.write_counted(name, raw.distinct(), {"n": F.count(F.lit(1))})
-            counts.append((name, raw.count(), kept["n"]))
+            return name, raw.count(), kept["n"]
+
+        counts = in_parallel([lambda n=name: load(n) for name in S.TABLES])
         writer.publish()
     return spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_distinct bigint")
 
@@ -87,8 +88,7 @@ def delete_closed_cases(
     tagged["handled_by"] = tag_removed(tables["handled_by"], [("warrant_id", removed_warrants)])
     for t in ("lab_analysis", "chain_of_custody"):
         tagged[t] = tag_removed(tables[t], [("case_id", doomed), ("evidence_id", removed_items)])
-    counts = []
-    for t in DELETE_CASCADE_TABLES:
+    def delete(t: str):
         m = writer.write_counted(
             t,
             tagged[t],
@@ -96,7 +96,9 @@ def delete_closed_cases(
             keep=~F.col("_removed"),
             drop=["_removed"],
         )
-        counts.append((t, m["rows_removed"], m["rows_left"]))
+        return t, m["rows_removed"], m["rows_left"]
+
+    counts = in_parallel([lambda t=t: delete(t) for t in DELETE_CASCADE_TABLES])
     writer.publish()
     return spark.createDataFrame(counts, "table_name string, rows_removed bigint, rows_left bigint")
 
@@ -127,20 +129,21 @@ def delete_departed_staff(
     writer = SnapshotWriter(spark, target)
     decided = spark.read.parquet(writer.write("decisions", decisions))
     gone = decided.where("deleted").select("personnel_id")
-    for t in ("personnel", "staff_role", "handled_by"):
-        writer.write(t, keep_rows(tables[t], gone, "personnel_id"))
     lists = {
         "case_record": (["case_id", "recorded_at"], "assigned_staff"),
         "case_event": (["case_event_id"], "participants"),
         "chain_of_custody": (["custody_id"], "handlers"),
     }
-    for t, (key, col) in lists.items():
-        writer.write(t, remove_list_elements(tables[t], key, col, gone, "personnel_id"))
+    writes = [lambda t=t: writer.write(t, keep_rows(tables[t], gone, "personnel_id"))
+              for t in ("personnel", "staff_role", "handled_by")]
+    writes += [lambda t=t, key=key, col=col: writer.write(t, remove_list_elements(tables[t], key, col, gone, "personnel_id"))
+               for t, (key, col) in lists.items()]
+    in_parallel(writes)
     writer.publish()
     return spark.read.parquet(writer.path("decisions"))
 
 
-DELETE_CLOSED_CASES_SQL = _with_current("""
+DELETE_CLOSED_CASES_SQL = with_current_cases_sql("""
 , doomed AS (SELECT case_id FROM current_cases WHERE case_status = 'Closed' AND close_date < DATE '2017-01-01')
 , w_gone AS (SELECT warrant_id FROM warrant w WHERE EXISTS (SELECT 1 FROM doomed d WHERE d.case_id = w.case_id)
              EXCEPT SELECT warrant_id FROM warrant w WHERE NOT EXISTS (SELECT 1 FROM doomed d WHERE d.case_id = w.case_id))
@@ -195,16 +198,17 @@ def rekey_old_cases(
         F.col("case_id").alias("old"), (F.col("case_id") + F.lit(offset)).alias("new")
     )
     writer = SnapshotWriter(spark, target)
-    counts = []
-    for t in REKEY_TABLES:
+    def rekey(t: str):
         rewritten = rewrite_keys(tables[t], "case_id", mapping)
         m = writer.write_counted(t, rewritten, {"n": F.count(F.when(F.col("_changed"), 1))}, drop=["_changed"])
-        counts.append((t, m["n"]))
+        return t, m["n"]
+
+    counts = in_parallel([lambda t=t: rekey(t) for t in REKEY_TABLES])
     writer.publish()
     return spark.createDataFrame(counts, "table_name string, rows_changed bigint")
 
 
-REKEY_OLD_CASES_SQL = _with_current("""
+REKEY_OLD_CASES_SQL = with_current_cases_sql("""
 , moved AS (SELECT case_id FROM current_cases WHERE open_date < DATE '2016-01-01')
 SELECT 'case_record' AS table_name, count(*) AS rows_changed FROM case_record WHERE case_id IN (SELECT case_id FROM moved)
 UNION ALL SELECT 'crime_type', count(*) FROM crime_type WHERE case_id IN (SELECT case_id FROM moved)
@@ -241,8 +245,7 @@ def purge_orphans(spark: SparkSession, tables: Mapping[str, DataFrame], target:
     while True:
         to_judge = {r.table for r in refs if r.target in changed}
         round_changed: set[str] = set()
-        judged: dict[str, DataFrame] = {}
-        for t in sorted(to_judge):
+        def judge(t: str):
             df = kept[t]
             broken = []
             for i, r in enumerate(r for r in refs if r.table == t):
@@ -253,8 +256,9 @@ def purge_orphans(spark: SparkSession, tables: Mapping[str, DataFrame], target:
             tagged = df.withColumn("_broken", F.array_compact(F.array(*broken))).drop(*broken)
             name = f"_rounds/{rounds + 1}/{t}"
             m = writer.write_counted(name, tagged, {"n": F.count(F.when(F.size("_broken") > 0, 1))})
-            judged[t] = (spark.read.parquet(f"{writer.staging}/{name}.parquet"), m["n"])
-        for t, (tagged, n) in judged.items():
+            return t, spark.read.parquet(f"{writer.staging}/{name}.parquet"), m["n"]
+
+        for t, tagged, n in in_parallel([lambda t=t: judge(t) for t in sorted(to_judge)]):
             if n:
                 round_changed.add(t)
                 removed_total[t] += n
@@ -269,10 +273,12 @@ def purge_orphans(spark: SparkSession, tables: Mapping[str, DataFrame], target:
             break
         rounds += 1
         changed = round_changed
-    for t in PURGE_TABLES:
-        writer.write(t, kept[t])
+    writes = [lambda t=t: writer.write(t, kept[t]) for t in PURGE_TABLES]
     if quarantined:
-        writer.write("quarantine", _union(quarantined).withColumnRenamed("_broken", "broken_columns"))
+        writes.append(
+            lambda: writer.write("quarantine", union_all(quarantined).withColumnRenamed("_broken", "broken_columns"))
+        )
+    in_parallel(writes)
     writer.publish()
     return spark.createDataFrame(
         [(t, removed_total[t], rounds) for t in PURGE_TABLES], "table_name string, rows_removed bigint, rounds int"
@@ -326,7 +332,7 @@ def adjust_budgets(
     return spark.read.parquet(writer.path("department"))
 
 
-ADJUST_BUDGETS_SQL = _with_current("""
+ADJUST_BUDGETS_SQL = with_current_cases_sql("""
 , matched AS (
   SELECT DISTINCT p.did FROM (SELECT case_id, unnest(participants) AS pid FROM case_event) x
   JOIN current_cases c ON c.case_id = x.case_id AND c.case_status = 'Open'

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from casework.functions import days_between
 from casework.functions.cases import CLOSED, OPEN
 from casework.functions.times import next_month
-from casework.plans.cases import _with_current
+from casework.plans.cases import with_current_cases_sql
 
 METRICS = (
     "Cases Opened",
@@ -90,7 +90,7 @@ def _monthly_report_sql(month: int, year: int) -> str:
     start = dt.date(year, month, 1)
     end = next_month(start)
     r = f"BETWEEN DATE '{start}' AND DATE '{end}' - INTERVAL 1 DAY"
-    return _with_current(f"""
+    return with_current_cases_sql(f"""
 SELECT 'Cases Opened' AS metric, count(*) AS v FROM current_cases
   WHERE case_status IN ('Open', 'Closed') AND open_date {r}
 UNION ALL SELECT 'Cases Closed', count(*) FROM current_cases WHERE case_status = 'Closed' AND close_date {r}
@@ -187,7 +187,7 @@ def monthly_report_all_months(
     return _unpivot(wide, ["year", "month"], columns)
 
 
-MONTHLY_REPORT_ALL_MONTHS_SQL = _with_current("""
+MONTHLY_REPORT_ALL_MONTHS_SQL = with_current_cases_sql("""
 , grid AS (
   SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, d AS s, d + INTERVAL 1 MONTH AS e
   FROM (SELECT unnest(generate_series(DATE '2015-01-01', DATE '2026-12-01', INTERVAL 1 MONTH))::DATE AS d) g)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.operators.relational import above_global_mean
-from casework.plans.cases import _with_current
+from casework.plans.cases import with_current_cases_sql
 
 DEFAULT_PATTERNS = ("Search", "Arrest")
 
@@ -28,7 +28,7 @@ def warrants_matching(warrant: DataFrame, cases: DataFrame, patterns: Sequence[s
     )
 
 
-WARRANTS_MATCHING_SQL = _with_current("""
+WARRANTS_MATCHING_SQL = with_current_cases_sql("""
 SELECT DISTINCT w.issue_date, w.exp_date, w.case_id, c.open_date, w.warrant_id, w.warrant_type, c.case_status
 FROM warrant w JOIN current_cases c ON c.case_id = w.case_id
 WHERE w.warrant_type ILIKE '%search%' OR w.warrant_type ILIKE '%arrest%'
@@ -76,7 +76,7 @@ def above_average_warrant_cases(warrant: DataFrame, cases: DataFrame) -> DataFra
     )
 
 
-ABOVE_AVERAGE_WARRANT_CASES_SQL = _with_current("""
+ABOVE_AVERAGE_WARRANT_CASES_SQL = with_current_cases_sql("""
 , per_case AS (SELECT case_id, count(DISTINCT warrant_id) AS total_warrants FROM warrant
                WHERE case_id IS NOT NULL GROUP BY case_id)
 SELECT p.case_id, c.case_status, p.total_warrants

@@ -12,10 +12,14 @@ import os
 import tempfile
 import uuid
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+T = TypeVar("T")
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job output.
@@ -102,3 +106,17 @@ class SnapshotWriter:
 
     def path(self, name: str) -> str:
         return f"{self.target}/{name}.parquet"
+
+
+def in_parallel(tasks: Sequence[Callable[[], T]], max_workers: int = 8) -> list[T]:
+    """Run independent Spark actions (such as table writes) as concurrent jobs; results in task order.
+
+    The session schedules the jobs side by side, so small tables do not wait for
+    each other and large ones share the cluster. The first failure is raised
+    after all started jobs have finished.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
