@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from casework.plans.cases import CURRENT_CASES_SQL, current_cases
 from casework.plans.reports import MONTHLY_REPORT_ALL_MONTHS_SQL, monthly_report_all_months
 from casework.sources.snapshots import SnapshotWriter
-from casework.streaming.feeds import read_log, read_stream, run_to_end, write_batch
+from casework.streaming.feeds import BatchLog, read_stream, run_to_end
 
 _VERSION_FIELDS = ("open_date", "close_date", "investigation_tid", "assigned_staff", "recorded_at")
 
@@ -33,29 +33,50 @@ def _latest_version():
     ).alias("v")
 
 
-def current_case_table(spark: SparkSession, log: str) -> DataFrame:
+def _merge_versions(logged: DataFrame) -> DataFrame:
+    """Logged case versions merged to the best one per case, keeping the newest batch id."""
+    return (
+        logged.groupBy("case_id")
+        .agg(_latest_version(), F.max("batch").alias("batch"))
+        .select("case_id", *[F.col(f"v.{c}").alias(c) for c in _VERSION_FIELDS], "batch")
+    )
+
+
+def current_case_log(spark: SparkSession, work: str, compact_every: int = 20) -> BatchLog:
+    return BatchLog(spark, f"{work}/current_cases", _merge_versions, compact_every)
+
+
+def current_case_table(spark: SparkSession, work: str) -> DataFrame:
     """The current case table: the logged versions merged, with case_status derived on read."""
-    logged = read_log(spark, log)
+    logged = current_case_log(spark, work).read()
     if logged is None:
-        raise FileNotFoundError(f"no case versions processed yet under {log}")
+        raise FileNotFoundError(f"no case versions processed yet under {work}")
     return current_cases(logged.select("case_id", *_VERSION_FIELDS))
 
 
-def stream_current_cases(spark: SparkSession, root: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_current_cases(
+    spark: SparkSession,
+    root: str,
+    work: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = 20,
+) -> DataFrame:
     """Keep the current case table up to date from the case_record feed; resumable from ``work``.
 
     ``work`` holds the checkpoint and the table log. Rerunning with the same
     ``work`` after a stop resumes where the last committed micro-batch ended.
+    Each micro-batch upserts the cases it changed as a delta; every
+    ``compact_every`` batches the deltas are merged into a new base.
     """
     versions = read_stream(spark, root, "case_record", max_files_per_trigger)
     best = versions.groupBy("case_id").agg(_latest_version())
-    log = f"{work}/current_cases"
+    log = current_case_log(spark, work, compact_every)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("case_id", *[F.col(f"v.{c}").alias(c) for c in _VERSION_FIELDS]), log, batch_id)
+        log.write(batch.select("case_id", *[F.col(f"v.{c}").alias(c) for c in _VERSION_FIELDS]), batch_id)
 
     run_to_end(best, f"{work}/checkpoint/current_cases", upsert)
-    return current_case_table(spark, log)
+    return current_case_table(spark, work)
 
 
 STREAM_CURRENT_CASES_SQL = CURRENT_CASES_SQL
@@ -95,11 +116,20 @@ def _report_stream(spark: SparkSession, root: str, max_files_per_trigger: int |
     return out
 
 
+_REPORT_FIELDS = ("recorded_at", "has_second", "first", "second", "tid")
+
+
+def _merge_report_rows(logged: DataFrame) -> DataFrame:
+    return (
+        logged.groupBy("kind", "key")
+        .agg(F.max(F.struct(*_REPORT_FIELDS)).alias("v"), F.max("batch").alias("batch"))
+        .select("kind", "key", *[F.col(f"v.{c}").alias(c) for c in _REPORT_FIELDS], "batch")
+    )
+
+
 def report_from_log(spark: SparkSession, logged: DataFrame) -> DataFrame:
     """The all-months report over the merged report log."""
-    latest = logged.groupBy("kind", "key").agg(
-        F.max(F.struct("recorded_at", "has_second", "first", "second", "tid")).alias("v")
-    )
+    latest = logged.groupBy("kind", "key").agg(F.max(F.struct(*_REPORT_FIELDS)).alias("v"))
 
     def kind(name: str) -> DataFrame:
         return latest.where(F.col("kind") == name)
@@ -122,34 +152,34 @@ def report_from_log(spark: SparkSession, logged: DataFrame) -> DataFrame:
 
 
 def stream_monthly_report(
-    spark: SparkSession, root: str, work: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    work: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = 20,
 ) -> DataFrame:
     """Keep the all-months report current as the five feeds arrive; resumable from ``work``.
 
-    After every micro-batch the report is recomputed from the merged log and
-    published as a new version, so readers always see a complete report.
+    The state store keeps the latest version of every case and one copy of every
+    other id. After every micro-batch the changed keys are logged, the report is
+    recomputed from the compacted log and published as a new version, so readers
+    always see a complete report.
     """
     stream = _report_stream(spark, root, max_files_per_trigger)
-    latest = stream.groupBy("kind", "key").agg(
-        F.max(F.struct("recorded_at", "has_second", "first", "second", "tid")).alias("v")
-    )
-    log = f"{work}/report_log"
-    published: list[str] = []
+    latest = stream.groupBy("kind", "key").agg(F.max(F.struct(*_REPORT_FIELDS)).alias("v"))
+    log = BatchLog(spark, f"{work}/report_log", _merge_report_rows, compact_every)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        write_batch(
-            batch.select("kind", "key", "v.recorded_at", "v.has_second", "v.first", "v.second", "v.tid"), log, batch_id
-        )
-        logged = read_log(spark, log)
+        log.write(batch.select("kind", "key", *[F.col(f"v.{c}").alias(c) for c in _REPORT_FIELDS]), batch_id)
         writer = SnapshotWriter(spark, f"{work}/report/v{batch_id:08d}")
-        writer.write("report", report_from_log(spark, logged.drop("batch")), mode="overwrite")
-        published.append(writer.publish())
+        writer.write("report", report_from_log(spark, log.read()), mode="overwrite")
+        writer.publish()
 
     run_to_end(latest, f"{work}/checkpoint/report", refresh)
-    logged = read_log(spark, log)
+    logged = log.read()
     if logged is None:
-        raise FileNotFoundError(f"no report feeds processed yet under {log}")
-    return report_from_log(spark, logged.drop("batch"))
+        raise FileNotFoundError(f"no report feeds processed yet under {work}")
+    return report_from_log(spark, logged)
 
 
 STREAM_MONTHLY_REPORT_SQL = MONTHLY_REPORT_ALL_MONTHS_SQL

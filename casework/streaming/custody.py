@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from casework.functions import fold, is_time_of_day
 from casework.plans.evidence import CUSTODY_CHAIN_STATUS_WITH_MISSING_SQL, LAB_FOUND, NO_LAB
 from casework.schema import TRANSFER_REASONS
-from casework.streaming.feeds import read_log, read_stream, run_to_end, write_batch
+from casework.streaming.feeds import BatchLog, read_stream, run_to_end, write_batch
+
+
+def _merge_item_counts(logged: DataFrame) -> DataFrame:
+    """Per item, its largest logged transfer count and lab flag; both only grow."""
+    return logged.groupBy("evidence_id").agg(
+        F.max("custody_count").alias("custody_count"), F.max("to_lab").alias("to_lab"), F.max("batch").alias("batch")
+    )
 
 
 def chain_status_from_log(logged: DataFrame | None, evidence_items: DataFrame) -> DataFrame:
@@ -24,9 +31,7 @@ def chain_status_from_log(logged: DataFrame | None, evidence_items: DataFrame) -
             "to_lab", F.lit(False)
         )
     else:
-        per_item = logged.groupBy("evidence_id").agg(
-            F.max("custody_count").alias("custody_count"), F.max("to_lab").alias("to_lab")
-        )
+        per_item = _merge_item_counts(logged)
     count = F.coalesce(F.col("custody_count"), F.lit(0).cast("bigint"))
     status = (
         F.when(count == 0, "MISSING").when(count == 1, "INCOMPLETE").when(count == 2, "MINIMAL").otherwise("GOOD")
@@ -41,7 +46,12 @@ def chain_status_from_log(logged: DataFrame | None, evidence_items: DataFrame) -
 
 
 def stream_custody_chain_status(
-    spark: SparkSession, root: str, evidence_items: DataFrame, work: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    evidence_items: DataFrame,
+    work: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = 20,
 ) -> DataFrame:
     """Maintain each item's custody grading as transfers arrive; resumable from ``work``.
 
@@ -56,15 +66,13 @@ def stream_custody_chain_status(
         F.collect_set("custody_id").alias("ids"),
         F.max(F.coalesce(fold("transfer_reason") == "sent to lab", F.lit(False))).alias("to_lab"),
     )
-    log = f"{work}/chain_status"
+    log = BatchLog(spark, f"{work}/chain_status", _merge_item_counts, compact_every)
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        write_batch(
-            batch.select("evidence_id", F.size("ids").cast("bigint").alias("custody_count"), "to_lab"), log, batch_id
-        )
+        log.write(batch.select("evidence_id", F.size("ids").cast("bigint").alias("custody_count"), "to_lab"), batch_id)
 
     run_to_end(per_item, f"{work}/checkpoint/chain_status", record)
-    return chain_status_from_log(read_log(spark, log), evidence_items)
+    return chain_status_from_log(log.read(), evidence_items)
 
 
 STREAM_CUSTODY_CHAIN_STATUS_SQL = CUSTODY_CHAIN_STATUS_WITH_MISSING_SQL
@@ -100,6 +108,7 @@ def stream_quarantine_custody(
     personnel: DataFrame,
     work: str,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 20,
 ) -> DataFrame:
     """Validate transfers as they arrive: clean ones to the clean table, bad ones to quarantine.
 
@@ -110,19 +119,21 @@ def stream_quarantine_custody(
     transfers = read_stream(spark, root, "chain_of_custody", max_files_per_trigger).dropDuplicates(["custody_id"])
     cols = transfers.columns
 
+    decisions = BatchLog(spark, f"{work}/decisions", lambda rows: rows, compact_every)
+
     def judge(batch: DataFrame, batch_id: int) -> None:
         judged = validate_transfers(batch, evidence_items, personnel).withColumn(
             "accepted", F.size("reasons") == 0
         )
-        write_batch(judged.select("custody_id", "accepted", "reasons"), f"{work}/decisions", batch_id)
+        decisions.write(judged.select("custody_id", "accepted", "reasons"), batch_id)
         write_batch(judged.where("accepted").select(*cols), f"{work}/clean", batch_id)
         write_batch(judged.where(~F.col("accepted")).select(*cols, "reasons"), f"{work}/quarantine", batch_id)
 
     run_to_end(transfers, f"{work}/checkpoint/quarantine_custody", judge, output_mode="append")
-    decisions = read_log(spark, f"{work}/decisions")
-    if decisions is None:
+    decided = decisions.read()
+    if decided is None:
         raise FileNotFoundError(f"no transfers processed yet under {work}")
-    return decisions.select("custody_id", "accepted", "reasons")
+    return decided.select("custody_id", "accepted", "reasons")
 
 
 STREAM_QUARANTINE_CUSTODY_SQL = """
@@ -146,7 +157,12 @@ SELECT custody_id, len(reasons) = 0 AS accepted, reasons FROM r
 
 
 def stream_daily_activity(
-    spark: SparkSession, root: str, work: str, late_days: int = 7, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    work: str,
+    late_days: int = 7,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = 20,
 ) -> DataFrame:
     """Per day of recording: events and transfers recorded, and events entered more than ``late_days`` late.
 
@@ -178,15 +194,21 @@ def stream_daily_activity(
             ),
         )
     )
-    log = f"{work}/daily_activity"
-    run_to_end(daily, f"{work}/checkpoint/daily_activity", lambda b, i: write_batch(b, log, i))
-    logged = read_log(spark, log)
+    log = BatchLog(spark, f"{work}/daily_activity", _merge_daily, compact_every)
+    run_to_end(daily, f"{work}/checkpoint/daily_activity", log.write)
+    logged = log.read()
     if logged is None:
-        raise FileNotFoundError(f"no activity processed yet under {log}")
+        raise FileNotFoundError(f"no activity processed yet under {work}")
+    return _merge_daily(logged).drop("batch")
+
+
+def _merge_daily(logged: DataFrame) -> DataFrame:
+    """Per day, the largest logged counts; counts only grow."""
     return logged.groupBy("day").agg(
         F.max("events_recorded").alias("events_recorded"),
         F.max("transfers_recorded").alias("transfers_recorded"),
         F.max("late_events").alias("late_events"),
+        F.max("batch").alias("batch"),
     )
 
 

@@ -43,13 +43,6 @@ def write_batch(df: DataFrame, log: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
 
 
-def read_log(spark: SparkSession, log: str) -> DataFrame | None:
-    """All logged micro-batches with their ``batch`` id, or None before the first batch."""
-    if not path_exists(spark, log):
-        return None
-    return spark.read.parquet(log)
-
-
 def run_to_end(
     stream: DataFrame,
     checkpoint: str,
@@ -71,3 +64,77 @@ def run_to_end(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+class BatchLog:
+    """A table kept as per-micro-batch deltas plus periodic compacted bases.
+
+    Micro-batch ``k`` writes its rows to ``<path>/batch=k`` (replaced on replay).
+    Every ``compact_every`` batches the merged state, ``merge`` over the newest
+    base and the deltas after it, is written under ``<path>/_base`` and published
+    by one rename, so a read touches one base and at most ``compact_every``
+    deltas however long the stream has run. ``merge`` must keep a ``batch``
+    column and be idempotent: merging merged rows again changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], compact_every: int = 20):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.merge = merge
+        self.compact_every = compact_every
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+    def _batches(self, folder: str, prefix: str) -> list[int]:
+        fs, jvm = self._fs()
+        hpath = jvm.org.apache.hadoop.fs.Path(folder)
+        if not fs.exists(hpath):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+        return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit())
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        write_batch(df, self.path, batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The logged rows (newest base plus later deltas), optionally only batches before ``before``."""
+        bases = [b for b in self._batches(f"{self.path}/_base", "v=") if before is None or b < before]
+        deltas = self._batches(self.path, "batch=")
+        base_id = bases[-1] if bases else -1
+        wanted = [d for d in deltas if d > base_id and (before is None or d < before)]
+        parts = []
+        if bases:
+            parts.append(self.spark.read.parquet(f"{self.path}/_base/v={base_id}"))
+        if wanted:
+            delta = self.spark.read.option("basePath", self.path).parquet(
+                *[f"{self.path}/batch={d}" for d in wanted]
+            )
+            parts.append(delta.select(*(parts[0].columns if parts else delta.columns)))
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def compact(self, batch_id: int) -> None:
+        """Write the merged state up to ``batch_id`` as a new base (kept if it already exists)."""
+        from casework.sources.snapshots import SnapshotWriter
+
+        logged = self.read(before=batch_id + 1)
+        if logged is None:
+            return
+        writer = SnapshotWriter(self.spark, f"{self.path}/_base/v={batch_id}")
+        if path_exists(self.spark, writer.target):
+            return
+        writer.write("rows", self.merge(logged))
+        fs, jvm = self._fs()
+        staging = jvm.org.apache.hadoop.fs.Path(f"{writer.staging}/rows.parquet")
+        target = jvm.org.apache.hadoop.fs.Path(writer.target)
+        if not fs.rename(staging, target):
+            raise OSError(f"could not publish compacted base {writer.target}")

@@ -14,18 +14,23 @@ from pyspark.sql import functions as F
 
 from casework.plans.admission import ADMIT_WARRANT_BATCH_SQL, judge_warrant_rows
 from casework.schema import SCHEMAS
-from casework.streaming.feeds import read_log, read_stream, run_to_end, write_batch
+from casework.streaming.feeds import BatchLog, read_stream, run_to_end, write_batch
 
 _WARRANT_COLUMNS = [c for c in SCHEMAS["warrant"].fieldNames() if c != "warrant_id"]
 
 
 def stream_admit_warrants(
-    spark: SparkSession, root: str, cases: DataFrame, work: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    cases: DataFrame,
+    work: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = 20,
 ) -> DataFrame:
     """Admit warrants as they arrive; resumable from ``work``. Returns the latest decision per warrant_id."""
     warrants = read_stream(spark, root, "warrant", max_files_per_trigger)
     per_key = warrants.groupBy("warrant_id").agg(F.collect_set(F.struct(*_WARRANT_COLUMNS)).alias("rows"))
-    decisions_log = f"{work}/decisions"
+    decisions_log = BatchLog(spark, f"{work}/decisions", _latest_decisions, compact_every)
 
     def admit(batch: DataFrame, batch_id: int) -> None:
         collapsed = batch.select(
@@ -34,17 +39,13 @@ def stream_admit_warrants(
             F.array_max("rows").alias("_row"),
         ).select("warrant_id", "_copies", *[F.col(f"_row.{c}").alias(c) for c in _WARRANT_COLUMNS])
         judged = judge_warrant_rows(collapsed, cases)
-        earlier = read_log(spark, decisions_log)
+        earlier = decisions_log.read(before=batch_id)
         if earlier is not None:
-            before = (
-                earlier.where(F.col("batch") < batch_id)
-                .groupBy("warrant_id")
-                .agg(F.max_by("accepted", "batch").alias("_was_accepted"))
-            )
+            before = _latest_decisions(earlier).select("warrant_id", F.col("accepted").alias("_was_accepted"))
             judged = judged.join(before, "warrant_id", "left")
         else:
             judged = judged.withColumn("_was_accepted", F.lit(None).cast("boolean"))
-        write_batch(judged.select("warrant_id", "case_id", "accepted", "reason"), decisions_log, batch_id)
+        decisions_log.write(judged.select("warrant_id", "case_id", "accepted", "reason"), batch_id)
         newly = judged.where(F.col("accepted") & F.coalesce(~F.col("_was_accepted"), F.lit(True)))
         write_batch(newly.select("warrant_id", *_WARRANT_COLUMNS), f"{work}/store", batch_id)
         write_batch(
@@ -54,13 +55,19 @@ def stream_admit_warrants(
         )
 
     run_to_end(per_key, f"{work}/checkpoint/admit_warrants", admit)
-    logged = read_log(spark, decisions_log)
+    logged = decisions_log.read()
     if logged is None:
         raise FileNotFoundError(f"no warrants processed yet under {work}")
-    latest = logged.groupBy("warrant_id").agg(
-        F.max_by(F.struct("case_id", "accepted", "reason"), "batch").alias("d")
+    return _latest_decisions(logged).select("warrant_id", "case_id", "accepted", "reason")
+
+
+def _latest_decisions(logged: DataFrame) -> DataFrame:
+    """Per warrant_id, the decision of the newest micro-batch that touched it."""
+    return (
+        logged.groupBy("warrant_id")
+        .agg(F.max_by(F.struct("case_id", "accepted", "reason"), "batch").alias("d"), F.max("batch").alias("batch"))
+        .select("warrant_id", "d.case_id", "d.accepted", "d.reason", "batch")
     )
-    return latest.select("warrant_id", "d.case_id", "d.accepted", "d.reason")
 
 
 STREAM_ADMIT_WARRANTS_SQL = ADMIT_WARRANT_BATCH_SQL

@@ -40,6 +40,20 @@ def test_current_cases_survive_restarts(spark, scratch):
     got = SC.stream_current_cases(spark, root, work, max_files_per_trigger=1)
     every = frame(spark, "case_record", [r for part in VERSIONS for r in part])
     assert normalise(got.collect()) == normalise(C.current_cases(every).collect())
+
+
+def test_compacted_log_reads_the_same(spark, scratch):
+    import os
+
+    root, work = f"{scratch}/feeds", f"{scratch}/work"
+    for part in VERSIONS:
+        _feed(spark, root, "case_record", [part])
+    _feed(spark, root, "case_record", VERSIONS[:1])
+    got = SC.stream_current_cases(spark, root, work, max_files_per_trigger=1, compact_every=2)
+    assert os.path.isdir(f"{work}/current_cases/_base/v=1")
+    assert os.path.isdir(f"{work}/current_cases/_base/v=3")
+    every = frame(spark, "case_record", [r for part in VERSIONS for r in part])
+    assert normalise(got.collect()) == normalise(C.current_cases(every).collect())
     assert {r.case_id: r.case_status for r in got.collect()} == {1: "Closed", 2: "Closed", 3: "Pending"}
 
 
