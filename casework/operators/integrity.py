@@ -164,3 +164,43 @@ def first_failure(rules: Sequence[tuple[Column, str]]) -> Column:
     for fails, reason in rules:
         out = F.when(fails, F.lit(reason)) if out is None else out.when(fails, F.lit(reason))
     return out
+
+
+def row_reasons(
+    df: DataFrame,
+    required: Sequence[str] = (),
+    max_lengths: Mapping[str, int] | None = None,
+    value_lists: Mapping[str, Sequence[str]] | None = None,
+    ranges: Mapping[str, tuple[int | None, int | None, bool]] | None = None,
+    time_columns: Sequence[str] = (),
+) -> Column:
+    """The row-level rules a row fails, as an array of reason texts (empty when it passes).
+
+    'missing c' for a null required column, 'too long c' for over-long text or a
+    list entry over the limit, 'invalid c' outside a value list or range, 'bad
+    time c' for a malformed time of day. Nulls pass every rule but 'missing'.
+    """
+    checks: list[Column] = [F.when(F.col(c).isNull(), F.lit(f"missing {c}")) for c in required]
+    for col, limit in (max_lengths or {}).items():
+        dtype = df.schema[col].dataType
+        too_long = (
+            F.exists(col, lambda e: F.char_length(e) > limit)
+            if isinstance(dtype, T.ArrayType)
+            else F.char_length(col) > limit
+        )
+        checks.append(F.when(too_long, F.lit(f"too long {col}")))
+    for col, allowed in (value_lists or {}).items():
+        checks.append(F.when(~fold(col).isin([a.lower() for a in allowed]), F.lit(f"invalid {col}")))
+    for col, (low, high, strict) in (ranges or {}).items():
+        c = F.col(col)
+        bad = F.lit(False)
+        if low is not None:
+            bad = bad | ((c <= low) if strict else (c < low))
+        if high is not None:
+            bad = bad | (c > high)
+        checks.append(F.when(bad, F.lit(f"invalid {col}")))
+    for col in time_columns:
+        checks.append(F.when(~is_time_of_day(col), F.lit(f"bad time {col}")))
+    if not checks:
+        return F.array().cast("array<string>")
+    return F.array_compact(F.array(*checks))

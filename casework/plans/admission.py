@@ -10,7 +10,7 @@ by row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from casework import schema as S
 from casework.functions import fold
 from casework.functions.cases import OPEN
 from casework.operators.ids import apply_defaults, dense_ids
+from casework.operators import integrity as I
 from casework.operators.integrity import first_failure
 from casework.plans.cases import with_current_cases_sql
 from casework.sources.snapshots import SnapshotWriter
@@ -262,3 +263,150 @@ SELECT 'omitted' AS batch, personnel_id, 4 AS clearance_lvl FROM personnel
 UNION ALL
 SELECT 'given', personnel_id, clearance_lvl FROM personnel
 """
+
+
+def _key_parts(df: DataFrame, key: Sequence[str]) -> list[Column]:
+    return [
+        (fold(c) if df.schema[c].dataType.simpleString() == "string" else F.col(c)).alias(f"_k{i}")
+        for i, c in enumerate(key)
+    ]
+
+
+def judge_batch(batch: DataFrame, table: str, stored: Mapping[str, DataFrame]) -> DataFrame:
+    """Every distinct row of a batch for ``table`` with ``reasons``, the constraints it breaks.
+
+    Row rules come from the schema spec (required columns, lengths, value lists,
+    ranges, times). Keys: a row whose key (text folded) already exists in the
+    stored table, or that is not the first of its key in the batch by its own
+    column order, gets 'duplicate <key>'; the first is found by a ``min`` per key,
+    so a hot key is reduced map-side. References: 'unknown <column>' when the id
+    exists neither in the stored target nor, for self-references, in the batch.
+    """
+    rows = batch.distinct()
+    columns = rows.columns
+    reasons = I.row_reasons(
+        rows,
+        required=S.REQUIRED.get(table, ()),
+        max_lengths=S.MAX_LENGTHS.get(table, {}),
+        value_lists={c: v for (t, c), v in S.VALUE_LISTS.items() if t == table},
+        ranges={c: r for (t, c), r in S.RANGES.items() if t == table},
+        time_columns=S.TIME_COLUMNS.get(table, ()),
+    )
+    judged = rows.withColumn("_reasons", reasons)
+    for n, key in enumerate(S.UNIQUE_KEYS.get(table, ())):
+        names = [f"_k{i}" for i in range(len(key))]
+        keyed = judged.select(*columns, "_reasons", *_key_parts(judged, key))
+        first = keyed.groupBy(*names).agg(F.min(F.struct(*columns)).alias(f"_first{n}"))
+        taken = stored[table].select(*_key_parts(stored[table], key)).distinct().withColumn(f"_taken{n}", F.lit(True))
+        keyed = keyed.join(first, names, "left").join(taken, names, "left")
+        nonnull = F.lit(True)
+        for name in names:
+            nonnull = nonnull & F.col(name).isNotNull()
+        clash = nonnull & (F.col(f"_taken{n}").isNotNull() | (F.struct(*columns) != F.col(f"_first{n}")))
+        judged = keyed.withColumn(
+            "_reasons",
+            F.when(clash, F.concat("_reasons", F.array(F.lit(f"duplicate {','.join(key)}")))).otherwise(F.col("_reasons")),
+        ).select(*columns, "_reasons")
+    for n, ref in enumerate(r for r in S.REFERENCES if r.table == table):
+        known = stored[ref.target].select(F.col(ref.target_column).alias("_id"))
+        if ref.target == table:
+            known = known.unionByName(rows.select(F.col(ref.target_column).alias("_id")))
+        known = known.where(F.col("_id").isNotNull()).distinct()
+        if ref.is_list:
+            missing = (
+                judged.select(F.explode(ref.column).alias("_id")).distinct().join(known, "_id", "left_anti")
+                .withColumn("_miss", F.lit(True))
+            )
+            bad_rows = (
+                judged.select(*columns, F.explode(ref.column).alias("_id")).join(missing, "_id")
+                .select(*columns).distinct().withColumn(f"_bad{n}", F.lit(True))
+            )
+            judged = judged.join(bad_rows, columns, "left")
+        else:
+            missing = (
+                judged.select(F.col(ref.column).alias("_id")).where(F.col("_id").isNotNull()).distinct()
+                .join(known, "_id", "left_anti").withColumn(f"_bad{n}", F.lit(True))
+            )
+            judged = judged.join(missing.withColumnRenamed("_id", ref.column), ref.column, "left")
+        judged = judged.withColumn(
+            "_reasons",
+            F.when(F.col(f"_bad{n}").isNotNull(), F.concat("_reasons", F.array(F.lit(f"unknown {ref.column}"))))
+            .otherwise(F.col("_reasons")),
+        ).select(*columns, "_reasons")
+    return judged.select(*columns, F.array_sort("_reasons").alias("reasons"), (F.size("_reasons") == 0).alias("accepted"))
+
+
+def insert_batch(
+    spark: SparkSession,
+    stored: Mapping[str, DataFrame],
+    table: str,
+    batch: DataFrame,
+    target: str,
+    strict: bool = False,
+) -> DataFrame:
+    """A constrained multi-row INSERT: judge the batch, then publish the stored table plus accepted rows.
+
+    Strict mode is the database's behaviour: one bad row fails the statement and
+    nothing is written. Otherwise bad rows go to a quarantine table with their
+    reasons and the rest are appended. Returns the judged rows.
+    """
+    writer = SnapshotWriter(spark, target)
+    judged = spark.read.parquet(writer.write("judged", judge_batch(batch, table, stored)))
+    if strict and judged.where(~F.col("accepted")).limit(1).count() > 0:
+        raise BatchRejected(f"insert into {table} rejected: some rows break its constraints; nothing was written")
+    columns = stored[table].columns
+    writer.write(table, stored[table].unionByName(judged.where("accepted").select(*columns)))
+    writer.write("quarantine", judged.where(~F.col("accepted")))
+    writer.publish()
+    return spark.read.parquet(writer.path("judged"))
+
+
+def admit_lab_analysis_batch(
+    spark: SparkSession, tables: Mapping[str, DataFrame], target: str, strict: bool = False
+) -> DataFrame:
+    """The stored analyses inserted as one batch into an empty analysis table, against the other tables."""
+    stored = dict(tables)
+    stored["lab_analysis"] = tables["lab_analysis"].limit(0)
+    judged = insert_batch(spark, stored, "lab_analysis", tables["lab_analysis"], target, strict)
+    return judged.select("analysis_id", "accepted", "reasons")
+
+
+ADMIT_LAB_ANALYSIS_BATCH_SQL = """
+WITH b AS (SELECT DISTINCT * FROM lab_analysis),
+firsts AS (
+  SELECT personnel_id, evidence_id, case_id,
+         min((analysis_id, evidence_id, case_id, personnel_id, technique_used, analysis_date, findings)) AS f
+  FROM b GROUP BY personnel_id, evidence_id, case_id),
+first_ids AS (SELECT analysis_id, min((analysis_id, evidence_id, case_id, personnel_id, technique_used, analysis_date,
+                     findings)) AS f FROM b GROUP BY analysis_id),
+r AS (
+  SELECT b.analysis_id, list_sort(list_filter([
+    CASE WHEN b.analysis_id IS NULL THEN 'missing analysis_id' END,
+    CASE WHEN b.analysis_date IS NULL THEN 'missing analysis_date' END,
+    CASE WHEN b.personnel_id IS NULL THEN 'missing personnel_id' END,
+    CASE WHEN b.case_id IS NULL THEN 'missing case_id' END,
+    CASE WHEN b.evidence_id IS NULL THEN 'missing evidence_id' END,
+    CASE WHEN length(b.technique_used) > 30 THEN 'too long technique_used' END,
+    CASE WHEN length(b.findings) > 100 THEN 'too long findings' END,
+    CASE WHEN lower(trim(b.technique_used)) NOT IN ('dna profiling', 'blood typing', 'fingerprint comparison',
+      'footprint analysis', 'drug testing', 'bullet comparison', 'firearm examination', 'toxicology test',
+      'explosive residue', 'gunshot residue', 'computer forensics', 'network analysis', 'trace detection',
+      'evidence preservation', 'scene reconstruction') THEN 'invalid technique_used' END,
+    CASE WHEN b.analysis_id IS NOT NULL AND (b.analysis_id, b.evidence_id, b.case_id, b.personnel_id,
+      b.technique_used, b.analysis_date, b.findings) IS DISTINCT FROM i.f THEN 'duplicate analysis_id' END,
+    CASE WHEN b.personnel_id IS NOT NULL AND b.evidence_id IS NOT NULL AND b.case_id IS NOT NULL
+      AND (b.analysis_id, b.evidence_id, b.case_id, b.personnel_id, b.technique_used, b.analysis_date, b.findings)
+          IS DISTINCT FROM f.f THEN 'duplicate personnel_id,evidence_id,case_id' END,
+    CASE WHEN b.case_id IS NOT NULL AND b.case_id NOT IN (SELECT case_id FROM case_record WHERE case_id IS NOT NULL)
+      THEN 'unknown case_id' END,
+    CASE WHEN b.evidence_id IS NOT NULL
+      AND b.evidence_id NOT IN (SELECT evidence_id FROM evidence_items WHERE evidence_id IS NOT NULL)
+      THEN 'unknown evidence_id' END,
+    CASE WHEN b.personnel_id IS NOT NULL
+      AND b.personnel_id NOT IN (SELECT personnel_id FROM personnel WHERE personnel_id IS NOT NULL)
+      THEN 'unknown personnel_id' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM b
+  LEFT JOIN first_ids i ON i.analysis_id = b.analysis_id
+  LEFT JOIN firsts f ON f.personnel_id = b.personnel_id AND f.evidence_id = b.evidence_id AND f.case_id = b.case_id)
+SELECT analysis_id, len(reasons) = 0 AS accepted, reasons FROM r
+"""

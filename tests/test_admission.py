@@ -98,3 +98,33 @@ def test_clearance_default_only_for_omitted_column(spark):
     db = tables(spark, personnel=[(1, "A", None, D(2010, 1, 1), None, None, 1, []), (2, "B", None, D(2010, 1, 1), None, 2, 1, [])])
     got = {(r.batch, r.personnel_id): r.clearance_lvl for r in A.apply_clearance_default(db.personnel).collect()}
     assert got == {("omitted", 1): 4, ("omitted", 2): 4, ("given", 1): None, ("given", 2): 2}
+
+
+def test_insert_batch_checks_every_constraint(spark, scratch):
+    stored = tables(
+        spark,
+        case_record=[(1, D(2020, 1, 1), None, 1, None, T(2020, 1, 1))],
+        crime_type=[(1, "theft")],
+    )
+    frames = {t: stored[t] for t in stored.names()}
+    batch = tables(spark, crime_type=[
+        (1, " Theft"),            # collides with the stored label after folding
+        (1, "arson"),
+        (1, "Arson "),            # same key as the row above; the first by column order is kept
+        (2, "fraud"),             # unknown case
+        (1, "x" * 21),
+        (None, "fraud"),
+    ]).crime_type
+    got = {(r.case_id, r.crime_type): r.reasons for r in A.insert_batch(spark, frames, "crime_type", batch, f"{scratch}/ins").collect()}
+    assert got == {
+        (1, " Theft"): ["duplicate case_id,crime_type"],
+        (1, "Arson "): [],
+        (1, "arson"): ["duplicate case_id,crime_type"],
+        (2, "fraud"): ["unknown case_id"],
+        (1, "x" * 21): ["too long crime_type"],
+        (None, "fraud"): ["missing case_id"],
+    }
+    written = sorted((r.case_id, r.crime_type) for r in spark.read.parquet(f"{scratch}/ins/crime_type.parquet").collect())
+    assert written == [(1, "Arson "), (1, "theft")]
+    with pytest.raises(A.BatchRejected):
+        A.insert_batch(spark, frames, "crime_type", batch, f"{scratch}/strict", strict=True)
