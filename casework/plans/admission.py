@@ -319,9 +319,10 @@ def judge_batch(batch: DataFrame, table: str, stored: Mapping[str, DataFrame]) -
             )
             bad_rows = (
                 judged.select(*columns, F.explode(ref.column).alias("_id")).join(missing, "_id")
-                .select(*columns).distinct().withColumn(f"_bad{n}", F.lit(True))
+                .select(*[F.col(c).alias(f"_r_{c}") for c in columns]).distinct().withColumn(f"_bad{n}", F.lit(True))
             )
-            judged = judged.join(bad_rows, columns, "left")
+            same_row = [judged[c].eqNullSafe(bad_rows[f"_r_{c}"]) for c in columns]
+            judged = judged.join(bad_rows, same_row, "left")
         else:
             missing = (
                 judged.select(F.col(ref.column).alias("_id")).where(F.col("_id").isNotNull()).distinct()

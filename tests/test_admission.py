@@ -128,3 +128,19 @@ def test_insert_batch_checks_every_constraint(spark, scratch):
     assert written == [(1, "Arson "), (1, "theft")]
     with pytest.raises(A.BatchRejected):
         A.insert_batch(spark, frames, "crime_type", batch, f"{scratch}/strict", strict=True)
+
+
+def test_insert_batch_checks_list_references_on_rows_with_nulls(spark, scratch):
+    stored = tables(
+        spark,
+        case_record=[(1, D(2020, 1, 1), None, 1, None, T(2020, 1, 1))],
+        personnel=[(5, "A", None, D(2010, 1, 1), None, 1, 1, [])],
+    )
+    frames = {t: stored[t] for t in stored.names()}
+    batch = tables(spark, case_event=[
+        (10, 1, "search", D(2020, 2, 1), None, [5, 6], T(2020, 2, 1)),
+        (11, 1, "search", D(2020, 2, 1), None, [5], T(2020, 2, 1)),
+        (12, 1, "séance", D(2020, 2, 1), "n" * 101, None, T(2020, 2, 1)),
+    ]).case_event
+    got = {r.case_event_id: r.reasons for r in A.insert_batch(spark, frames, "case_event", batch, f"{scratch}/ev").collect()}
+    assert got == {10: ["unknown participants"], 11: [], 12: ["invalid event_type", "too long notes"]}
