@@ -36,21 +36,6 @@ def as_text(col: Column, dtype: T.DataType) -> Column:
     return col if isinstance(dtype, T.StringType) else col.cast("string")
 
 
-def null_violations(df: DataFrame, table: str, row_id: str, columns: Sequence[str]) -> DataFrame:
-    """(table_name, row_id, column_name) for every null in a required column; one scan per table."""
-    flags = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns])
-    found = (
-        df.select(F.col(row_id).alias("row_id"), F.explode(flags).alias("column_name"))
-        .where(F.col("column_name").isNotNull())
-        .distinct()
-    )
-    return _tag(found, table)
-
-
-def check_not_null(tables: Mapping[str, DataFrame], required: Mapping[str, Sequence[str]], row_ids: Mapping[str, str]) -> DataFrame:
-    return union_all(null_violations(tables[t], t, row_ids[t], cols) for t, cols in required.items())
-
-
 def _key_part(df: DataFrame, col: str) -> Column:
     dtype = df.schema[col].dataType
     return fold(col) if isinstance(dtype, T.StringType) else F.col(col)
@@ -76,61 +61,67 @@ def check_unique(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[Se
     return union_all(unique_violations(tables[t], t, key) for t, ks in keys.items() for key in ks)
 
 
-def length_and_time_violations(
-    df: DataFrame, table: str, row_id: str, max_lengths: Mapping[str, int], time_columns: Sequence[str] = ()
-) -> DataFrame:
-    """(table_name, row_id, column_name, value) for over-long text, list entries and malformed times."""
-    parts = []
-    for col, limit in max_lengths.items():
-        dtype = df.schema[col].dataType
-        if isinstance(dtype, T.ArrayType):
-            vals = df.select(F.col(row_id).alias("row_id"), F.explode(col).alias("value"))
-        else:
-            vals = df.select(F.col(row_id).alias("row_id"), F.col(col).alias("value"))
-        parts.append(
-            vals.where(F.char_length("value") > limit).select("row_id", F.lit(col).alias("column_name"), "value")
-        )
-    for col in time_columns:
-        parts.append(
-            df.where(F.col(col).isNotNull() & ~is_time_of_day(col)).select(
-                F.col(row_id).alias("row_id"), F.lit(col).alias("column_name"), F.col(col).alias("value")
-            )
-        )
-    return _tag(union_all(parts).distinct(), table)
+NOT_NULL, TYPES, RULES = "check_not_null", "check_types", "check_rules"
+_HITS_TYPE = "array<struct<check_name:string,column_name:string,value:string>>"
 
 
-def rule_violations(
+def row_violations(
     df: DataFrame,
     table: str,
     row_id: str,
-    value_lists: Mapping[str, Sequence[str]],
-    ranges: Mapping[str, tuple[int | None, int | None, bool]],
+    required: Sequence[str] = (),
+    max_lengths: Mapping[str, int] | None = None,
+    time_columns: Sequence[str] = (),
+    value_lists: Mapping[str, Sequence[str]] | None = None,
+    ranges: Mapping[str, tuple[int | None, int | None, bool]] | None = None,
 ) -> DataFrame:
-    """(table_name, row_id, column_name, value) for values outside their list or range; nulls pass.
+    """All row-level violations of one table in a single scan.
 
-    All rules of a table are evaluated in one scan and only the failing ones are
-    exploded into rows.
+    Returns (check_name, table_name, row_id, column_name, value): nulls in required
+    columns (check_not_null, value null); over-long text, over-long list entries
+    and malformed times (check_types, value the offending text); values outside
+    a list or range (check_rules, value as text). Every rule of the table is one
+    conditional struct; only failures are exploded into rows.
     """
-    failures = []
-    for col, allowed in value_lists.items():
+    def hit(check: str, col: str, value: Column) -> Column:
+        return F.struct(F.lit(check).alias("check_name"), F.lit(col).alias("column_name"), value.cast("string").alias("value"))
+
+    singles: list[Column] = [F.when(F.col(c).isNull(), hit(NOT_NULL, c, F.lit(None))) for c in required]
+    lists: list[Column] = []
+    for col, limit in (max_lengths or {}).items():
+        if isinstance(df.schema[col].dataType, T.ArrayType):
+            lists.append(
+                F.transform(F.filter(col, lambda e: F.char_length(e) > limit), lambda e: hit(TYPES, col, e))
+            )
+        else:
+            singles.append(F.when(F.char_length(col) > limit, hit(TYPES, col, F.col(col))))
+    for col in time_columns:
+        singles.append(F.when(F.col(col).isNotNull() & ~is_time_of_day(col), hit(TYPES, col, F.col(col))))
+    for col, allowed in (value_lists or {}).items():
         ok = fold(col).isin([a.lower() for a in allowed])
-        failures.append(F.when(F.col(col).isNotNull() & ~ok, F.struct(F.lit(col).alias("c"), F.col(col).alias("v"))))
-    for col, (low, high, strict) in ranges.items():
+        singles.append(F.when(F.col(col).isNotNull() & ~ok, hit(RULES, col, F.col(col))))
+    for col, (low, high, strict) in (ranges or {}).items():
         c = F.col(col)
         bad = F.lit(False)
         if low is not None:
             bad = bad | ((c <= low) if strict else (c < low))
         if high is not None:
             bad = bad | (c > high)
-        text = as_text(c, df.schema[col].dataType)
-        failures.append(F.when(c.isNotNull() & bad, F.struct(F.lit(col).alias("c"), text.alias("v"))))
-    found = (
-        df.select(F.col(row_id).alias("row_id"), F.explode(F.array(*failures)).alias("f"))
-        .where(F.col("f").isNotNull())
-        .select("row_id", F.col("f.c").alias("column_name"), F.col("f.v").alias("value"))
+        singles.append(F.when(c.isNotNull() & bad, hit(RULES, col, as_text(c, df.schema[col].dataType))))
+    found = F.array_compact(F.array(*singles)) if singles else F.array().cast(_HITS_TYPE)
+    for extra in lists:
+        found = F.concat(found, F.coalesce(extra, F.array().cast(_HITS_TYPE)))
+    return (
+        df.select(F.col(row_id).alias("row_id"), F.explode(found).alias("v"))
+        .select(
+            F.col("v.check_name").alias("check_name"),
+            F.lit(table).alias("table_name"),
+            "row_id",
+            F.col("v.column_name").alias("column_name"),
+            F.col("v.value").alias("value"),
+        )
         .distinct()
     )
-    return _tag(found, table)
 
 
 def reference_violations(

@@ -14,13 +14,25 @@ from casework.plans.cases import with_current_cases_sql
 from casework.sources.snapshots import SnapshotWriter, in_parallel
 
 
-def _row_ids() -> dict[str, str]:
-    return {t: S.row_id_column(t) for t in S.TABLES}
+def _row_level(tables: Mapping[str, DataFrame], checks: tuple[str, ...]) -> DataFrame:
+    """Row-level violations of the chosen checks, one scan per table."""
+    parts = []
+    for t in S.TABLES:
+        spec = {
+            "required": S.REQUIRED.get(t, ()) if I.NOT_NULL in checks else (),
+            "max_lengths": S.MAX_LENGTHS.get(t, {}) if I.TYPES in checks else {},
+            "time_columns": S.TIME_COLUMNS.get(t, ()) if I.TYPES in checks else (),
+            "value_lists": {c: v for (tt, c), v in S.VALUE_LISTS.items() if tt == t} if I.RULES in checks else {},
+            "ranges": {c: r for (tt, c), r in S.RANGES.items() if tt == t} if I.RULES in checks else {},
+        }
+        if any(spec.values()):
+            parts.append(I.row_violations(tables[t], t, S.row_id_column(t), **spec))
+    return I.union_all(parts)
 
 
 def check_not_null(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every null in a column the schema declares required or part of a primary key."""
-    return I.check_not_null(tables, S.REQUIRED, _row_ids())
+    return _row_level(tables, (I.NOT_NULL,)).select("table_name", "row_id", "column_name")
 
 
 def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -30,28 +42,12 @@ def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def check_types(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Text longer than its declared length, and custody times that are not valid times of day."""
-    parts = [
-        I.length_and_time_violations(tables[t], t, S.row_id_column(t), S.MAX_LENGTHS.get(t, {}), S.TIME_COLUMNS.get(t, ()))
-        for t in S.TABLES
-        if t in S.MAX_LENGTHS or t in S.TIME_COLUMNS
-    ]
-    return I.union_all(parts)
+    return _row_level(tables, (I.TYPES,)).select("table_name", "row_id", "column_name", "value")
 
 
 def check_rules(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Values outside the CHECK constraints' lists and ranges; nulls pass."""
-    names = sorted({t for t, _ in S.VALUE_LISTS} | {t for t, _ in S.RANGES}, key=S.TABLES.index)
-    parts = [
-        I.rule_violations(
-            tables[t],
-            t,
-            S.row_id_column(t),
-            {c: v for (tt, c), v in S.VALUE_LISTS.items() if tt == t},
-            {c: r for (tt, c), r in S.RANGES.items() if tt == t},
-        )
-        for t in names
-    ]
-    return I.union_all(parts)
+    return _row_level(tables, (I.RULES,)).select("table_name", "row_id", "column_name", "value")
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -182,16 +178,29 @@ def all_checks(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+ROW_LEVEL_CHECKS = (I.NOT_NULL, I.TYPES, I.RULES)
+_CHECK_COLUMNS = {
+    I.NOT_NULL: ("table_name", "row_id", "column_name"),
+    I.TYPES: ("table_name", "row_id", "column_name", "value"),
+    I.RULES: ("table_name", "row_id", "column_name", "value"),
+}
+
+
 def nightly_integrity_run(spark: SparkSession, tables: Mapping[str, DataFrame], target: str) -> DataFrame:
     """Run every check, write each check's violations to its own table, then a summary.
 
-    Each check's rows are written once and counted per table while they are
-    written, so no check is computed twice. All outputs are published together
-    under ``target``.
+    The three row-level checks share one scan per table: their violations are
+    written once, and each check's table is split from that small output. The
+    other checks run as concurrent jobs. Each check's rows are counted per
+    table while they are written, so no check is computed twice. All outputs
+    are published together under ``target``.
     """
     writer = SnapshotWriter(spark, target)
     per_table = {t: F.count(F.when(F.col("table_name") == t, 1)) for t in S.TABLES}
     checks = all_checks(tables)
+    row_level = spark.read.parquet(writer.write("_row_level", _row_level(tables, ROW_LEVEL_CHECKS)))
+    for name in ROW_LEVEL_CHECKS:
+        checks[name] = row_level.where(F.col("check_name") == name).select(*_CHECK_COLUMNS[name])
     counted = in_parallel([lambda n=n: writer.write_counted(n, checks[n], per_table) for n in NIGHTLY_CHECKS])
     summary = [(name, t, n) for name, counts in zip(NIGHTLY_CHECKS, counted) for t, n in counts.items() if n]
     schema = "check_name string, table_name string, violations bigint"
