@@ -172,7 +172,7 @@ def stream_monthly_report(
     def refresh(batch: DataFrame, batch_id: int) -> None:
         log.write(batch.select("kind", "key", *[F.col(f"v.{c}").alias(c) for c in _REPORT_FIELDS]), batch_id)
         writer = SnapshotWriter(spark, f"{work}/report/v{batch_id:08d}")
-        writer.write("report", report_from_log(spark, log.read()), mode="overwrite")
+        writer.write("report", report_from_log(spark, log.read()))
         writer.publish()
 
     run_to_end(latest, f"{work}/checkpoint/report", refresh)

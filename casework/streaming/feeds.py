@@ -2,14 +2,15 @@
 
 A feed is a table folder into which new Parquet files arrive (a single file is
 read as a one-file feed). Each streaming job writes what one micro-batch
-produced to ``<log>/batch=<id>``, replacing that folder if the batch is replayed
-after a restart, so a replay never appends twice. Readers merge the log: every
+produced to ``<log>/batch=<id>``, committed by a rename; a batch replayed after a
+restart finds its folder committed and skips it, so a replay never appends twice. Readers merge the log: every
 logged value is monotone (a later version, a larger set, a revised decision
 carrying a higher batch id), so the merge is a max per key.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +40,24 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
 
 
 def write_batch(df: DataFrame, log: str, batch_id: int) -> None:
-    """Write one micro-batch's output to its own folder, replacing it on replay."""
-    df.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+    """Write one micro-batch's output to its own folder, once.
+
+    The rows are written to a private staging folder and renamed into
+    ``batch=<id>`` in one step. A micro-batch replayed after a restart finds its
+    folder already committed and writes nothing, so output is neither doubled
+    nor lost, and no earlier output is ever deleted.
+    """
+    spark = df.sparkSession
+    target = f"{log.rstrip('/')}/batch={batch_id}"
+    if path_exists(spark, target):
+        return
+    staging = f"{log.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    df.write.parquet(staging)
+    jvm = spark.sparkContext._jvm
+    src, dst = jvm.org.apache.hadoop.fs.Path(staging), jvm.org.apache.hadoop.fs.Path(target)
+    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(src, dst) and not fs.exists(dst):
+        raise OSError(f"could not commit micro-batch output {target}")
 
 
 def run_to_end(
@@ -69,7 +86,7 @@ def run_to_end(
 class BatchLog:
     """A table kept as per-micro-batch deltas plus periodic compacted bases.
 
-    Micro-batch ``k`` writes its rows to ``<path>/batch=k`` (replaced on replay).
+    Micro-batch ``k`` writes its rows to ``<path>/batch=k`` once (a replay skips it).
     Every ``compact_every`` batches the merged state, ``merge`` over the newest
     base and the deltas after it, is written under ``<path>/_base`` and published
     by one rename, so a read touches one base and at most ``compact_every``

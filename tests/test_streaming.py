@@ -144,3 +144,12 @@ def test_monthly_report_follows_case_versions(spark, scratch):
     assert normalise(got.collect()) == normalise(expected.collect())
     feb21 = {r.metric: r.v for r in got.collect() if (r.year, r.month) == (2021, 2)}
     assert feb21["Cases Closed"] == 1 and feb21["Average Case Duration"] == 31
+
+
+def test_a_replayed_micro_batch_is_written_once(spark, scratch):
+    from casework.streaming.feeds import write_batch
+
+    first = frame(spark, "case_record", VERSIONS[0])
+    write_batch(first, f"{scratch}/log", 0)
+    write_batch(frame(spark, "case_record", VERSIONS[1]), f"{scratch}/log", 0)
+    assert normalise(spark.read.parquet(f"{scratch}/log/batch=0").collect()) == normalise(first.collect())
