@@ -17,10 +17,6 @@ def is_time_of_day(col: str | Column) -> Column:
     return c.rlike(TIME_OF_DAY_PATTERN)
 
 
-def month_start(year: int, month: int) -> dt.date:
-    return dt.date(year, month, 1)
-
-
 def next_month(day: dt.date) -> dt.date:
     return dt.date(day.year + day.month // 12, day.month % 12 + 1, 1)
 

@@ -18,10 +18,6 @@ from casework.functions import fold
 from casework.functions.times import is_time_of_day
 
 
-def _tag(df: DataFrame, table: str) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), *df.columns)
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     out = None
     for f in frames:

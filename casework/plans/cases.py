@@ -18,9 +18,6 @@ from casework.functions.cases import CLOSED, OPEN
 from casework.functions.times import as_date
 from casework.operators.relational import count_distinct_by, explode_pairs, with_counts
 
-CASE_COLUMNS = ("case_id", "open_date", "close_date", "investigation_tid", "assigned_staff", "recorded_at")
-
-
 def current_cases(case_record: DataFrame) -> DataFrame:
     """One row per case: its latest version by recorded_at, with case_status derived.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.functions import days_between, fold, folded_in
-from casework.operators.relational import explode_pairs
+from casework.operators.relational import explode_pairs, flag_exists
 from casework.plans.cases import case_labels, with_current_cases_sql
 
 
@@ -212,8 +212,8 @@ def tested_bio_evidence(evidence_items: DataFrame, lab_analysis: DataFrame, stri
         return samples.join(tested.select("evidence_id"), "evidence_id", "left_semi").select("case_id", "evidence_id")
     blood = lab_analysis.where(fold("technique_used") == BLOOD_TYPING).select("evidence_id").distinct()
     any_fingerprint = lab_analysis.where(fold("technique_used") == FINGERPRINT).exists()
-    flagged = samples.join(blood.withColumn("_blood", F.lit(True)), "evidence_id", "left")
-    return flagged.where(F.col("_blood").isNotNull() | any_fingerprint).select("case_id", "evidence_id")
+    flagged = flag_exists(samples, blood, "evidence_id", "_blood")
+    return flagged.where(F.col("_blood") | any_fingerprint).select("case_id", "evidence_id")
 
 
 TESTED_BIO_EVIDENCE_SQL = """
