@@ -214,6 +214,16 @@ def approx_warrant_actor_counts(spark: SparkSession, root: str) -> DataFrame:
     return W.approx_warrant_actor_counts(_db(spark, root).handled_by)
 
 
+def judge_workload(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    return W.judge_workload(db.judge, db.handled_by, db.warrant, db.current_cases)
+
+
+def warrants_valid_on(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    return W.warrants_valid_on(db.warrant, db.current_cases, on=REPORT_DATE)
+
+
 def above_average_warrant_cases(spark: SparkSession, root: str) -> DataFrame:
     db = _db(spark, root)
     return W.above_average_warrant_cases(db.warrant, db.current_cases)

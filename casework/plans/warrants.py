@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casework.functions import fold
+from casework.functions.cases import OPEN
+from casework.functions.times import as_date
 from casework.operators.relational import above_global_mean
 from casework.plans.cases import with_current_cases_sql
 
@@ -83,3 +87,74 @@ SELECT p.case_id, c.case_status, p.total_warrants
 FROM per_case p JOIN current_cases c ON c.case_id = p.case_id
 WHERE p.total_warrants > (SELECT avg(total_warrants) FROM per_case)
 """)
+
+
+def judge_workload(judge: DataFrame, handled_by: DataFrame, warrant: DataFrame, cases: DataFrame) -> DataFrame:
+    """Per judge, issue year and warrant type: warrants signed, and how many were for cases not currently Open.
+
+    Types compare trimmed and case-folded (null types form their own group).
+    Signing links are reduced to distinct (judge, warrant) pairs before they meet
+    the warrants, so a judge who signs a third of all warrants is aggregated
+    map-side. A warrant whose case is unknown counts as not Open.
+    """
+    signed = handled_by.select("judge_id", "warrant_id").distinct()
+    warrants = warrant.select(
+        "warrant_id", F.year("issue_date").alias("issue_year"), fold("warrant_type").alias("warrant_type"), "case_id"
+    ).distinct()
+    open_cases = cases.where(F.col("case_status") == OPEN).select("case_id", F.lit(True).alias("_open"))
+    per_warrant = warrants.join(open_cases, "case_id", "left")
+    return (
+        signed.join(per_warrant, "warrant_id")
+        .groupBy("judge_id", "issue_year", "warrant_type")
+        .agg(
+            F.count_distinct("warrant_id").alias("warrants_signed"),
+            F.count_distinct(F.when(F.col("_open").isNull(), F.col("warrant_id"))).alias("non_open_warrants"),
+        )
+        .join(judge.select("judge_id", "jname"), "judge_id")
+        .select("judge_id", "jname", F.col("issue_year").cast("int").alias("issue_year"), "warrant_type",
+                "warrants_signed", "non_open_warrants")
+    )
+
+
+JUDGE_WORKLOAD_SQL = with_current_cases_sql("""
+, w AS (SELECT DISTINCT warrant_id, year(issue_date) AS issue_year, lower(trim(warrant_type)) AS warrant_type, case_id
+        FROM warrant)
+SELECT j.judge_id, j.jname, CAST(w.issue_year AS INTEGER) AS issue_year, w.warrant_type,
+       count(DISTINCT w.warrant_id) AS warrants_signed,
+       count(DISTINCT CASE WHEN c.case_id IS NULL THEN w.warrant_id END) AS non_open_warrants
+FROM (SELECT DISTINCT judge_id, warrant_id FROM handled_by) h
+JOIN w ON w.warrant_id = h.warrant_id
+JOIN judge j ON j.judge_id = h.judge_id
+LEFT JOIN current_cases c ON c.case_id = w.case_id AND c.case_status = 'Open'
+GROUP BY j.judge_id, j.jname, w.issue_year, w.warrant_type
+""")
+
+
+def warrants_valid_on(warrant: DataFrame, cases: DataFrame, on: dt.date | str | None = None) -> DataFrame:
+    """Per current case, the warrants in force on a day (issued on or before it, expiring on or after it).
+
+    One row per case with at least one: case_id, case_status, n_valid (distinct
+    warrants) and warrant_types (their distinct folded types, sorted).
+    """
+    day = as_date(on)
+    valid = warrant.where((F.col("issue_date") <= day) & (F.col("exp_date") >= day)).select(
+        "case_id", "warrant_id", fold("warrant_type").alias("warrant_type")
+    )
+    per_case = valid.groupBy("case_id").agg(
+        F.count_distinct("warrant_id").alias("n_valid"),
+        F.array_sort(F.collect_set("warrant_type")).alias("warrant_types"),
+    )
+    return per_case.join(cases.select("case_id", "case_status"), "case_id").select(
+        "case_id", "case_status", "n_valid", "warrant_types"
+    )
+
+
+WARRANTS_VALID_ON_SQL = with_current_cases_sql("""
+, v AS (SELECT DISTINCT case_id, warrant_id, lower(trim(warrant_type)) AS warrant_type FROM warrant
+        WHERE issue_date <= DATE '2026-07-01' AND exp_date >= DATE '2026-07-01')
+SELECT c.case_id, c.case_status, count(DISTINCT v.warrant_id) AS n_valid,
+       coalesce(list_sort(list(DISTINCT v.warrant_type) FILTER (WHERE v.warrant_type IS NOT NULL)),
+                CAST([] AS VARCHAR[])) AS warrant_types
+FROM v JOIN current_cases c ON c.case_id = v.case_id
+GROUP BY c.case_id, c.case_status
+""")

@@ -96,3 +96,21 @@ def test_high_achievers_use_department_year_means(spark):
     assert got == [(1, 1)]
     yearly = S.department_yearly_closures(db.current_cases, db.personnel, db.department).collect()
     assert [(r.close_year, r.closed_cases, r.closing_staff, r.mean_closures) for r in yearly] == [(2020, 3, 2, 2.0)]
+
+
+def test_judge_workload_and_valid_warrants(spark):
+    from casework.plans import warrants as W
+
+    db = tables(
+        spark,
+        judge=[(1, "Ann", "Justice", []), (2, "Bob", "Magistrate", [])],
+        case_record=[(1, D(2020, 1, 1), None, 1, None, T(2020, 1, 1)), (2, D(2020, 1, 1), D(2020, 6, 1), 1, None, T(2020, 6, 1))],
+        warrant=[(10, "Search", D(2020, 2, 1), D(2020, 3, 1), 1), (10, "Search", D(2020, 2, 1), D(2020, 3, 1), 1),
+                 (11, " search", D(2020, 2, 20), D(2020, 5, 1), 2), (12, "Arrest", D(2021, 2, 1), D(2021, 3, 1), 9)],
+        handled_by=[(10, 5, 1), (10, 6, 1), (11, 5, 1), (12, 5, 1), (12, 5, 3)],
+    )
+    got = {(r.judge_id, r.issue_year, r.warrant_type): (r.warrants_signed, r.non_open_warrants)
+           for r in W.judge_workload(db.judge, db.handled_by, db.warrant, db.current_cases).collect()}
+    assert got == {(1, 2020, "search"): (2, 1), (1, 2021, "arrest"): (1, 1)}
+    valid = [(r.case_id, r.n_valid, r.warrant_types) for r in W.warrants_valid_on(db.warrant, db.current_cases, on=D(2020, 2, 25)).collect()]
+    assert sorted(valid) == [(1, 1, ["search"]), (2, 1, ["search"])]
