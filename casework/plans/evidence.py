@@ -18,8 +18,8 @@ from casework.plans.cases import case_labels, with_current_cases_sql
 def same_type_evidence_pairs(evidence_items: DataFrame) -> DataFrame:
     """Per case and evidence type with n > 1 items: the n * (n - 1) ordered pairs of distinct items.
 
-    The self join of the original query is replaced by its count, so a case with
-    a million items of one type costs one aggregate instead of 10^12 pairs.
+    The pairs are counted, not built by a self join, so a case with a million
+    items of one type costs one aggregate instead of 10^12 pairs.
     """
     return (
         evidence_items.where(F.col("evidence_type").isNotNull())
@@ -199,8 +199,8 @@ def tested_bio_evidence(evidence_items: DataFrame, lab_analysis: DataFrame, stri
     """Biological samples counted as tested.
 
     The literal rule admits a sample analysed by blood typing, or any sample at
-    all once a fingerprint comparison exists anywhere (the original predicate's
-    OR binds outside the correlation). ``strict`` requires the sample itself to
+    all once a fingerprint comparison exists anywhere (the rule's OR binds
+    outside the per-sample condition). ``strict`` requires the sample itself to
     have been analysed by either technique. The uncorrelated part is a scalar
     EXISTS, evaluated once, not a join.
     """
@@ -306,7 +306,7 @@ def case_summary(
     """Evidence and analysis counts per case and label.
 
     By default an item with k matching analyses (same item and case) counts k
-    times as evidence, as the original view counted joined rows; ``distinct_evidence``
+    times as evidence, as the summary view counts joined rows; ``distinct_evidence``
     counts each item once. Counts are aggregated per item, then per case, before
     the labels multiply the rows.
     """

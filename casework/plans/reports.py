@@ -1,9 +1,9 @@
 """The monthly activity report, for one month or for every month of a span.
 
-The original report was a stored procedure running seven scalar queries in turn.
-Here each table is scanned once: one aggregate per table yields its metrics for
-the month (or, for the span, one grouped aggregate per table keyed by month),
-and the metrics are unpivoted into (metric, v) rows.
+The report has seven metrics over five tables. Each table is scanned once: one
+aggregate per table yields its metrics for the month (or, for the span, one
+grouped aggregate per table keyed by month), and the metrics are unpivoted into
+(metric, v) rows.
 """
 
 from __future__ import annotations
