@@ -1,4 +1,7 @@
-"""Batch admission, ids and defaults on made-up rows."""
+"""Batch admission, ids and defaults on made-up rows.
+
+All rows are made up for the tests, including the deliberately malformed ones.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Current case versions, status derivation and case-level jobs on made-up rows."""
+"""Current case versions, status derivation and case-level jobs on made-up rows.
+
+All rows are made up for the tests, including the deliberately malformed ones.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Evidence, custody and lab jobs on made-up rows, including the literal rules they keep."""
+"""Evidence, custody and lab jobs on made-up rows, including the literal rules they keep.
+
+All rows are made up for the tests, including the deliberately malformed ones.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Snapshot-writing jobs: cascades, re-keying, orphan purge and the load, checked against brute force."""
+"""Snapshot-writing jobs: cascades, re-keying, orphan purge and the load, checked against brute force.
+
+All rows are made up for the tests, including the deliberately malformed ones.
+"""
 
 from __future__ import annotations
 

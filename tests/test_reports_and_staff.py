@@ -1,4 +1,7 @@
-"""Monthly report, budgets and staff statistics on made-up rows."""
+"""Monthly report, budgets and staff statistics on made-up rows.
+
+All rows are made up for the tests, including the deliberately malformed ones.
+"""
 
 from __future__ import annotations
 
