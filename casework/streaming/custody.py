@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from casework.functions import fold, is_time_of_day
 from casework.plans.evidence import CUSTODY_CHAIN_STATUS_WITH_MISSING_SQL, LAB_FOUND, NO_LAB
 from casework.schema import TRANSFER_REASONS
-from casework.streaming.feeds import BatchLog, read_stream, run_to_end, write_batch
+from casework.streaming.feeds import BatchLog, read_stream, reused, run_to_end, write_batch
 
 
 def _merge_item_counts(logged: DataFrame) -> DataFrame:
@@ -129,7 +129,7 @@ def stream_quarantine_custody(
         write_batch(judged.where("accepted").select(*cols), f"{work}/clean", batch_id)
         write_batch(judged.where(~F.col("accepted")).select(*cols, "reasons"), f"{work}/quarantine", batch_id)
 
-    run_to_end(transfers, f"{work}/checkpoint/quarantine_custody", judge, output_mode="append")
+    run_to_end(transfers, f"{work}/checkpoint/quarantine_custody", reused(judge), output_mode="append")
     decided = decisions.read()
     if decided is None:
         raise FileNotFoundError(f"no transfers processed yet under {work}")

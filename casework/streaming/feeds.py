@@ -155,3 +155,21 @@ class BatchLog:
         target = jvm.org.apache.hadoop.fs.Path(writer.target)
         if not fs.rename(staging, target):
             raise OSError(f"could not publish compacted base {writer.target}")
+
+
+def reused(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Wrap a micro-batch handler that reads its batch more than once.
+
+    The batch is persisted for the duration of the handler, so the stateful plan
+    behind it runs once per micro-batch instead of once per output written. A
+    lost cached block is recomputed from the batch's own input.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run

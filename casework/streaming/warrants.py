@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from casework.plans.admission import ADMIT_WARRANT_BATCH_SQL, judge_warrant_rows
 from casework.schema import SCHEMAS
-from casework.streaming.feeds import BatchLog, read_stream, run_to_end, write_batch
+from casework.streaming.feeds import BatchLog, read_stream, reused, run_to_end, write_batch
 
 _WARRANT_COLUMNS = [c for c in SCHEMAS["warrant"].fieldNames() if c != "warrant_id"]
 
@@ -54,7 +54,7 @@ def stream_admit_warrants(
             batch_id,
         )
 
-    run_to_end(per_key, f"{work}/checkpoint/admit_warrants", admit)
+    run_to_end(per_key, f"{work}/checkpoint/admit_warrants", reused(admit))
     logged = decisions_log.read()
     if logged is None:
         raise FileNotFoundError(f"no warrants processed yet under {work}")
