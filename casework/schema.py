@@ -143,6 +143,9 @@ class Reference:
     target: str
     target_column: str
     is_list: bool = False
+    # What deleting the referenced row does: "cascade" deletes the referring row,
+    # "restrict" forbids the delete, "remove" drops the id from a list column.
+    on_delete: str = "cascade"
 
 
 REFERENCES: tuple[Reference, ...] = (
@@ -156,16 +159,23 @@ REFERENCES: tuple[Reference, ...] = (
     Reference("chain_of_custody", "evidence_id", "evidence_items", "evidence_id"),
     Reference("staff_role", "personnel_id", "personnel", "personnel_id"),
     Reference("handled_by", "personnel_id", "personnel", "personnel_id"),
-    Reference("lab_analysis", "personnel_id", "personnel", "personnel_id"),
-    Reference("case_record", "assigned_staff", "personnel", "personnel_id", is_list=True),
-    Reference("case_event", "participants", "personnel", "personnel_id", is_list=True),
-    Reference("chain_of_custody", "handlers", "personnel", "personnel_id", is_list=True),
-    Reference("personnel", "did", "department", "did"),
-    Reference("staff_role", "oversee_did", "department", "did"),
+    Reference("lab_analysis", "personnel_id", "personnel", "personnel_id", on_delete="restrict"),
+    Reference("case_record", "assigned_staff", "personnel", "personnel_id", is_list=True, on_delete="remove"),
+    Reference("case_event", "participants", "personnel", "personnel_id", is_list=True, on_delete="remove"),
+    Reference("chain_of_custody", "handlers", "personnel", "personnel_id", is_list=True, on_delete="remove"),
+    Reference("personnel", "did", "department", "did", on_delete="restrict"),
+    Reference("staff_role", "oversee_did", "department", "did", on_delete="restrict"),
     Reference("handled_by", "warrant_id", "warrant", "warrant_id"),
     Reference("handled_by", "judge_id", "judge", "judge_id"),
 )
 
+# Columns that identify a row's content: rows equal in them are exact copies.
+ROW_KEYS: dict[str, tuple[str, ...]] = {
+    "case_record": ("case_id", "recorded_at"),
+    "case_event": ("case_event_id",),
+    "chain_of_custody": ("custody_id",),
+}
+
 # Allowed values of the coded text columns, as declared by the schema's CHECK constraints.
 WARRANT_TYPES = (
     "Search", "Arrest", "Seizure", "Detention", "Surveillance",

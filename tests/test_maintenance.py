@@ -12,6 +12,7 @@ import pytest
 from casework.plans import maintenance as M
 from casework.schema import REFERENCES, SCHEMAS
 from casework.sources import CaseTables, SchemaMismatch
+from conftest import normalise
 from tables import D, T, tables
 
 
@@ -158,3 +159,78 @@ def test_load_counts_and_is_repeatable(spark, scratch):
     again = {r.table_name: (r.rows_read, r.rows_distinct) for r in M.load_case_database(spark, root, f"{scratch}/snap").collect()}
     assert first == again
     assert first["case_record"] == (3, 2)
+
+
+def _rows_of(df):
+    return normalise(df.collect())
+
+
+def test_generic_cascade_matches_the_closed_case_delete(spark, scratch):
+    from casework.operators.cascade import delete_cascade
+    from casework.schema import ROW_KEYS
+
+    db = _db(spark)
+    frames = {t: db[t] for t in SCHEMAS}
+    doomed = db.current_cases.where("case_status = 'Closed' AND close_date < DATE'2017-01-01'").select("case_id")
+    out, restricting = delete_cascade(frames, REFERENCES, ROW_KEYS, "case_record", doomed, "case_id")
+    assert restricting.count() == 0
+    M.delete_closed_cases(spark, {t: db[t] for t in M.DELETE_CASCADE_TABLES}, db.current_cases, f"{scratch}/d",
+                          cutoff=D(2017, 1, 1))
+    for t in M.DELETE_CASCADE_TABLES:
+        assert _rows_of(out.get(t, db[t])) == _rows_of(spark.read.parquet(f"{scratch}/d/{t}.parquet")), t
+
+
+def test_generic_cascade_matches_the_staff_delete_and_reports_restrictions(spark, scratch):
+    from casework.operators.cascade import delete_cascade
+    from casework.schema import ROW_KEYS
+
+    db = _db(spark)
+    frames = {t: db[t] for t in SCHEMAS}
+    departed = db.personnel.where("end_date < DATE'2018-01-01'").select("personnel_id")
+    _, restricting = delete_cascade(frames, REFERENCES, ROW_KEYS, "personnel", departed, "personnel_id")
+    assert [(r.table_name, r.missing_id) for r in restricting.collect()] == [("lab_analysis", 2)]
+    allowed = departed.join(db.lab_analysis.select("personnel_id"), "personnel_id", "left_anti")
+    out, restricting = delete_cascade(frames, REFERENCES, ROW_KEYS, "personnel", allowed, "personnel_id")
+    assert restricting.count() == 0
+    M.delete_departed_staff(spark, frames, f"{scratch}/s", cutoff=D(2018, 1, 1))
+    for t in ("personnel", "staff_role", "handled_by", "case_record", "case_event", "chain_of_custody"):
+        assert _rows_of(out[t]) == _rows_of(spark.read.parquet(f"{scratch}/s/{t}.parquet")), t
+    _, blocked = delete_cascade(frames, REFERENCES, ROW_KEYS, "department", db.department.where("did = 1"), "did")
+    assert {(r.table_name, r.column_name) for r in blocked.collect()} == {("personnel", "did")}
+
+
+def test_generic_key_update_matches_rekey_and_rewrites_lists(spark, scratch):
+    from casework.operators.cascade import update_keys_cascade
+    from casework.schema import ROW_KEYS
+
+    db = _db(spark)
+    frames = {t: db[t] for t in SCHEMAS}
+    mapping = db.current_cases.where("open_date < DATE'2016-01-01'").selectExpr(
+        "case_id AS old", f"case_id + {M.REKEY_OFFSET} AS new")
+    out, _ = update_keys_cascade(frames, REFERENCES, ROW_KEYS, "case_record", "case_id", mapping)
+    M.rekey_old_cases(spark, {t: db[t] for t in M.REKEY_TABLES}, db.current_cases, f"{scratch}/k", opened_before=D(2016, 1, 1))
+    for t in M.REKEY_TABLES:
+        assert _rows_of(out[t]) == _rows_of(spark.read.parquet(f"{scratch}/k/{t}.parquet")), t
+    staff_map = spark.createDataFrame([(1, 100), (4, 400)], "old bigint, new bigint")
+    out, _ = update_keys_cascade(frames, REFERENCES, ROW_KEYS, "personnel", "personnel_id", staff_map)
+    assert sorted(r.personnel_id for r in out["personnel"].collect()) == [2, 3, 100, 400]
+    assert {r.case_event_id: r.participants for r in out["case_event"].collect()} == {100: [100, 2], 101: [2, 400, 100]}
+    assert sorted(r.personnel_id for r in out["lab_analysis"].collect()) == [2, 3, 400, 400]
+
+
+def test_snapshots_keep_the_declared_column_order(spark, scratch):
+    db = _db(spark)
+    frames = {t: db[t] for t in SCHEMAS}
+    M.delete_departed_staff(spark, frames, f"{scratch}/s", cutoff=D(2018, 1, 1))
+    M.delete_closed_cases(spark, {t: db[t] for t in M.DELETE_CASCADE_TABLES}, db.current_cases, f"{scratch}/d")
+    M.rekey_old_cases(spark, {t: db[t] for t in M.REKEY_TABLES}, db.current_cases, f"{scratch}/k")
+    M.purge_orphans(spark, {t: db[t] for t in M.PURGE_TABLES}, f"{scratch}/p")
+    written = {
+        "s": ("personnel", "staff_role", "handled_by", "case_record", "case_event", "chain_of_custody"),
+        "d": M.DELETE_CASCADE_TABLES,
+        "k": M.REKEY_TABLES,
+        "p": M.PURGE_TABLES,
+    }
+    for folder, names in written.items():
+        for t in names:
+            assert spark.read.parquet(f"{scratch}/{folder}/{t}.parquet").schema == SCHEMAS[t], (folder, t)
