@@ -113,8 +113,8 @@ def stream_quarantine_custody(
     """Validate transfers as they arrive: clean ones to the clean table, bad ones to quarantine.
 
     Copies re-sent in a later micro-batch are dropped by id in the state, so each
-    transfer is judged and written once; a replayed micro-batch rewrites its own
-    output folders and never appends twice. Returns (custody_id, accepted, reasons).
+    transfer is judged and written once; a replayed micro-batch finds its output
+    folders committed and never appends twice. Returns (custody_id, accepted, reasons).
     """
     transfers = read_stream(spark, root, "chain_of_custody", max_files_per_trigger).dropDuplicates(["custody_id"])
     cols = transfers.columns
