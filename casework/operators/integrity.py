@@ -37,24 +37,42 @@ def _key_part(df: DataFrame, col: str) -> Column:
     return fold(col) if isinstance(dtype, T.StringType) else F.col(col)
 
 
-def unique_violations(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
-    """Key values shared by two or more distinct rows; text parts compare folded, null parts never collide."""
-    parts = [_key_part(df, c).alias(f"_k{i}") for i, c in enumerate(key)]
-    names = [f"_k{i}" for i in range(len(key))]
-    rows = df.distinct().select(*parts)
-    for n in names:
-        rows = rows.where(F.col(n).isNotNull())
-    grouped = rows.groupBy(*names).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
-    return grouped.select(
-        F.lit(table).alias("table_name"),
-        F.lit(",".join(key)).alias("key_columns"),
-        F.concat_ws("|", *[F.col(n).cast("string") for n in names]).alias("key_value"),
-        "n_rows",
+def unique_violations(df: DataFrame, table: str, keys: Sequence[Sequence[str]]) -> DataFrame:
+    """Key values shared by two or more distinct rows, for every key of one table.
+
+    Exact copies collapse in one distinct per table, whatever its number of
+    keys; each distinct row then yields one (key, parts) entry per key, text
+    parts folded. Entries with a null part never collide. Returns
+    (table_name, key_columns, key_parts) rows, one per distinct row and key.
+    """
+    entries = [
+        F.struct(
+            F.lit(",".join(key)).alias("key_columns"),
+            F.array(*[_key_part(df, c).cast("string") for c in key]).alias("key_parts"),
+        )
+        for key in keys
+    ]
+    return (
+        df.distinct()
+        .select(F.explode(F.array(*entries)).alias("k"))
+        .select(F.lit(table).alias("table_name"), "k.key_columns", "k.key_parts")
+        .where(F.forall("key_parts", lambda part: part.isNotNull()))
     )
 
 
 def check_unique(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[Sequence[str]]]) -> DataFrame:
-    return union_all(unique_violations(tables[t], t, key) for t, ks in keys.items() for key in ks)
+    """(table_name, key_columns, key_value, n_rows) for key values held by two or more distinct rows.
+
+    The entries of all tables are counted in one aggregate; grouping is on the
+    parts themselves, so parts that contain the separator cannot collide.
+    """
+    entries = union_all(unique_violations(tables[t], t, ks) for t, ks in keys.items())
+    return (
+        entries.groupBy("table_name", "key_columns", "key_parts")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .where(F.col("n_rows") > 1)
+        .select("table_name", "key_columns", F.array_join("key_parts", "|").alias("key_value"), "n_rows")
+    )
 
 
 NOT_NULL, TYPES, RULES = "check_not_null", "check_types", "check_rules"
