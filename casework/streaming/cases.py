@@ -60,6 +60,7 @@ def stream_current_cases(
     work: str,
     max_files_per_trigger: int | None = None,
     compact_every: int = 20,
+    trigger_every: str | None = None,
 ) -> DataFrame:
     """Keep the current case table up to date from the case_record feed; resumable from ``work``.
 
@@ -75,7 +76,7 @@ def stream_current_cases(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         log.write(batch.select("case_id", *[F.col(f"v.{c}").alias(c) for c in _VERSION_FIELDS]), batch_id)
 
-    run_to_end(best, f"{work}/checkpoint/current_cases", upsert)
+    run_to_end(best, f"{work}/checkpoint/current_cases", upsert, trigger_every=trigger_every)
     return current_case_table(spark, work)
 
 
@@ -157,6 +158,7 @@ def stream_monthly_report(
     work: str,
     max_files_per_trigger: int | None = None,
     compact_every: int = 20,
+    trigger_every: str | None = None,
 ) -> DataFrame:
     """Keep the all-months report current as the five feeds arrive; resumable from ``work``.
 
@@ -175,7 +177,7 @@ def stream_monthly_report(
         writer.write("report", report_from_log(spark, log.read()))
         writer.publish()
 
-    run_to_end(latest, f"{work}/checkpoint/report", refresh)
+    run_to_end(latest, f"{work}/checkpoint/report", refresh, trigger_every=trigger_every)
     logged = log.read()
     if logged is None:
         raise FileNotFoundError(f"no report feeds processed yet under {work}")

@@ -52,6 +52,7 @@ def stream_custody_chain_status(
     work: str,
     max_files_per_trigger: int | None = None,
     compact_every: int = 20,
+    trigger_every: str | None = None,
 ) -> DataFrame:
     """Maintain each item's custody grading as transfers arrive; resumable from ``work``.
 
@@ -71,7 +72,7 @@ def stream_custody_chain_status(
     def record(batch: DataFrame, batch_id: int) -> None:
         log.write(batch.select("evidence_id", F.size("ids").cast("bigint").alias("custody_count"), "to_lab"), batch_id)
 
-    run_to_end(per_item, f"{work}/checkpoint/chain_status", record)
+    run_to_end(per_item, f"{work}/checkpoint/chain_status", record, trigger_every=trigger_every)
     return chain_status_from_log(log.read(), evidence_items)
 
 
@@ -109,6 +110,7 @@ def stream_quarantine_custody(
     work: str,
     max_files_per_trigger: int | None = None,
     compact_every: int = 20,
+    trigger_every: str | None = None,
 ) -> DataFrame:
     """Validate transfers as they arrive: clean ones to the clean table, bad ones to quarantine.
 
@@ -129,7 +131,10 @@ def stream_quarantine_custody(
         write_batch(judged.where("accepted").select(*cols), f"{work}/clean", batch_id)
         write_batch(judged.where(~F.col("accepted")).select(*cols, "reasons"), f"{work}/quarantine", batch_id)
 
-    run_to_end(transfers, f"{work}/checkpoint/quarantine_custody", reused(judge), output_mode="append")
+    run_to_end(
+        transfers, f"{work}/checkpoint/quarantine_custody", reused(judge), output_mode="append",
+        trigger_every=trigger_every,
+    )
     decided = decisions.read()
     if decided is None:
         raise FileNotFoundError(f"no transfers processed yet under {work}")
@@ -163,6 +168,7 @@ def stream_daily_activity(
     late_days: int = 7,
     max_files_per_trigger: int | None = None,
     compact_every: int = 20,
+    trigger_every: str | None = None,
 ) -> DataFrame:
     """Per day of recording: events and transfers recorded, and events entered more than ``late_days`` late.
 
@@ -195,7 +201,7 @@ def stream_daily_activity(
         )
     )
     log = BatchLog(spark, f"{work}/daily_activity", _merge_daily, compact_every)
-    run_to_end(daily, f"{work}/checkpoint/daily_activity", log.write)
+    run_to_end(daily, f"{work}/checkpoint/daily_activity", log.write, trigger_every=trigger_every)
     logged = log.read()
     if logged is None:
         raise FileNotFoundError(f"no activity processed yet under {work}")

@@ -65,18 +65,22 @@ def run_to_end(
     checkpoint: str,
     on_batch: Callable[[DataFrame, int], None],
     output_mode: str = "update",
+    trigger_every: str | None = None,
 ) -> None:
-    """Process everything available now, then stop; progress is kept in ``checkpoint``.
+    """Run the stream; progress is kept in ``checkpoint``.
 
-    Restarting with the same checkpoint resumes after the last committed
-    micro-batch; a batch that was running when the job stopped is replayed.
+    By default everything available now is processed and the call returns.
+    With ``trigger_every`` (such as ``"1 minute"``) the query keeps running as
+    a service, one micro-batch per interval, until it is stopped. Restarting
+    with the same checkpoint resumes after the last committed micro-batch; a
+    batch that was running when the job stopped is replayed.
     """
     writer: DataStreamWriter = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(on_batch)
-        .trigger(availableNow=True)
     )
+    writer = writer.trigger(processingTime=trigger_every) if trigger_every else writer.trigger(availableNow=True)
     query = writer.start()
     query.awaitTermination()
     if query.exception() is not None:

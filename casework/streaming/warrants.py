@@ -26,6 +26,7 @@ def stream_admit_warrants(
     work: str,
     max_files_per_trigger: int | None = None,
     compact_every: int = 20,
+    trigger_every: str | None = None,
 ) -> DataFrame:
     """Admit warrants as they arrive; resumable from ``work``. Returns the latest decision per warrant_id."""
     warrants = read_stream(spark, root, "warrant", max_files_per_trigger)
@@ -54,7 +55,7 @@ def stream_admit_warrants(
             batch_id,
         )
 
-    run_to_end(per_key, f"{work}/checkpoint/admit_warrants", reused(admit))
+    run_to_end(per_key, f"{work}/checkpoint/admit_warrants", reused(admit), trigger_every=trigger_every)
     logged = decisions_log.read()
     if logged is None:
         raise FileNotFoundError(f"no warrants processed yet under {work}")

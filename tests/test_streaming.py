@@ -153,3 +153,28 @@ def test_a_replayed_micro_batch_is_written_once(spark, scratch):
     write_batch(first, f"{scratch}/log", 0)
     write_batch(frame(spark, "case_record", VERSIONS[1]), f"{scratch}/log", 0)
     assert normalise(spark.read.parquet(f"{scratch}/log/batch=0").collect()) == normalise(first.collect())
+
+
+def test_service_mode_runs_until_stopped(spark, scratch):
+    import os
+    import threading
+    import time
+
+    root, work = f"{scratch}/feeds", f"{scratch}/work"
+    _feed(spark, root, "case_record", VERSIONS)
+    result = {}
+
+    def serve():
+        result["table"] = SC.stream_current_cases(spark, root, work, trigger_every="1 second")
+
+    worker = threading.Thread(target=serve)
+    worker.start()
+    deadline = time.time() + 120
+    while not os.path.isdir(f"{work}/current_cases/batch=0") and time.time() < deadline:
+        time.sleep(0.5)
+    for query in spark.streams.active:
+        query.stop()
+    worker.join(timeout=120)
+    assert not worker.is_alive()
+    every = frame(spark, "case_record", [r for part in VERSIONS for r in part])
+    assert normalise(result["table"].collect()) == normalise(C.current_cases(every).collect())
