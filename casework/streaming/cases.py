@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from casework.plans.cases import CURRENT_CASES_SQL, current_cases
 from casework.plans.reports import MONTHLY_REPORT_ALL_MONTHS_SQL, monthly_report_all_months
 from casework.sources.snapshots import SnapshotWriter
-from casework.streaming.feeds import BatchLog, read_stream, run_to_end
+from casework.streaming.feeds import BatchLog, committed_versions, read_stream, run_to_end
 
 _VERSION_FIELDS = ("open_date", "close_date", "investigation_tid", "assigned_staff", "recorded_at")
 
@@ -165,7 +165,7 @@ def stream_monthly_report(
     The state store keeps the latest version of every case and one copy of every
     other id. After every micro-batch the changed keys are logged, the report is
     recomputed from the compacted log and published as a new version, so readers
-    always see a complete report.
+    always see a complete report; the newest version is returned.
     """
     stream = _report_stream(spark, root, max_files_per_trigger)
     latest = stream.groupBy("kind", "key").agg(F.max(F.struct(*_REPORT_FIELDS)).alias("v"))
@@ -178,10 +178,10 @@ def stream_monthly_report(
         writer.publish()
 
     run_to_end(latest, f"{work}/checkpoint/report", refresh, trigger_every=trigger_every)
-    logged = log.read()
-    if logged is None:
+    versions = committed_versions(spark, f"{work}/report", "v")
+    if not versions:
         raise FileNotFoundError(f"no report feeds processed yet under {work}")
-    return report_from_log(spark, logged)
+    return spark.read.parquet(f"{work}/report/v{versions[-1]:08d}/report.parquet")
 
 
 STREAM_MONTHLY_REPORT_SQL = MONTHLY_REPORT_ALL_MONTHS_SQL

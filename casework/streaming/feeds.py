@@ -87,6 +87,17 @@ def run_to_end(
         raise query.exception()
 
 
+def committed_versions(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Sorted numbers of the sub-folders of ``folder`` named ``<prefix><number>``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit())
+
+
 class BatchLog:
     """A table kept as per-micro-batch deltas plus periodic compacted bases.
 
@@ -110,12 +121,7 @@ class BatchLog:
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
     def _batches(self, folder: str, prefix: str) -> list[int]:
-        fs, jvm = self._fs()
-        hpath = jvm.org.apache.hadoop.fs.Path(folder)
-        if not fs.exists(hpath):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
-        return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit())
+        return committed_versions(self.spark, folder, prefix)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         write_batch(df, self.path, batch_id)
