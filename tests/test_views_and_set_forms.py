@@ -52,3 +52,11 @@ def test_except_form_agrees_with_anti_join(spark, data_dir):
     by_except = former.subtract(took_part).join(db.personnel, "personnel_id").join(db.department, "did")
     by_anti = S.former_staff_without_events(db.personnel, db.department, db.case_event)
     assert sorted(r.personnel_id for r in by_except.collect()) == sorted(r.personnel_id for r in by_anti.collect())
+
+
+def test_filters_on_a_view_reach_the_scan(spark, data_dir):
+    register_views(spark, _db(spark, data_dir))
+    plan = spark.sql(
+        "SELECT evidence_id, custody_timestamp FROM evidence_custody_history WHERE evidence_id = 10"
+    )._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(evidence_id), EqualTo(evidence_id,10)" in plan
