@@ -147,3 +147,17 @@ def test_insert_batch_checks_list_references_on_rows_with_nulls(spark, scratch):
     ]).case_event
     got = {r.case_event_id: r.reasons for r in A.insert_batch(spark, frames, "case_event", batch, f"{scratch}/ev").collect()}
     assert got == {10: ["unknown participants"], 11: [], 12: ["invalid event_type", "too long notes"]}
+
+
+def test_strict_role_and_evidence_batches_write_nothing(spark, scratch):
+    import os
+
+    roles = tables(spark, staff_role=[(1, "detective", 1, None), (1, "forensic_analyst", 2, None)]).staff_role
+    with pytest.raises(A.BatchRejected):
+        A.admit_role_batch(spark, roles, f"{scratch}/roles", strict=True)
+    assert not os.path.exists(f"{scratch}/roles")
+    db = _cases(spark)
+    items = tables(spark, evidence_items=[(1, 9, None, "weapon", D(2020, 1, 1))]).evidence_items
+    with pytest.raises(A.BatchRejected):
+        A.admit_evidence_batch(spark, items, db.current_cases, f"{scratch}/items", strict=True)
+    assert not os.path.exists(f"{scratch}/items")
