@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.llm import bpe_codec, secret_scan, token_counts, token_files
+from casework.llm import bpe_codec, exact_dedup, secret_scan, simhash, token_counts, token_files
 from casework.llm.texts import tokenizer_file
 from casework.sources.snapshots import new_run_dir
 
@@ -17,6 +17,24 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The SimHash fingerprint of all documents, and the group of near copies that each belongs to."""
+    groups = simhash.near_duplicates(_table(spark, root, "documents"))
+    return groups.select(
+        F.col("id").alias("doc_id"),
+        F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"),
+        F.col("component").alias("component_id"),
+    )
+
+
+def exact_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """For all documents, which document of equal text stays and how many share the text."""
+    groups = exact_dedup.exact_groups(_table(spark, root, "documents"))
+    return groups.select(
+        F.col("id").alias("doc_id"), "keep_id", F.col("copies").alias("group_size"), "kept", F.col("sha256").alias("text_sha256")
+    )
+
+
 def token_stream_index(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token files and return where each lies in the stream, with a checksum of its ids."""
     path = new_run_dir(spark, "token_files")
