@@ -5,13 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.llm import bpe_codec, exact_dedup, secret_scan, simhash, token_counts, token_files
+from casework.llm import (
+    bpe_codec,
+    decontaminate,
+    exact_dedup,
+    line_dedup,
+    quality,
+    secret_scan,
+    simhash,
+    token_counts,
+    token_files,
+    url_filter,
+)
 from casework.llm.texts import tokenizer_file
 from casework.sources.snapshots import new_run_dir
 
 #: The id that ends each document in the token files, and the longest text a model takes.
 END_ID, TOKEN_LIMIT = 1, 1024
 
+#: Which sites to crawl: whole top-level domains, and language sections of single sites.
+URL_RULES = [
+    url_filter.Rule("allow", "com", "/"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+]
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -76,3 +96,26 @@ def secret_report(spark: SparkSession, root: str) -> DataFrame:
         F.col("id").alias("doc_id"), *map(number, secret_scan.KINDS),
         F.sha2(joined("plain").cast("binary"), 256).alias("base_sha256"), joined("all_spans").alias("spans"),
     )
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block the URL of every page by ``URL_RULES``, or else by the links between hosts."""
+    return url_filter.judge_urls(_table(spark, root, "pages"), URL_RULES)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that repeat a benchmark item, with the item and the place."""
+    windows = decontaminate.contaminated_windows(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return windows.withColumnRenamed("id", "doc_id")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the passages that stand in others too, and how much was removed."""
+    cleaned = line_dedup.drop_repeated_passages(_table(spark, root, "documents"))
+    return cleaned.withColumnRenamed("id", "doc_id")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How good all documents are, and which are kept for training."""
+    judged = quality.judge(_table(spark, root, "documents"), _table(spark, root, "labels"))
+    return judged.select("row.doc_id", "text_odds", "quality", "kept")

@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 
 from casework.llm.components import connected_components
 from casework.llm.gray_index import close_pairs, gray_rank, smallest_linked
-from casework.llm.texts import id_and_text, in_tasks, map_batches, stored
+from casework.llm.texts import id_and_text, in_tasks, map_batches, stored, without_ids
 
 BITS = 64
 #: Fingerprints that one cell of a split group takes.
@@ -121,3 +121,14 @@ def near_duplicates(
     joined = connected_components(close_links(codes, distance))
     groups = codes.join(joined, "node", "left").select("code", F.coalesce("component", "node").alias("component"))
     return coded.join(groups, "code", "left").select("id", "code", "component")
+
+
+def drop_near_copies(
+    docs: DataFrame, shingle_words: int = 3, distance: int = 3, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The documents without near copies: of each group the one with the smallest id stays, all columns unchanged.
+
+    A row without an id can't be told from others and stays.
+    """
+    groups = near_duplicates(docs, shingle_words, distance, id_col, text_col)
+    return without_ids(docs, groups.where("id != component").select("id"), id_col)

@@ -72,6 +72,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sized(df: DataFrame, name: str, broadcast_rows: int) -> DataFrame:
+    """``df`` written out, and marked for broadcast only if it has at most ``broadcast_rows`` rows.
+
+    A larger table is joined by a shuffle.
+    """
+    df = stored(df, name)
+    return F.broadcast(df) if df.count() <= broadcast_rows else df
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as one column ``row``, so that its columns can't clash with an operator's own."""
+    return docs.select(F.struct("*").alias("row"))
+
+
+def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose id is not in the one column of ``ids``, all columns unchanged."""
+    dropped = sized(ids.toDF("_dropped").distinct(), "dropped_ids", broadcast_rows=500_000)
+    rows = packed(docs)
+    return rows.join(dropped, F.col(f"row.{id_col}").cast("long") == F.col("_dropped"), "left_anti").select("row.*")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """A tokenizer's file, read once where the job is planned and shipped to the tasks.
 
