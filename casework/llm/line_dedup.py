@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 from casework.llm.texts import id_and_text, in_tasks, stored
 
 #: Lines that the rolling hash covers; a chunk ends where it is divisible by ``ENDS_EVERY``.
-ROLLING_LINES, ENDS_EVERY = 2, 4
+ROLLING_LINES, ENDS_EVERY = 2, 2
 #: A line of more words is a passage by itself and gets its own chunk.
 PASSAGE_WORDS = 50
 #: Chunks of fewer words are left alone: short lines repeat by chance or are forms of address.
