@@ -311,6 +311,10 @@ def admit_role_batch(spark: SparkSession, root: str) -> DataFrame:
     return A.admit_role_batch(spark, _db(spark, root).staff_role, new_run_dir(spark, "admit_role_batch"))
 
 
+def admit_roles_to_store(spark: SparkSession, root: str) -> DataFrame:
+    return A.admit_roles_to_store(spark, _db(spark, root).staff_role, new_run_dir(spark, "admit_roles_to_store"))
+
+
 def admit_lab_analysis_batch(spark: SparkSession, root: str) -> DataFrame:
     """The stored analyses, inserted as one constrained batch against the other tables."""
     return A.admit_lab_analysis_batch(spark, _all(spark, root), new_run_dir(spark, "admit_lab_analysis_batch"))

@@ -20,15 +20,16 @@ from casework.functions import fold
 from casework.functions.cases import OPEN
 from casework.operators.ids import apply_defaults, dense_ids
 from casework.operators import integrity as I
-from casework.operators.integrity import first_failure
-from casework.plans.cases import with_current_cases_sql
-from casework.sources.snapshots import SnapshotWriter
+from casework.operators.integrity import first_failure, union_all
+from casework.plans.cases import current_cases, with_current_cases_sql
+from casework.sources.snapshots import batch_writer, path_exists, read_batches
 
 DUPLICATE_KEY = "duplicate key"
 MISSING_VALUE = "missing required value"
 CASE_NOT_FOUND = "case not found"
 NOT_OPEN = "Cannot issue warrant for non-Open case."
 TOO_LONG = "too long"
+NO_ROLE_TABLE = "no role table"
 SECOND_ROLE = "Personnel already has another specialized role"
 
 
@@ -113,40 +114,59 @@ def write_admission(
     target: str,
     store: str,
     strict: bool = False,
+    batch_id: str | None = None,
 ) -> DataFrame:
-    """Write accepted rows to ``store``, rejected rows with reasons to the quarantine, decisions alongside.
+    """Append accepted rows to the table ``store`` of ``target``, rejected rows with reasons to its quarantine.
 
-    The decisions are materialised once in a staging folder; the store and the
-    quarantine are written from them. In strict mode a single rejection raises
-    before any output is published.
+    Each call adds a batch beside the earlier ones; rows whose key is stored already
+    are not stored again. A batch that is repeated under its ``batch_id`` adds nothing
+    and returns its first decisions. In strict mode a single rejection raises before
+    anything is written.
     """
-    writer = SnapshotWriter(spark, target)
-    decisions_path = writer.write("decisions", judged.select(*columns, "_copies", "accepted", "reason"))
-    decided = spark.read.parquet(decisions_path)
-    if strict and decided.where(~F.col("accepted")).limit(1).count() > 0:
-        raise BatchRejected(f"batch rejected: some {key} values failed admission; nothing was written")
-    writer.write(store, decided.where("accepted").select(*[c for c in columns if c != "_copies"]))
-    writer.write("quarantine", decided.where(~F.col("accepted")).select(*columns, "reason"))
-    writer.publish()
+    writer = batch_writer(spark, target, batch_id)
+    if not path_exists(spark, writer.target):
+        judged = judged.select(*columns, "_copies", "accepted", "reason")
+        _refuse(judged, strict, f"some {key} values failed admission")
+        decided = spark.read.parquet(writer.write("decisions", judged))
+        accepted, stored = decided.where("accepted").select(*columns), read_batches(spark, target, store)
+        if stored is not None:
+            accepted = accepted.join(stored.select(key), key, "left_anti")
+        writer.write(store, accepted)
+        writer.write("quarantine", decided.where(~F.col("accepted")).select(*columns, "reason"))
+        writer.publish()
     return spark.read.parquet(writer.path("decisions"))
 
 
+def _refuse(judged: DataFrame, strict: bool, why: str) -> None:
+    """In strict mode, raise if any row is rejected."""
+    if strict and judged.where(~F.col("accepted")).limit(1).count() > 0:
+        raise BatchRejected(f"batch rejected: {why}; nothing was written")
+
+
+def _with_stored(spark: SparkSession, batch: DataFrame, target: str, store: str, key: str) -> DataFrame:
+    """The batch and the stored rows of its keys, so that a key sent anew with other values shows as a duplicate."""
+    stored = read_batches(spark, target, store)
+    if stored is None:
+        return batch
+    return batch.unionByName(stored.join(batch.select(key).distinct(), key, "left_semi"))
+
+
 def admit_warrant_batch(
-    spark: SparkSession, batch: DataFrame, cases: DataFrame, target: str, strict: bool = False
+    spark: SparkSession, batch: DataFrame, cases: DataFrame, target: str, strict: bool = False, batch_id: str | None = None
 ) -> DataFrame:
     """Admit a warrant batch: (warrant_id, case_id, accepted, reason) per distinct warrant_id."""
-    judged = judge_warrants(batch, cases)
-    out = write_admission(spark, judged, "warrant_id", S.SCHEMAS["warrant"].fieldNames(), target, "warrant", strict)
+    judged = judge_warrants(_with_stored(spark, batch, target, "warrant", "warrant_id"), cases)
+    out = write_admission(spark, judged, "warrant_id", S.SCHEMAS["warrant"].fieldNames(), target, "warrant", strict, batch_id)
     return out.select("warrant_id", "case_id", "accepted", "reason")
 
 
 def admit_evidence_batch(
-    spark: SparkSession, batch: DataFrame, cases: DataFrame, target: str, strict: bool = False
+    spark: SparkSession, batch: DataFrame, cases: DataFrame, target: str, strict: bool = False, batch_id: str | None = None
 ) -> DataFrame:
     """Admit an evidence batch: (evidence_id, case_id, accepted, reason) per distinct evidence_id."""
-    judged = judge_evidence(batch, cases)
+    judged = judge_evidence(_with_stored(spark, batch, target, "evidence_items", "evidence_id"), cases)
     out = write_admission(
-        spark, judged, "evidence_id", S.SCHEMAS["evidence_items"].fieldNames(), target, "evidence_items", strict
+        spark, judged, "evidence_id", S.SCHEMAS["evidence_items"].fieldNames(), target, "evidence_items", strict, batch_id
     )
     return out.select("evidence_id", "case_id", "accepted", "reason")
 
@@ -190,41 +210,95 @@ ROLE_TABLES = {
 }
 
 
-def judge_roles(batch: DataFrame) -> DataFrame:
-    """Decide each distinct (person, role) pair: rejected when the person holds another role in the batch."""
+def judge_roles(batch: DataFrame, held: DataFrame | None = None) -> DataFrame:
+    """Decide each distinct (person, role) pair of a batch.
+
+    A pair is rejected when the person stands in another role's table (``held``:
+    personnel_id, role), or else when the batch gives them several roles.
+    """
     pairs = batch.select("personnel_id", fold("role").alias("role")).distinct()
     per_person = pairs.groupBy("personnel_id").agg(F.count(F.lit(1)).alias("_roles"))
-    return (
-        pairs.join(per_person, "personnel_id")
-        .withColumn("accepted", F.col("_roles") == 1)
-        .withColumn("reason", F.when(~F.col("accepted"), F.lit(SECOND_ROLE)))
-        .drop("_roles")
+    judged = pairs.join(per_person, "personnel_id").withColumn("accepted", F.col("_roles") == 1)
+    if held is not None:
+        stored = held.groupBy("personnel_id").agg(F.min("role").alias("_held"))
+        judged = judged.join(stored, "personnel_id", "left").withColumn(
+            "accepted", F.when(F.col("_held").isNull(), F.col("accepted")).otherwise(F.col("_held").eqNullSafe(F.col("role")))
+        )
+    return judged.withColumn("reason", F.when(~F.col("accepted"), F.lit(SECOND_ROLE))).select(
+        "personnel_id", "role", "accepted", "reason"
     )
 
 
-def admit_role_batch(spark: SparkSession, batch: DataFrame, target: str, strict: bool = False) -> DataFrame:
-    """Admit specialised-role assignments into the detective, analyst and administrator tables.
+def held_roles(spark: SparkSession, target: str) -> DataFrame | None:
+    """Who stands in which role table of the store: ``personnel_id``, ``role``; None for an empty store."""
+    tables = [(role, read_batches(spark, target, table)) for role, (table, _) in ROLE_TABLES.items()]
+    rows = [t.select("personnel_id", F.lit(role).alias("role")) for role, t in tables if t is not None]
+    return union_all(rows) if rows else None
 
-    Each accepted pair is written once to its role's table, carrying the role
+
+def admit_role_batch(
+    spark: SparkSession, batch: DataFrame, target: str, strict: bool = False, batch_id: str | None = None
+) -> DataFrame:
+    """Admit specialised-role assignments into the detective, analyst and administrator tables of ``target``.
+
+    Each accepted pair is appended once to its role's table, carrying the role
     number under that table's id name (and the overseen department for
-    administrators); rejected pairs go to the quarantine with their reason.
+    administrators), unless it stands there already. Rejected pairs go to the
+    quarantine with their reason, and so do pairs whose role has no table.
     """
-    judged = judge_roles(batch)
-    writer = SnapshotWriter(spark, target)
+    writer = batch_writer(spark, target, batch_id)
+    if path_exists(spark, writer.target):
+        return spark.read.parquet(writer.path("decisions"))
+    held = held_roles(spark, target)
+    judged = judge_roles(batch, held)
+    _refuse(judged, strict, "some staff would hold a second specialised role")
     decisions = spark.read.parquet(writer.write("decisions", judged))
-    if strict and decisions.where(~F.col("accepted")).limit(1).count() > 0:
-        raise BatchRejected("batch rejected: some staff would hold a second specialised role; nothing was written")
-    rows = batch.select(
-        "personnel_id", fold("role").alias("role"), "role_no", "oversee_did"
-    ).join(decisions.where("accepted").select("personnel_id", "role"), ["personnel_id", "role"], "left_semi")
+    new = decisions.where("accepted").select("personnel_id", "role")
+    if held is not None:
+        new = new.join(held, ["personnel_id", "role"], "left_anti")
+    rows = batch.select("personnel_id", fold("role").alias("role"), "role_no", "oversee_did")
+    rows = rows.join(new, ["personnel_id", "role"], "left_semi")
     for role, (table, id_col) in ROLE_TABLES.items():
         cols = [F.col("personnel_id"), F.col("role_no").alias(id_col)]
         if role == "administrative_staff":
             cols.append(F.col("oversee_did"))
         writer.write(table, rows.where(F.col("role") == role).select(*cols).distinct())
-    writer.write("quarantine", decisions.where(~F.col("accepted")))
+    no_table = F.coalesce(~F.col("role").isin(list(ROLE_TABLES)), F.lit(True))
+    left_out = decisions.where(~F.col("accepted") | no_table)
+    writer.write("quarantine", left_out.withColumn("reason", F.coalesce("reason", F.lit(NO_ROLE_TABLE))))
     writer.publish()
-    return spark.read.parquet(writer.path("decisions")).select("personnel_id", "role", "accepted", "reason")
+    return spark.read.parquet(writer.path("decisions"))
+
+
+def admit_roles_to_store(spark: SparkSession, staff_role: DataFrame, target: str) -> DataFrame:
+    """Fill empty role tables one role after the other; whoever stands in an earlier table is turned away.
+
+    Administrators come first, then analysts, then detectives. Other roles have no
+    table and are rejected. One row per distinct person and role.
+    """
+    role = fold("role")
+    decisions = [
+        admit_role_batch(spark, staff_role.where(role == name), target, batch_id=name)
+        for name in ("administrative_staff", "forensic_analyst", "detective")
+    ]
+    others = staff_role.where(F.coalesce(~role.isin(list(ROLE_TABLES)), F.lit(True)))
+    others = others.select("personnel_id", role.alias("role"), F.lit(False).alias("accepted"), F.lit(NO_ROLE_TABLE).alias("reason"))
+    writer = batch_writer(spark, target, "other")
+    writer.write("quarantine", others.distinct())
+    writer.publish()
+    return union_all([*decisions, spark.read.parquet(writer.path("quarantine"))])
+
+
+ADMIT_ROLES_TO_STORE_SQL = """
+WITH pairs AS (SELECT DISTINCT personnel_id, lower(trim(role)) AS role FROM staff_role),
+ranked AS (SELECT *, CASE role WHEN 'administrative_staff' THEN 1 WHEN 'forensic_analyst' THEN 2 WHEN 'detective' THEN 3 END AS turn
+           FROM pairs),
+judged AS (SELECT personnel_id, role,
+       CASE WHEN turn IS NULL THEN 'no role table'
+            WHEN turn > min(turn) OVER (PARTITION BY personnel_id) THEN 'Personnel already has another specialized role' END AS reason
+           FROM ranked)
+SELECT personnel_id, role, reason IS NULL AS accepted, reason FROM judged
+"""
 
 
 ADMIT_ROLE_BATCH_SQL = """
@@ -276,10 +350,11 @@ def judge_batch(batch: DataFrame, table: str, stored: Mapping[str, DataFrame]) -
     """Every distinct row of a batch for ``table`` with ``reasons``, the constraints it breaks.
 
     Row rules come from the schema spec (required columns, lengths, value lists,
-    ranges, times). Keys: a row whose key (text folded) already exists in the
-    stored table, or that is not the first of its key in the batch by its own
-    column order, gets 'duplicate <key>'; the first is found by a ``min`` per key,
-    so a hot key is reduced map-side. References: 'unknown <column>' when the id
+    ranges, times). Warrants also need an Open case, and nobody gets a second
+    specialised role. Keys: a row whose key (text folded) already exists in the
+    stored table, or that is not the first by its own column order of the rows that
+    pass all other rules, gets 'duplicate <key>'; the first is found by a ``min`` per
+    key, so a hot key is reduced map-side. References: 'unknown <column>' when the id
     exists neither in the stored target nor, for self-references, in the batch.
     """
     rows = batch.distinct()
@@ -293,20 +368,6 @@ def judge_batch(batch: DataFrame, table: str, stored: Mapping[str, DataFrame]) -
         time_columns=S.TIME_COLUMNS.get(table, ()),
     )
     judged = rows.withColumn("_reasons", reasons)
-    for n, key in enumerate(S.UNIQUE_KEYS.get(table, ())):
-        names = [f"_k{i}" for i in range(len(key))]
-        keyed = judged.select(*columns, "_reasons", *_key_parts(judged, key))
-        first = keyed.groupBy(*names).agg(F.min(F.struct(*columns)).alias(f"_first{n}"))
-        taken = stored[table].select(*_key_parts(stored[table], key)).distinct().withColumn(f"_taken{n}", F.lit(True))
-        keyed = keyed.join(first, names, "left").join(taken, names, "left")
-        nonnull = F.lit(True)
-        for name in names:
-            nonnull = nonnull & F.col(name).isNotNull()
-        clash = nonnull & (F.col(f"_taken{n}").isNotNull() | (F.struct(*columns) != F.col(f"_first{n}")))
-        judged = keyed.withColumn(
-            "_reasons",
-            F.when(clash, F.concat("_reasons", F.array(F.lit(f"duplicate {','.join(key)}")))).otherwise(F.col("_reasons")),
-        ).select(*columns, "_reasons")
     for n, ref in enumerate(r for r in S.REFERENCES if r.table == table):
         known = stored[ref.target].select(F.col(ref.target_column).alias("_id"))
         if ref.target == table:
@@ -334,9 +395,47 @@ def judge_batch(batch: DataFrame, table: str, stored: Mapping[str, DataFrame]) -
             F.when(F.col(f"_bad{n}").isNotNull(), F.concat("_reasons", F.array(F.lit(f"unknown {ref.column}"))))
             .otherwise(F.col("_reasons")),
         ).select(*columns, "_reasons")
+    if table == "warrant":
+        cases = current_cases(stored["case_record"]).select("case_id", (F.col("case_status") == OPEN).alias("_open"))
+        judged = judged.join(cases, "case_id", "left").withColumn(
+            "_reasons", F.when(F.col("_open"), F.col("_reasons")).otherwise(F.concat("_reasons", F.array(F.lit(NOT_OPEN))))
+        ).select(*columns, "_reasons")
+    if table == "staff_role":
+        held = stored[table].select("personnel_id", fold("role").alias("role")).distinct()
+        second = judge_roles(rows, held).where(~F.col("accepted")).select(F.col("personnel_id").alias("_person"), F.col("role").alias("_role"), "reason")
+        same = F.col("personnel_id").eqNullSafe(F.col("_person")) & fold("role").eqNullSafe(F.col("_role"))
+        judged = judged.join(second, same, "left").withColumn(
+            "_reasons", F.concat("_reasons", F.array_compact(F.array("reason")))
+        ).select(*columns, "_reasons")
+    for n, key in enumerate(S.UNIQUE_KEYS.get(table, ())):
+        names = [f"_k{i}" for i in range(len(key))]
+        keyed = judged.select(*columns, "_reasons", *_key_parts(judged, key))
+        first = keyed.groupBy(*names).agg(
+            F.min(F.when(F.size("_reasons") == 0, F.struct(*columns))).alias(f"_first{n}")
+        )
+        taken = stored[table].select(*_key_parts(stored[table], key)).distinct().withColumn(f"_taken{n}", F.lit(True))
+        keyed = keyed.join(first, names, "left").join(taken, names, "left")
+        nonnull = F.lit(True)
+        for name in names:
+            nonnull = nonnull & F.col(name).isNotNull()
+        clash = nonnull & (F.col(f"_taken{n}").isNotNull() | F.coalesce(F.struct(*columns) != F.col(f"_first{n}"), F.lit(False)))
+        judged = keyed.withColumn(
+            "_reasons",
+            F.when(clash, F.concat("_reasons", F.array(F.lit(f"duplicate {','.join(key)}")))).otherwise(F.col("_reasons")),
+        ).select(*columns, "_reasons")
     return judged.select(*columns, F.array_sort("_reasons").alias("reasons"), (F.size("_reasons") == 0).alias("accepted"))
 
 
+def complete_batch(batch: DataFrame, table: str, stored: DataFrame) -> DataFrame:
+    """Add what an insert may leave out: defaulted columns, and the id, numbered on from the greatest stored one."""
+    batch = apply_defaults(batch, S.DEFAULTS.get(table, {}))
+    key = S.UNIQUE_KEYS[table][0]
+    if len(key) > 1 or key[0] in batch.columns:
+        return batch
+    start = (stored.agg(F.max(key[0])).first()[0] or 0) + 1
+    return dense_ids(batch, batch.columns, key[0], start).select(*stored.columns)
+
+
 def insert_batch(
     spark: SparkSession,
     stored: Mapping[str, DataFrame],
@@ -344,21 +443,23 @@ def insert_batch(
     batch: DataFrame,
     target: str,
     strict: bool = False,
+    batch_id: str | None = None,
 ) -> DataFrame:
-    """A constrained multi-row INSERT: judge the batch, then publish the stored table plus accepted rows.
+    """A constrained multi-row INSERT: judge the batch against ``stored`` and append its good rows to ``target``.
 
     Strict mode is the database's behaviour: one bad row fails the statement and
     nothing is written. Otherwise bad rows go to a quarantine table with their
-    reasons and the rest are appended. Returns the judged rows.
+    reasons. The rows stored earlier are not written again; ``read_batches`` gives
+    those appended so far. Returns the judged rows.
     """
-    writer = SnapshotWriter(spark, target)
-    judged = spark.read.parquet(writer.write("judged", judge_batch(batch, table, stored)))
-    if strict and judged.where(~F.col("accepted")).limit(1).count() > 0:
-        raise BatchRejected(f"insert into {table} rejected: some rows break its constraints; nothing was written")
-    columns = stored[table].columns
-    writer.write(table, stored[table].unionByName(judged.where("accepted").select(*columns)))
-    writer.write("quarantine", judged.where(~F.col("accepted")))
-    writer.publish()
+    writer = batch_writer(spark, target, batch_id)
+    if not path_exists(spark, writer.target):
+        judged = judge_batch(complete_batch(batch, table, stored[table]), table, stored)
+        _refuse(judged, strict, f"some rows break the constraints of {table}")
+        judged = spark.read.parquet(writer.write("judged", judged))
+        writer.write(table, judged.where("accepted").select(*stored[table].columns))
+        writer.write("quarantine", judged.where(~F.col("accepted")))
+        writer.publish()
     return spark.read.parquet(writer.path("judged"))
 
 
@@ -374,14 +475,8 @@ def admit_lab_analysis_batch(
 
 ADMIT_LAB_ANALYSIS_BATCH_SQL = """
 WITH b AS (SELECT DISTINCT * FROM lab_analysis),
-firsts AS (
-  SELECT personnel_id, evidence_id, case_id,
-         min((analysis_id, evidence_id, case_id, personnel_id, technique_used, analysis_date, findings)) AS f
-  FROM b GROUP BY personnel_id, evidence_id, case_id),
-first_ids AS (SELECT analysis_id, min((analysis_id, evidence_id, case_id, personnel_id, technique_used, analysis_date,
-                     findings)) AS f FROM b GROUP BY analysis_id),
-r AS (
-  SELECT b.analysis_id, list_sort(list_filter([
+rules AS (
+  SELECT b.*, (analysis_id, evidence_id, case_id, personnel_id, technique_used, analysis_date, findings) AS r, list_filter([
     CASE WHEN b.analysis_id IS NULL THEN 'missing analysis_id' END,
     CASE WHEN b.analysis_date IS NULL THEN 'missing analysis_date' END,
     CASE WHEN b.personnel_id IS NULL THEN 'missing personnel_id' END,
@@ -393,11 +488,6 @@ r AS (
       'footprint analysis', 'drug testing', 'bullet comparison', 'firearm examination', 'toxicology test',
       'explosive residue', 'gunshot residue', 'computer forensics', 'network analysis', 'trace detection',
       'evidence preservation', 'scene reconstruction') THEN 'invalid technique_used' END,
-    CASE WHEN b.analysis_id IS NOT NULL AND (b.analysis_id, b.evidence_id, b.case_id, b.personnel_id,
-      b.technique_used, b.analysis_date, b.findings) IS DISTINCT FROM i.f THEN 'duplicate analysis_id' END,
-    CASE WHEN b.personnel_id IS NOT NULL AND b.evidence_id IS NOT NULL AND b.case_id IS NOT NULL
-      AND (b.analysis_id, b.evidence_id, b.case_id, b.personnel_id, b.technique_used, b.analysis_date, b.findings)
-          IS DISTINCT FROM f.f THEN 'duplicate personnel_id,evidence_id,case_id' END,
     CASE WHEN b.case_id IS NOT NULL AND b.case_id NOT IN (SELECT case_id FROM case_record WHERE case_id IS NOT NULL)
       THEN 'unknown case_id' END,
     CASE WHEN b.evidence_id IS NOT NULL
@@ -405,9 +495,18 @@ r AS (
       THEN 'unknown evidence_id' END,
     CASE WHEN b.personnel_id IS NOT NULL
       AND b.personnel_id NOT IN (SELECT personnel_id FROM personnel WHERE personnel_id IS NOT NULL)
-      THEN 'unknown personnel_id' END], lambda x: x IS NOT NULL)) AS reasons
-  FROM b
-  LEFT JOIN first_ids i ON i.analysis_id = b.analysis_id
-  LEFT JOIN firsts f ON f.personnel_id = b.personnel_id AND f.evidence_id = b.evidence_id AND f.case_id = b.case_id)
-SELECT analysis_id, len(reasons) = 0 AS accepted, reasons FROM r
+      THEN 'unknown personnel_id' END], lambda x: x IS NOT NULL) AS broken
+  FROM b),
+by_id AS (SELECT analysis_id, min(r) AS first_r FROM rules WHERE len(broken) = 0 GROUP BY analysis_id),
+once AS (
+  SELECT rules.* EXCLUDE (broken),
+         CASE WHEN r <> first_r THEN list_append(broken, 'duplicate analysis_id') ELSE broken END AS broken
+  FROM rules LEFT JOIN by_id USING (analysis_id)),
+by_item AS (
+  SELECT personnel_id, evidence_id, case_id, min(r) AS first_r FROM once WHERE len(broken) = 0
+  GROUP BY personnel_id, evidence_id, case_id)
+SELECT analysis_id, len(broken) = 0 AND (first_r IS NULL OR r = first_r) AS accepted,
+       list_sort(CASE WHEN r <> first_r THEN list_append(broken, 'duplicate personnel_id,evidence_id,case_id')
+                      ELSE broken END) AS reasons
+FROM once LEFT JOIN by_item USING (personnel_id, evidence_id, case_id)
 """

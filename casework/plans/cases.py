@@ -199,7 +199,7 @@ GROUP BY case_id HAVING count(DISTINCT custody_id) > 1
 
 def cases_without_evidence(cases: DataFrame, evidence_items: DataFrame) -> DataFrame:
     """Current cases that no evidence item names."""
-    return cases.join(evidence_items.select("case_id"), "case_id", "left_anti")
+    return cases.join(evidence_items.select("case_id").distinct(), "case_id", "left_anti")
 
 
 CASES_WITHOUT_EVIDENCE_SQL = with_current_cases_sql("""

@@ -108,7 +108,7 @@ def custody_chain_status(
         status.alias("chain_status"),
         count.alias("custody_count"),
         lab.alias("lab_transfer"),
-    ).orderBy("custody_count")
+    ).orderBy("custody_count", "evidence_id")
 
 
 _CUSTODY_CHAIN_STATUS_SQL = """

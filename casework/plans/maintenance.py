@@ -327,9 +327,10 @@ def adjust_budgets(
         F.coalesce(F.col("adjusted"), F.lit(False)).alias("adjusted"),
     )
     writer = SnapshotWriter(spark, target)
-    writer.write("department", dept)
+    writer.write("department", dept.drop("adjusted"))
     writer.publish()
-    return spark.read.parquet(writer.path("department"))
+    changed = dept.select("did", "adjusted")
+    return spark.read.parquet(writer.path("department")).join(changed, "did").select("did", "dname", "budget", "adjusted")
 
 
 ADJUST_BUDGETS_SQL = with_current_cases_sql("""

@@ -28,7 +28,7 @@ def warrants_matching(warrant: DataFrame, cases: DataFrame, patterns: Sequence[s
     return (
         found.join(cases.select("case_id", "open_date", "case_status"), "case_id")
         .select("issue_date", "exp_date", "case_id", "open_date", "warrant_id", "warrant_type", "case_status")
-        .orderBy("issue_date")
+        .orderBy("issue_date", "warrant_id")
     )
 
 

@@ -25,11 +25,14 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job output.
 
     It is read from the session (``spark.checkpoint.dir``). Only when the session
-    names none, as in a local test session, a private folder is created and set.
+    names none and runs on this machine alone, as in a test, a private folder is
+    created and set; a cluster needs the setting.
     """
     found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if found:
         return found.rstrip("/")
+    if not spark.sparkContext.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="casework-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local
@@ -54,9 +57,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 class SnapshotWriter:
     """Stage tables for one snapshot, then publish them together.
 
-    ``publish`` renames the staging folder to ``target``. If ``target`` already
-    exists from an earlier complete run, it is kept and the new staging folder is
-    left unpublished, so a published snapshot is never replaced under a reader.
+    ``publish`` renames the staging folder to ``target``, which must not exist yet: a
+    published snapshot is never replaced under a reader, and a new one never lost.
     """
 
     def __init__(self, spark: SparkSession, target: str):
@@ -92,13 +94,20 @@ class SnapshotWriter:
         self.write(name, out.drop(*(drop or [])))
         return observation.get
 
-    def publish(self) -> str:
+    def publish(self, replay: bool = False) -> str:
+        """Make the tables visible under ``target``.
+
+        With ``replay`` the caller repeats a run that may have been published before,
+        with the same rows; what stands there is then kept.
+        """
         fs, staging = _fs(self.spark, self.staging)
         _, target = _fs(self.spark, self.target)
         if not fs.exists(staging):
             fs.mkdirs(staging)
         if fs.exists(target):
-            return self.target
+            if replay:
+                return self.target
+            raise FileExistsError(f"{self.target} was published before; give each run a target of its own")
         fs.mkdirs(target.getParent())
         if not fs.rename(staging, target):
             raise OSError(f"could not publish snapshot {self.staging} as {self.target}")
@@ -108,6 +117,22 @@ class SnapshotWriter:
         return f"{self.target}/{name}.parquet"
 
 
+def batch_writer(spark: SparkSession, store: str, batch_id: str | None = None) -> SnapshotWriter:
+    """A writer for one more batch of the store ``store``, a folder that keeps each batch's tables together.
+
+    A batch becomes visible in one rename. A caller that may repeat a batch names it by
+    ``batch_id``, so that the repetition can be told from a new one.
+    """
+    return SnapshotWriter(spark, f"{store.rstrip('/')}/batch-{batch_id or uuid.uuid4().hex}")
+
+
+def read_batches(spark: SparkSession, store: str, table: str) -> DataFrame | None:
+    """The rows of ``table`` in all batches of a store; None if no batch has it."""
+    pattern = f"{store.rstrip('/')}/batch-*/{table}.parquet"
+    fs, hpath = _fs(spark, pattern)
+    return spark.read.parquet(pattern) if fs.globStatus(hpath) else None
+
+
 def in_parallel(tasks: Sequence[Callable[[], T]], max_workers: int = 8) -> list[T]:
     """Run independent Spark actions (such as table writes) as concurrent jobs; results in task order.
 

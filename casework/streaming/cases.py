@@ -175,7 +175,7 @@ def stream_monthly_report(
         log.write(batch.select("kind", "key", *[F.col(f"v.{c}").alias(c) for c in _REPORT_FIELDS]), batch_id)
         writer = SnapshotWriter(spark, f"{work}/report/v{batch_id:08d}")
         writer.write("report", report_from_log(spark, log.read()))
-        writer.publish()
+        writer.publish(replay=True)
 
     run_to_end(latest, f"{work}/checkpoint/report", refresh, trigger_every=trigger_every)
     versions = committed_versions(spark, f"{work}/report", "v")

@@ -45,17 +45,23 @@ def write_batch(df: DataFrame, log: str, batch_id: int) -> None:
     The rows are written to a private staging folder and renamed into
     ``batch=<id>`` in one step. A micro-batch replayed after a restart finds its
     folder already committed and writes nothing, so output is neither doubled
-    nor lost, and no earlier output is ever deleted.
+    nor lost, and no earlier output is ever deleted. The folder remembers the
+    streaming query that wrote it: a query that starts anew, without the
+    checkpoint, counts its batches from 0 again and must not take them for replays.
     """
     spark = df.sparkSession
     target = f"{log.rstrip('/')}/batch={batch_id}"
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
     if path_exists(spark, target):
+        if not path_exists(spark, f"{target}/_query-{query}"):
+            raise FileExistsError(f"{target} was written by another streaming query; give this one its own work folder")
         return
     staging = f"{log.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     df.write.parquet(staging)
     jvm = spark.sparkContext._jvm
     src, dst = jvm.org.apache.hadoop.fs.Path(staging), jvm.org.apache.hadoop.fs.Path(target)
     fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.createNewFile(jvm.org.apache.hadoop.fs.Path(f"{staging}/_query-{query}"))
     if not fs.rename(src, dst) and not fs.exists(dst):
         raise OSError(f"could not commit micro-batch output {target}")
 

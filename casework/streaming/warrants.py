@@ -3,8 +3,9 @@
 The state keeps, per warrant_id, the set of distinct rows received. A re-sent
 copy leaves the set unchanged; a second distinct row makes the key a duplicate,
 which revises an earlier acceptance to a rejection. Each micro-batch logs the
-decisions of the keys it touched; accepted warrants are appended to the store
-only the first time they are accepted.
+decisions that changed. The store and the quarantine are logs too: a warrant whose
+acceptance is revised is retracted from the store, and ``admitted_warrants`` and
+``quarantined_warrants`` read what stands in each.
 """
 
 from __future__ import annotations
@@ -42,17 +43,21 @@ def stream_admit_warrants(
         judged = judge_warrant_rows(collapsed, cases)
         earlier = decisions_log.read(before=batch_id)
         if earlier is not None:
-            before = _latest_decisions(earlier).select("warrant_id", F.col("accepted").alias("_was_accepted"))
+            before = _latest_decisions(earlier).select(
+                "warrant_id", F.col("accepted").alias("_was_accepted"), F.col("reason").alias("_old_reason")
+            )
             judged = judged.join(before, "warrant_id", "left")
         else:
-            judged = judged.withColumn("_was_accepted", F.lit(None).cast("boolean"))
-        decisions_log.write(judged.select("warrant_id", "case_id", "accepted", "reason"), batch_id)
-        newly = judged.where(F.col("accepted") & F.coalesce(~F.col("_was_accepted"), F.lit(True)))
-        write_batch(newly.select("warrant_id", *_WARRANT_COLUMNS), f"{work}/store", batch_id)
+            judged = judged.withColumns(
+                {"_was_accepted": F.lit(None).cast("boolean"), "_old_reason": F.lit(None).cast("string")}
+            )
+        same = F.col("accepted").eqNullSafe(F.col("_was_accepted")) & F.col("reason").eqNullSafe(F.col("_old_reason"))
+        changed = judged.where(~same)
+        decisions_log.write(changed.select("warrant_id", "case_id", "accepted", "reason"), batch_id)
+        stored = changed.where(F.col("accepted") | F.col("_was_accepted"))
+        write_batch(stored.select("warrant_id", *_WARRANT_COLUMNS, "accepted"), f"{work}/store", batch_id)
         write_batch(
-            judged.where(~F.col("accepted")).select("warrant_id", *_WARRANT_COLUMNS, "reason"),
-            f"{work}/quarantine",
-            batch_id,
+            changed.where(~F.col("accepted")).select("warrant_id", *_WARRANT_COLUMNS, "reason"), f"{work}/quarantine", batch_id
         )
 
     run_to_end(per_key, f"{work}/checkpoint/admit_warrants", reused(admit), trigger_every=trigger_every)
@@ -62,6 +67,23 @@ def stream_admit_warrants(
     return _latest_decisions(logged).select("warrant_id", "case_id", "accepted", "reason")
 
 
+def _newest(spark: SparkSession, log: str) -> DataFrame:
+    """Per warrant_id, the row that the newest micro-batch logged."""
+    rows = spark.read.parquet(log)
+    row = F.max_by(F.struct(*[c for c in rows.columns if c != "batch"]), "batch").alias("row")
+    return rows.groupBy("warrant_id").agg(row).select("row.*")
+
+
+def admitted_warrants(spark: SparkSession, work: str) -> DataFrame:
+    """The warrants that stand in the store: accepted, and not retracted since."""
+    return _newest(spark, f"{work}/store").where("accepted").drop("accepted")
+
+
+def quarantined_warrants(spark: SparkSession, work: str) -> DataFrame:
+    """The rejected warrants, each once, with the latest reason."""
+    return _newest(spark, f"{work}/quarantine")
+
+
 def _latest_decisions(logged: DataFrame) -> DataFrame:
     """Per warrant_id, the decision of the newest micro-batch that touched it."""
     return (

@@ -9,6 +9,7 @@ import pytest
 
 from casework.operators.ids import dense_ids
 from casework.plans import admission as A
+from casework.sources.snapshots import SnapshotWriter, read_batches
 from tables import D, T, tables
 
 
@@ -46,9 +47,9 @@ def test_warrant_rules_apply_in_order(spark, scratch):
         16: (3, False, "Cannot issue warrant for non-Open case."),
         17: (1, True, None),
     }
-    store = spark.read.parquet(f"{scratch}/w/warrant.parquet")
+    store = read_batches(spark, f"{scratch}/w", "warrant")
     assert sorted(r.warrant_id for r in store.collect()) == [10, 17]
-    assert spark.read.parquet(f"{scratch}/w/quarantine.parquet").count() == 6
+    assert read_batches(spark, f"{scratch}/w", "quarantine").count() == 6
 
 
 def test_strict_mode_writes_nothing(spark, scratch):
@@ -81,8 +82,8 @@ def test_role_batch_rejects_second_roles(spark, scratch):
     got = {(r.personnel_id, r.role): r.accepted for r in A.admit_role_batch(spark, batch, f"{scratch}/r").collect()}
     assert got == {(1, "detective"): True, (2, "detective"): False, (2, "forensic_analyst"): False,
                    (3, "administrative_staff"): True}
-    assert spark.read.parquet(f"{scratch}/r/detectives.parquet").count() == 1
-    admins = spark.read.parquet(f"{scratch}/r/administrative_staff.parquet").collect()
+    assert read_batches(spark, f"{scratch}/r", "detectives").count() == 1
+    admins = read_batches(spark, f"{scratch}/r", "administrative_staff").collect()
     assert [(r.personnel_id, r.staff_id, r.oversee_did) for r in admins] == [(3, 1, 5)]
 
 
@@ -127,8 +128,8 @@ def test_insert_batch_checks_every_constraint(spark, scratch):
         (1, "x" * 21): ["too long crime_type"],
         (None, "fraud"): ["missing case_id"],
     }
-    written = sorted((r.case_id, r.crime_type) for r in spark.read.parquet(f"{scratch}/ins/crime_type.parquet").collect())
-    assert written == [(1, "Arson "), (1, "theft")]
+    written = sorted((r.case_id, r.crime_type) for r in read_batches(spark, f"{scratch}/ins", "crime_type").collect())
+    assert written == [(1, "Arson ")]
     with pytest.raises(A.BatchRejected):
         A.insert_batch(spark, frames, "crime_type", batch, f"{scratch}/strict", strict=True)
 
@@ -161,3 +162,60 @@ def test_strict_role_and_evidence_batches_write_nothing(spark, scratch):
     with pytest.raises(A.BatchRejected):
         A.admit_evidence_batch(spark, items, db.current_cases, f"{scratch}/items", strict=True)
     assert not os.path.exists(f"{scratch}/items")
+
+
+def test_batches_add_up_in_one_store_and_a_repeated_one_adds_nothing(spark, scratch):
+    db, store = _cases(spark), f"{scratch}/store"
+    dates = (D(2020, 3, 1), D(2020, 4, 1))
+
+    def admit(batch_id, *rows):
+        batch = tables(spark, warrant=[(i, kind, *dates, 1) for i, kind in rows]).warrant
+        return {r.warrant_id: r.reason for r in A.admit_warrant_batch(spark, batch, db.current_cases, store, batch_id=batch_id).collect()}
+
+    assert admit("a", (10, "Search")) == {10: None}
+    assert admit("b", (20, "Arrest"), (10, "Search")) == {10: None, 20: None}
+    assert admit("a", (10, "Search")) == {10: None}
+    assert admit(None, (20, "Seizure"), (30, "Search")) == {20: "duplicate key", 30: None}
+    assert sorted(r.warrant_id for r in read_batches(spark, store, "warrant").collect()) == [10, 20, 30]
+
+
+def test_a_snapshot_is_never_replaced_or_dropped(spark, scratch):
+    for run in range(2):
+        writer = SnapshotWriter(spark, f"{scratch}/snapshot")
+        writer.write("numbers", spark.range(run + 1))
+        if run:
+            with pytest.raises(FileExistsError):
+                writer.publish()
+        else:
+            writer.publish()
+    assert spark.read.parquet(f"{scratch}/snapshot/numbers.parquet").count() == 1
+
+
+def test_a_stored_role_bars_every_other_role(spark, scratch):
+    roles = list(A.ROLE_TABLES)
+    pairs = [(a, b) for a in roles for b in roles if a != b]
+    first = tables(spark, staff_role=[(i, a, i, None) for i, (a, _) in enumerate(pairs)]).staff_role
+    second = tables(spark, staff_role=[(i, b, i, None) for i, (_, b) in enumerate(pairs)] + [(99, "clerk", 1, None)]).staff_role
+    assert all(r.accepted for r in A.admit_role_batch(spark, first, f"{scratch}/roles2").collect())
+    got = {r.personnel_id: r.accepted for r in A.admit_role_batch(spark, second, f"{scratch}/roles2").collect()}
+    assert got == {**dict.fromkeys(range(6), False), 99: True}
+    left_out = {r.personnel_id: r.reason for r in read_batches(spark, f"{scratch}/roles2", "quarantine").collect()}
+    assert left_out == {**dict.fromkeys(range(6), A.SECOND_ROLE), 99: A.NO_ROLE_TABLE}
+
+
+def test_an_insert_numbers_rows_and_applies_the_write_rules(spark, scratch):
+    db = _cases(spark)
+    frames = {t: db[t] for t in db.names()}
+    dates = (D(2020, 3, 1), D(2020, 4, 1))
+    requests = tables(spark, warrant=[(0, "Search", *dates, 3), (0, "Arrest", *dates, 3), (0, "Arrest", *dates, 1)]).warrant
+    got = A.insert_batch(spark, frames, "warrant", requests.drop("warrant_id"), f"{scratch}/requests").collect()
+    assert sorted(r.warrant_id for r in got) == [1, 2, 3]
+    assert sorted((r.case_id, r.reasons) for r in got) == [(1, []), (3, [A.NOT_OPEN]), (3, [A.NOT_OPEN])]
+
+
+def test_a_valid_row_wins_over_an_invalid_one_of_the_same_key(spark, scratch):
+    stored = tables(spark, case_record=[(1, D(2020, 1, 1), None, 1, None, T(2020, 1, 1))])
+    frames = {t: stored[t] for t in stored.names()}
+    batch = tables(spark, evidence_items=[(7, 1, "a" * 51, "weapon", D(2020, 1, 1)), (7, 1, "shelf", "weapon", D(2020, 1, 1))]).evidence_items
+    got = {r.storage_loct: r.accepted for r in A.insert_batch(spark, frames, "evidence_items", batch, f"{scratch}/wins").collect()}
+    assert got == {"a" * 51: False, "shelf": True}

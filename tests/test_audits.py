@@ -122,3 +122,10 @@ def test_date_order_anomalies(spark):
     )
     got = sorted((r.table_name, r.row_id, r.days) for r in U.date_order_anomalies(db.current_cases, db.warrant, db.personnel).collect())
     assert got == [("case_record", 1, -31), ("personnel", 1, -365), ("warrant", 10, -29)]
+
+
+def test_a_time_with_a_line_feed_is_no_time_of_day(spark):
+    from casework.functions.times import is_time_of_day
+
+    times = spark.createDataFrame([("10:00:00",), ("10:00:00\n",)], "t string")
+    assert [r.ok for r in times.select(is_time_of_day("t").alias("ok")).collect()] == [True, False]

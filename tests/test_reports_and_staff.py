@@ -8,6 +8,7 @@ from __future__ import annotations
 from casework.plans import maintenance as M
 from casework.plans import reports as R
 from casework.plans import staff as S
+from casework.schema import SCHEMAS
 from tables import D, T, tables
 
 
@@ -85,6 +86,8 @@ def test_budget_tiers_and_boundaries(spark, scratch):
     got = {r.did: (r.budget, r.adjusted) for r in M.adjust_budgets(
         spark, frames, db.current_cases, f"{scratch}/budgets", as_of=D(2026, 7, 1)).collect()}
     assert got == {1: (449999, True), 2: (350000, True), 3: (400001, True), 4: (450000, True), 5: (None, True), 6: (100, False)}
+    written = spark.read.parquet(f"{scratch}/budgets/department.parquet")
+    assert written.schema.simpleString() == SCHEMAS["department"].simpleString()
 
 
 def test_high_achievers_use_department_year_means(spark):

@@ -69,8 +69,12 @@ def test_warrant_duplicates_across_batches_revise_the_decision(spark, scratch):
     got = SW.stream_admit_warrants(spark, root, cases, work)
     batch = A.judge_warrants(frame(spark, "warrant", first + second), cases).select("warrant_id", "case_id", "accepted", "reason")
     assert normalise(got.collect()) == normalise(batch.collect())
-    store = spark.read.parquet(f"{work}/store").collect()
-    assert sorted(r.warrant_id for r in store) == [10, 11]          # each appended once, when first accepted
+    assert [r.warrant_id for r in SW.admitted_warrants(spark, work).collect()] == [10]    # 11 is retracted
+    _feed(spark, root, "warrant", [second])          # the same rows again: nothing changes
+    SW.stream_admit_warrants(spark, root, cases, work)
+    assert [r.warrant_id for r in SW.admitted_warrants(spark, work).collect()] == [10]
+    assert sorted(r.warrant_id for r in spark.read.parquet(f"{work}/quarantine").collect()) == [11, 12]
+    assert sorted(r.warrant_id for r in SW.quarantined_warrants(spark, work).collect()) == [11, 12]
     assert {r.warrant_id: r.reason for r in got.collect()}[11] == "duplicate key"
 
 
