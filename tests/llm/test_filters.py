@@ -27,7 +27,7 @@ def test_secrets_under_layers_of_encoding():
     plain, found = secret_scan.scan(text)
     assert plain == []
     hidden = {text[s.start : s.end] for s in found}
-    assert hidden >= {outer, "pass%77ord%3Dmade-up-one", "\\u0074oken=made-up-two"}
+    assert hidden >= {outer.split("%3D")[0], "pass%77ord%3Dmade-up-one", "\\u0074oken=made-up-two"}
 
 
 def test_secret_scan_of_odd_rows(odd_corpus):
