@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from casework.llm.pretokens import Remembered, as_chars, pieces, pre_tokens
 from casework.llm.texts import id_and_text, map_batches
 
+#: Encoded pre-tokens, and pieces of text, that a Python worker keeps; twice as many take about 50 MB.
+REMEMBERED = 120_000
 #: Values of the model format: the type of the unknown piece, and the kind of model.
 _UNKNOWN, _BPE = 2, 2
 
@@ -68,8 +70,8 @@ class ByteBpe:
         self.tokens = sorted(ranks, key=ranks.__getitem__)
         self._ranks = ranks
         self._model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(ranks))
-        self._pre_tokens: Remembered[bytes] = Remembered(self._encode_pre_token)
-        self._pieces: Remembered[bytes] = Remembered(self._encode_piece)
+        self._pre_tokens: Remembered[bytes] = Remembered(self._encode_pre_token, REMEMBERED)
+        self._pieces: Remembered[bytes] = Remembered(self._encode_piece, REMEMBERED)
 
     def _encode_pre_token(self, pre_token: str) -> bytes:
         data = pre_token.encode()

@@ -35,9 +35,16 @@ def supply_package(spark: SparkSession) -> None:
 
 
 def in_tasks(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-    """``mapInArrow`` with this package at hand in the tasks."""
+    """``mapInArrow`` with this package at hand in the tasks, and Arrow's spare memory returned after each."""
+
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+
     supply_package(df.sparkSession)
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(run_and_release, schema)
 
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
