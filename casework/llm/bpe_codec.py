@@ -96,6 +96,13 @@ def _codec(vocabulary: bytes) -> ByteBpe:
     return ByteBpe(vocabulary)
 
 
+@functools.lru_cache(maxsize=2)
+def _tokens(vocabulary: bytes) -> list[bytes]:
+    """The bytes of each id: all that decoding needs."""
+    ranks = read_ranks(vocabulary)
+    return sorted(ranks, key=ranks.__getitem__)
+
+
 def id_lists(encoded: list[bytes]) -> pa.ListArray:
     """An Arrow list of 32-bit ids for each item's bytes."""
     ends = np.cumsum([0, *(len(x) // 4 for x in encoded)], dtype=np.int64)
@@ -121,8 +128,10 @@ def decode(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
     """Add each row's ``decoded`` bytes to ``id`` and ``ids``. Null ids decode to nothing."""
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
-        codec = _codec(vocabulary)
-        decoded = pa.array([codec.decode(x or []) for x in batch.column(1).to_pylist()], pa.binary())
+        tokens = _tokens(vocabulary)
+        # One document at a time: the ids of a whole batch as Python integers would take hundreds of megabytes.
+        lists = (x.values.to_numpy().tolist() if x.is_valid else () for x in batch.column(1))
+        decoded = pa.array([b"".join(map(tokens.__getitem__, ids)) for ids in lists], pa.binary())
         return pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), decoded], ["id", "ids", "decoded"])
 
     return map_batches(encoded.select("id", "ids"), convert, "id long, ids array<int>, decoded binary")
