@@ -39,7 +39,7 @@ def current_cases(spark: SparkSession, root: str) -> DataFrame:
 
 def open_cases_by_crime(spark: SparkSession, root: str) -> DataFrame:
     db = _db(spark, root)
-    return C.open_cases_by_crime(db.current_cases, db.crime_type)
+    return C.open_cases_by_crime(db.case_dates, db.crime_type)
 
 
 def open_case_handlers(spark: SparkSession, root: str) -> DataFrame:
@@ -51,12 +51,12 @@ def multi_case_handlers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def long_running_cases(spark: SparkSession, root: str) -> DataFrame:
-    return C.long_running_cases(_db(spark, root).current_cases, as_of=REPORT_DATE)
+    return C.long_running_cases(_db(spark, root).case_dates, as_of=REPORT_DATE)
 
 
 def long_cases_with_transfers(spark: SparkSession, root: str) -> DataFrame:
     db = _db(spark, root)
-    return C.long_cases_with_transfers(db.current_cases, db.chain_of_custody)
+    return C.long_cases_with_transfers(db.case_dates, db.chain_of_custody)
 
 
 def cases_without_evidence(spark: SparkSession, root: str) -> DataFrame:
@@ -72,19 +72,19 @@ def case_timeline(spark: SparkSession, root: str) -> DataFrame:
 def case_overview(spark: SparkSession, root: str) -> DataFrame:
     db = _db(spark, root)
     return C.case_overview(
-        db.current_cases, db.crime_type, db.evidence_items, db.lab_analysis, db.warrant, db.case_event,
+        db.case_dates, db.crime_type, db.evidence_items, db.lab_analysis, db.warrant, db.case_event,
         db.chain_of_custody, as_of=REPORT_DATE,
     )
 
 
 def closure_time_by_crime(spark: SparkSession, root: str) -> DataFrame:
     db = _db(spark, root)
-    return K.closure_time_by_crime(db.current_cases, db.crime_type)
+    return K.closure_time_by_crime(db.case_dates, db.crime_type)
 
 
 def frequent_open_crimes(spark: SparkSession, root: str) -> DataFrame:
     db = _db(spark, root)
-    return K.frequent_open_crimes(db.current_cases, db.crime_type)
+    return K.frequent_open_crimes(db.case_dates, db.crime_type)
 
 
 def approx_cases_per_crime(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +93,7 @@ def approx_cases_per_crime(spark: SparkSession, root: str) -> DataFrame:
 
 def evidence_after_warrant(spark: SparkSession, root: str) -> DataFrame:
     db = _db(spark, root)
-    return K.evidence_after_warrant(db.current_cases, db.crime_type, db.warrant, db.evidence_items)
+    return K.evidence_after_warrant(db.case_dates, db.crime_type, db.warrant, db.evidence_items)
 
 
 def same_type_evidence_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -141,7 +141,7 @@ def tested_bio_evidence_strict(spark: SparkSession, root: str) -> DataFrame:
 
 def fully_cleared_cases(spark: SparkSession, root: str) -> DataFrame:
     db = _db(spark, root)
-    return E.fully_cleared_cases(db.current_cases, db.evidence_items, db.lab_analysis, db.personnel)
+    return E.fully_cleared_cases(db.case_dates, db.evidence_items, db.lab_analysis, db.personnel)
 
 
 def evidence_lab_turnaround(spark: SparkSession, root: str) -> DataFrame:
@@ -151,12 +151,12 @@ def evidence_lab_turnaround(spark: SparkSession, root: str) -> DataFrame:
 
 def case_summary(spark: SparkSession, root: str) -> DataFrame:
     db = _db(spark, root)
-    return E.case_summary(db.current_cases, db.crime_type, db.evidence_items, db.lab_analysis)
+    return E.case_summary(db.case_dates, db.crime_type, db.evidence_items, db.lab_analysis)
 
 
 def case_summary_distinct_evidence(spark: SparkSession, root: str) -> DataFrame:
     db = _db(spark, root)
-    return E.case_summary(db.current_cases, db.crime_type, db.evidence_items, db.lab_analysis, distinct_evidence=True)
+    return E.case_summary(db.case_dates, db.crime_type, db.evidence_items, db.lab_analysis, distinct_evidence=True)
 
 
 def active_analysts(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +203,7 @@ def closed_case_resources(spark: SparkSession, root: str) -> DataFrame:
 
 def warrants_matching(spark: SparkSession, root: str) -> DataFrame:
     db = _db(spark, root)
-    return W.warrants_matching(db.warrant, db.current_cases)
+    return W.warrants_matching(db.warrant, db.case_dates)
 
 
 def warrant_actor_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -216,30 +216,30 @@ def approx_warrant_actor_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def judge_workload(spark: SparkSession, root: str) -> DataFrame:
     db = _db(spark, root)
-    return W.judge_workload(db.judge, db.handled_by, db.warrant, db.current_cases)
+    return W.judge_workload(db.judge, db.handled_by, db.warrant, db.case_dates)
 
 
 def warrants_valid_on(spark: SparkSession, root: str) -> DataFrame:
     db = _db(spark, root)
-    return W.warrants_valid_on(db.warrant, db.current_cases, on=REPORT_DATE)
+    return W.warrants_valid_on(db.warrant, db.case_dates, on=REPORT_DATE)
 
 
 def above_average_warrant_cases(spark: SparkSession, root: str) -> DataFrame:
     db = _db(spark, root)
-    return W.above_average_warrant_cases(db.warrant, db.current_cases)
+    return W.above_average_warrant_cases(db.warrant, db.case_dates)
 
 
 def monthly_report(spark: SparkSession, root: str) -> DataFrame:
     db = _db(spark, root)
     return R.monthly_report(
-        db.current_cases, db.evidence_items, db.lab_analysis, db.personnel, db.warrant, REPORT_MONTH, REPORT_YEAR
+        db.case_dates, db.evidence_items, db.lab_analysis, db.personnel, db.warrant, REPORT_MONTH, REPORT_YEAR
     )
 
 
 def monthly_report_all_months(spark: SparkSession, root: str) -> DataFrame:
     db = _db(spark, root)
     return R.monthly_report_all_months(
-        spark, db.current_cases, db.evidence_items, db.lab_analysis, db.personnel, db.warrant
+        spark, db.case_dates, db.evidence_items, db.lab_analysis, db.personnel, db.warrant
     )
 
 
@@ -285,7 +285,7 @@ def role_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def date_order_anomalies(spark: SparkSession, root: str) -> DataFrame:
     db = _db(spark, root)
-    return U.date_order_anomalies(db.current_cases, db.warrant, db.personnel)
+    return U.date_order_anomalies(db.case_dates, db.warrant, db.personnel)
 
 
 def nightly_integrity_run(spark: SparkSession, root: str) -> DataFrame:
@@ -295,14 +295,14 @@ def nightly_integrity_run(spark: SparkSession, root: str) -> DataFrame:
 def admit_warrant_batch(spark: SparkSession, root: str) -> DataFrame:
     """The stored warrant table, judged as one incoming batch against the current cases."""
     db = _db(spark, root)
-    return A.admit_warrant_batch(spark, db.warrant, db.current_cases, new_run_dir(spark, "admit_warrant_batch"))
+    return A.admit_warrant_batch(spark, db.warrant, db.case_dates, new_run_dir(spark, "admit_warrant_batch"))
 
 
 def admit_evidence_batch(spark: SparkSession, root: str) -> DataFrame:
     """The stored evidence table, judged as one incoming batch against the current cases."""
     db = _db(spark, root)
     return A.admit_evidence_batch(
-        spark, db.evidence_items, db.current_cases, new_run_dir(spark, "admit_evidence_batch")
+        spark, db.evidence_items, db.case_dates, new_run_dir(spark, "admit_evidence_batch")
     )
 
 
@@ -335,7 +335,7 @@ def load_case_database(spark: SparkSession, root: str) -> DataFrame:
 def delete_closed_cases(spark: SparkSession, root: str) -> DataFrame:
     db = _db(spark, root)
     return M.delete_closed_cases(
-        spark, _tables(spark, root, M.DELETE_CASCADE_TABLES), db.current_cases, new_run_dir(spark, "delete_closed_cases")
+        spark, _tables(spark, root, M.DELETE_CASCADE_TABLES), db.case_dates, new_run_dir(spark, "delete_closed_cases")
     )
 
 
@@ -346,7 +346,7 @@ def delete_departed_staff(spark: SparkSession, root: str) -> DataFrame:
 def rekey_old_cases(spark: SparkSession, root: str) -> DataFrame:
     db = _db(spark, root)
     return M.rekey_old_cases(
-        spark, _tables(spark, root, M.REKEY_TABLES), db.current_cases, new_run_dir(spark, "rekey_old_cases")
+        spark, _tables(spark, root, M.REKEY_TABLES), db.case_dates, new_run_dir(spark, "rekey_old_cases")
     )
 
 
@@ -357,5 +357,5 @@ def purge_orphans(spark: SparkSession, root: str) -> DataFrame:
 def adjust_budgets(spark: SparkSession, root: str) -> DataFrame:
     db = _db(spark, root)
     return M.adjust_budgets(
-        spark, _all(spark, root), db.current_cases, new_run_dir(spark, "adjust_budgets"), as_of=REPORT_DATE
+        spark, _all(spark, root), db.case_dates, new_run_dir(spark, "adjust_budgets"), as_of=REPORT_DATE
     )

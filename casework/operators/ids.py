@@ -31,11 +31,10 @@ def dense_ids(df: DataFrame, order_by: Sequence[str], id_col: str, start: int =
     from casework.sources.snapshots import work_root
 
     work_root(df.sparkSession)
-    n = max(df.sparkSession.sparkContext.defaultParallelism, 1)
     # monotonically_increasing_id is (partition index << 33) + position in the partition,
     # which right after a sort within the partition is the row's local rank.
     ordered = (
-        df.repartitionByRange(n, *order_by)
+        df.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), 33))

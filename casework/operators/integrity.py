@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 from casework.functions import fold
 from casework.functions.times import is_time_of_day
+from casework.schema import Reference
+from casework.sources.snapshots import stored
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -138,28 +140,59 @@ def row_violations(
     )
 
 
+def _ids(column: str, is_list: bool, owner: str, column_name: str | None) -> str:
+    """The ids in a column as one SQL entry (column_name, owner, ids); ``owner`` is the table they belong to."""
+    ids = column if is_list else f"array({column})"
+    name = f"'{column_name}'" if column_name else "cast(null AS string)"
+    return f"named_struct('column_name', {name}, 'owner', '{owner}', 'ids', {ids})"
+
+
+def _exploded(df: DataFrame, entries: Sequence[str], *columns: str) -> DataFrame:
+    """``columns``, ``column_name``, ``owner`` and ``id`` for each id in the entries of each row."""
+    listed = df.selectExpr(*columns, f"explode(array({', '.join(entries)})) AS e")
+    return listed.selectExpr("* EXCEPT (e)", "e.column_name", "e.owner", "explode(e.ids) AS id")
+
+
+def missing_ids(tables: Mapping[str, DataFrame], references: Sequence[Reference]) -> DataFrame:
+    """(owner, id) for ids that a reference names and no row of the ``owner`` table has.
+
+    One scan of each table gives both the ids it holds and those it names. They are
+    reduced to one row per id before the shuffle, so an id named by millions of rows
+    costs no more than others.
+    """
+    parts = []
+    for t in sorted({r.table for r in references} | {r.target for r in references}):
+        named = [_ids(r.column, r.is_list, r.target, r.column) for r in references if r.table == t]
+        held = [_ids(c, False, t, None) for c in sorted({r.target_column for r in references if r.target == t})]
+        parts.append(_exploded(tables[t], named + held))
+    return (
+        union_all(parts)
+        .where(F.col("id").isNotNull())
+        .groupBy("owner", "id")
+        .agg(F.bool_or(F.col("column_name").isNull()).alias("held"))
+        .where(~F.col("held"))
+        .select("owner", "id")
+    )
+
+
 def reference_violations(
-    child: DataFrame,
-    table: str,
-    row_id: str,
-    column: str,
-    target: DataFrame,
-    target_column: str,
-    is_list: bool = False,
+    tables: Mapping[str, DataFrame], references: Sequence[Reference], row_ids: Mapping[str, str]
 ) -> DataFrame:
-    """(table_name, column_name, row_id, missing_id) for references to ids the target lacks.
+    """(table_name, column_name, row_id, missing_id) for references to ids that exist nowhere.
 
-    The distinct referenced ids are anti-joined first, so a hot id (one case named
-    by millions of transfers) collapses map-side before the shuffle; only the
-    missing ids are then joined back to the referring rows.
+    The missing ids are written out first; a second scan of each referring table
+    then finds the rows that name them. ``row_ids`` has each table's id column.
     """
-    ref = F.explode(column) if is_list else F.col(column)
-    refs = child.select(F.col(row_id).alias("row_id"), ref.alias("missing_id")).where(F.col("missing_id").isNotNull())
-    known = target.select(F.col(target_column).alias("missing_id")).where(F.col("missing_id").isNotNull())
-    missing = refs.select("missing_id").distinct().join(known, "missing_id", "left_anti")
-    found = refs.join(missing, "missing_id", "left_semi").distinct()
-    return found.select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "row_id", "missing_id"
+    missing = stored(missing_ids(tables, references), "missing_ids")
+    parts = []
+    for t in sorted({r.table for r in references}):
+        named = [_ids(r.column, r.is_list, r.target, r.column) for r in references if r.table == t]
+        parts.append(_exploded(tables[t], named, f"'{t}' AS table_name", f"{row_ids[t]} AS row_id"))
+    return (
+        union_all(parts)
+        .join(missing, ["owner", "id"], "left_semi")
+        .select("table_name", "column_name", "row_id", F.col("id").alias("missing_id"))
+        .distinct()
     )
 
 

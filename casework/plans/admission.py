@@ -21,7 +21,7 @@ from casework.functions.cases import OPEN
 from casework.operators.ids import apply_defaults, dense_ids
 from casework.operators import integrity as I
 from casework.operators.integrity import first_failure, union_all
-from casework.plans.cases import current_cases, with_current_cases_sql
+from casework.plans.cases import case_dates, with_current_cases_sql
 from casework.sources.snapshots import batch_writer, path_exists, read_batches
 
 DUPLICATE_KEY = "duplicate key"
@@ -312,8 +312,8 @@ FROM pairs p JOIN n ON n.personnel_id = p.personnel_id
 
 def assign_event_ids(case_event: DataFrame, start_id: int = 1) -> DataFrame:
     """New dense ids for a batch of events, in (recorded_at, case_id, old id) order from ``start_id``."""
-    rows = case_event.distinct()
-    numbered = dense_ids(rows, ["recorded_at", "case_id", "case_event_id"], "new_id", start_id)
+    order = ["recorded_at", "case_id", "case_event_id"]
+    numbered = dense_ids(case_event.distinct().select(*order), order, "new_id", start_id)
     return numbered.select("case_event_id", "new_id")
 
 
@@ -396,7 +396,7 @@ def judge_batch(batch: DataFrame, table: str, stored: Mapping[str, DataFrame]) -
             .otherwise(F.col("_reasons")),
         ).select(*columns, "_reasons")
     if table == "warrant":
-        cases = current_cases(stored["case_record"]).select("case_id", (F.col("case_status") == OPEN).alias("_open"))
+        cases = case_dates(stored["case_record"]).select("case_id", (F.col("case_status") == OPEN).alias("_open"))
         judged = judged.join(cases, "case_id", "left").withColumn(
             "_reasons", F.when(F.col("_open"), F.col("_reasons")).otherwise(F.concat("_reasons", F.array(F.lit(NOT_OPEN))))
         ).select(*columns, "_reasons")

@@ -52,12 +52,7 @@ def check_rules(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """References to ids that do not exist, over every foreign key and staff list."""
-    return I.union_all(
-        I.reference_violations(
-            tables[r.table], r.table, S.row_id_column(r.table), r.column, tables[r.target], r.target_column, r.is_list
-        )
-        for r in S.REFERENCES
-    )
+    return I.reference_violations(tables, S.REFERENCES, {r.table: S.row_id_column(r.table) for r in S.REFERENCES})
 
 
 def case_link_mismatches(

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casework.functions import case_status, days_between, fold, folded_in
@@ -18,6 +18,23 @@ from casework.functions.cases import CLOSED, OPEN
 from casework.functions.times import as_date
 from casework.operators.relational import count_distinct_by, explode_pairs, with_counts
 
+
+def latest_version(*more: str) -> Column:
+    """The latest of a case's versions as a struct ``v``: its dates and the columns in ``more``, which settle ties."""
+    has_close = F.col("close_date").isNotNull().alias("has_close")
+    return F.max(F.struct("recorded_at", has_close, "open_date", "close_date", *more)).alias("v")
+
+
+def case_dates(case_record: DataFrame) -> DataFrame:
+    """The dates and status of ``current_cases`` alone, without reading and shuffling the staff lists."""
+    return (
+        case_record.groupBy("case_id")
+        .agg(latest_version())
+        .select("case_id", "v.open_date", "v.close_date")
+        .withColumn("case_status", case_status())
+    )
+
+
 def current_cases(case_record: DataFrame) -> DataFrame:
     """One row per case: its latest version by recorded_at, with case_status derived.
 
@@ -27,19 +44,9 @@ def current_cases(case_record: DataFrame) -> DataFrame:
     shuffle and does not depend on arrival order; merging the output again with
     any older versions gives the same rows.
     """
-    latest = F.max(
-        F.struct(
-            F.col("recorded_at"),
-            F.col("close_date").isNotNull().alias("has_close"),
-            F.col("open_date"),
-            F.col("close_date"),
-            F.col("investigation_tid"),
-            F.col("assigned_staff"),
-        )
-    ).alias("v")
     return (
         case_record.groupBy("case_id")
-        .agg(latest)
+        .agg(latest_version("investigation_tid", "assigned_staff"))
         .select(
             "case_id",
             "v.open_date",

@@ -8,7 +8,7 @@ never a mixture, and a stopped job leaves nothing visible.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +17,9 @@ from casework import schema as S
 from casework.functions.cases import CLOSED, OPEN
 from casework.functions.times import as_date
 from casework.operators.cascade import keep_rows, remove_list_elements, rewrite_keys, tag_removed
-from casework.operators.integrity import union_all
+from casework.operators.integrity import missing_ids, union_all
 from casework.plans.cases import with_current_cases_sql, with_status
-from casework.sources.snapshots import SnapshotWriter, in_parallel, path_exists
+from casework.sources.snapshots import SnapshotWriter, in_parallel, path_exists, stored
 from casework.sources.tables import check_schema, read_table, table_path
 
 
@@ -74,6 +74,7 @@ def delete_closed_cases(
     (table_name, rows_removed, rows_left) in raw rows, copies included.
     """
     doomed = with_status(cases, CLOSED).where(F.col("close_date") < F.lit(cutoff)).select("case_id")
+    doomed = stored(doomed, "doomed_cases")
     writer = SnapshotWriter(spark, target)
     owned_by_case = ("case_record", "crime_type", "warrant", "case_event", "evidence_items")
     by_case = {t: tag_removed(tables[t], [("case_id", doomed)]) for t in owned_by_case}
@@ -197,6 +198,7 @@ def rekey_old_cases(
     mapping = cases.where(F.col("open_date") < F.lit(opened_before)).select(
         F.col("case_id").alias("old"), (F.col("case_id") + F.lit(offset)).alias("new")
     )
+    mapping = stored(mapping, "moved_cases")
     writer = SnapshotWriter(spark, target)
     def rekey(t: str):
         rewritten = rewrite_keys(tables[t], "case_id", mapping)
@@ -225,64 +227,76 @@ PURGE_TABLES = (
 )
 
 
+def _with_removal(df: DataFrame, references: Sequence[S.Reference], gone: DataFrame) -> DataFrame:
+    """Add the round that removes each row (null for rows that stay) and the references broken in it."""
+    out = df
+    for i, r in enumerate(references):
+        lost = gone.where(F.col("owner") == r.target).select(F.col("id").alias(r.column), F.col("round").alias(f"_lost{i}"))
+        out = out.join(lost, r.column, "left")
+    lost = [F.col(f"_lost{i}") for i in range(len(references))]
+    first = F.array_min(F.array(*lost))
+    broken = F.array_compact(F.array(*[F.when(x == first, F.lit(r.column)) for x, r in zip(lost, references)]))
+    return out.select(*df.columns, first.alias("_round"), broken.alias("_broken"))
+
+
 def purge_orphans(spark: SparkSession, tables: Mapping[str, DataFrame], target: str) -> DataFrame:
     """Remove rows with a broken scalar reference, round after round, until a round removes nothing.
 
-    A round judges every table against the rows the previous round kept, so
-    removing a warrant orphans its links in the next round. Only tables whose
-    referenced tables lost rows are judged again. Each judged table is written
-    once per round to the run's staging folder and read back, which cuts the
-    growing lineage and lets a lost executor resume from the last round. Removed
-    rows go to a quarantine table with their broken columns and round.
+    Removing a warrant orphans its links in the next round. The rounds only gather
+    the ids that are gone: first those that no row has, then those whose last row
+    was removed, read from the key columns of tables that others refer to. Each
+    table is filtered by them once, at the end. Removed rows go to a quarantine
+    table with their broken columns and round.
     """
-    writer = SnapshotWriter(spark, target)
-    refs = [r for r in S.REFERENCES if not r.is_list and r.table in PURGE_TABLES and r.target in PURGE_TABLES]
-    kept: dict[str, DataFrame] = {t: tables[t] for t in PURGE_TABLES}
-    removed_total = {t: 0 for t in PURGE_TABLES}
-    quarantined: list[DataFrame] = []
-    changed = set(PURGE_TABLES)
-    rounds = 0
+    scalar = [r for r in S.REFERENCES if not r.is_list and r.table in PURGE_TABLES and r.target in PURGE_TABLES]
+    refs = {t: [r for r in scalar if r.table == t] for t in PURGE_TABLES}
+    target_ids = {r.target: r.target_column for r in scalar if refs[r.target]}
+    gone = stored(missing_ids(tables, scalar).withColumn("round", F.lit(1)), "gone_ids")
+
+    def emptied(t: str) -> DataFrame:
+        """Ids of ``t`` whose rows are all removed, with the round in which references to them break."""
+        keys = tables[t].select(target_ids[t], *[r.column for r in refs[t]])
+        return (
+            _with_removal(keys, refs[t], gone)
+            .groupBy(F.col(target_ids[t]).alias("id"))
+            .agg((F.max("_round") + 1).alias("round"), F.bool_or(F.col("_round").isNull()).alias("stays"))
+            .where(~F.col("stays") & F.col("id").isNotNull())
+            .select(F.lit(t).alias("owner"), "id", "round")
+        )
+
+    reached = 1
     while True:
-        to_judge = {r.table for r in refs if r.target in changed}
-        round_changed: set[str] = set()
-        def judge(t: str):
-            df = kept[t]
-            broken = []
-            for i, r in enumerate(r for r in refs if r.table == t):
-                live = kept[r.target].select(F.col(r.target_column).alias(r.column)).distinct()
-                missing = df.select(r.column).where(F.col(r.column).isNotNull()).distinct().join(live, r.column, "left_anti")
-                df = df.join(missing.withColumn(f"_b{i}", F.lit(r.column)), r.column, "left")
-                broken.append(f"_b{i}")
-            tagged = df.withColumn("_broken", F.array_compact(F.array(*broken))).drop(*broken)
-            name = f"_rounds/{rounds + 1}/{t}"
-            m = writer.write_counted(name, tagged, {"n": F.count(F.when(F.size("_broken") > 0, 1))})
-            return t, spark.read.parquet(f"{writer.staging}/{name}.parquet"), m["n"]
-
-        for t, tagged, n in in_parallel([lambda t=t: judge(t) for t in sorted(to_judge)]):
-            if n:
-                round_changed.add(t)
-                removed_total[t] += n
-                quarantined.append(
-                    tagged.where(F.size("_broken") > 0).select(
-                        F.lit(t).alias("table_name"), F.to_json(F.struct(*tables[t].columns)).alias("row"),
-                        "_broken", F.lit(rounds + 1).alias("round"),
-                    )
-                )
-            kept[t] = tagged.where(F.size("_broken") == 0).select(*tables[t].columns)
-        if not round_changed:
+        reached += 1
+        new = stored(union_all(map(emptied, sorted(target_ids))).where(F.col("round") == reached), "gone_ids")
+        if new.isEmpty():
             break
-        rounds += 1
-        changed = round_changed
-    writes = [lambda t=t: writer.write(t, kept[t]) for t in PURGE_TABLES]
-    if quarantined:
-        writes.append(
-            lambda: writer.write("quarantine", union_all(quarantined).withColumnRenamed("_broken", "broken_columns"))
+        gone = gone.unionByName(new)
+
+    writer = SnapshotWriter(spark, target)
+
+    def purge(t: str) -> tuple[str, int, int]:
+        if not refs[t]:
+            writer.write(t, tables[t])
+            return t, 0, 0
+        metrics = {"removed": F.count("_round"), "rounds": F.max("_round")}
+        m = writer.write_counted(
+            t, _with_removal(tables[t], refs[t], gone), metrics, keep=F.col("_round").isNull(), drop=["_round", "_broken"]
         )
-    in_parallel(writes)
+        return t, m["removed"], m["rounds"] or 0
+
+    purged = in_parallel([lambda t=t: purge(t) for t in PURGE_TABLES])
+    removed = [
+        _with_removal(tables[t], refs[t], gone).where(F.col("_round").isNotNull()).select(
+            F.lit(t).alias("table_name"), F.to_json(F.struct(*tables[t].columns)).alias("row"),
+            F.col("_broken").alias("broken_columns"), F.col("_round").alias("round"),
+        )
+        for t, n, _ in purged if n
+    ]
+    if removed:
+        writer.write("quarantine", union_all(removed))
     writer.publish()
-    return spark.createDataFrame(
-        [(t, removed_total[t], rounds) for t in PURGE_TABLES], "table_name string, rows_removed bigint, rounds int"
-    )
+    rounds = max(r for _, _, r in purged)
+    return spark.createDataFrame([(t, n, rounds) for t, n, _ in purged], "table_name string, rows_removed bigint, rounds int")
 
 
 def adjust_budgets(

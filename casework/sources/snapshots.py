@@ -43,6 +43,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/casework/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the work root and read it back.
+
+    Later steps then start from files that every executor can read, so what they
+    share is computed once, and an executor lost afterwards costs only its running tasks.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

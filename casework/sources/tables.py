@@ -84,3 +84,9 @@ class CaseTables:
         from casework.plans.cases import current_cases
 
         return current_cases(self["case_record"])
+
+    @cached_property
+    def case_dates(self) -> DataFrame:
+        from casework.plans.cases import case_dates
+
+        return case_dates(self["case_record"])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.plans.cases import CURRENT_CASES_SQL, current_cases
+from casework.plans.cases import CURRENT_CASES_SQL, current_cases, latest_version
 from casework.plans.reports import MONTHLY_REPORT_ALL_MONTHS_SQL, monthly_report_all_months
 from casework.sources.snapshots import SnapshotWriter
 from casework.streaming.feeds import BatchLog, committed_versions, read_stream, run_to_end
@@ -20,24 +20,11 @@ from casework.streaming.feeds import BatchLog, committed_versions, read_stream,
 _VERSION_FIELDS = ("open_date", "close_date", "investigation_tid", "assigned_staff", "recorded_at")
 
 
-def _latest_version():
-    return F.max(
-        F.struct(
-            F.col("recorded_at"),
-            F.col("close_date").isNotNull().alias("has_close"),
-            F.col("open_date"),
-            F.col("close_date"),
-            F.col("investigation_tid"),
-            F.col("assigned_staff"),
-        )
-    ).alias("v")
-
-
 def _merge_versions(logged: DataFrame) -> DataFrame:
     """Logged case versions merged to the best one per case, keeping the newest batch id."""
     return (
         logged.groupBy("case_id")
-        .agg(_latest_version(), F.max("batch").alias("batch"))
+        .agg(latest_version("investigation_tid", "assigned_staff"), F.max("batch").alias("batch"))
         .select("case_id", *[F.col(f"v.{c}").alias(c) for c in _VERSION_FIELDS], "batch")
     )
 
@@ -70,7 +57,7 @@ def stream_current_cases(
     ``compact_every`` batches the deltas are merged into a new base.
     """
     versions = read_stream(spark, root, "case_record", max_files_per_trigger)
-    best = versions.groupBy("case_id").agg(_latest_version())
+    best = versions.groupBy("case_id").agg(latest_version("investigation_tid", "assigned_staff"))
     log = current_case_log(spark, work, compact_every)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

@@ -124,6 +124,9 @@ def test_purge_orphans_matches_brute_force(spark, scratch):
     assert {r.table_name: r.rows_removed for r in got} == expected
     assert {r.rounds for r in got} == {rounds}
     assert rounds >= 2
+    published = {name.removesuffix(".parquet") for name in os.listdir(f"{scratch}/purge") if name[0] not in "._"}
+    assert published == {*M.PURGE_TABLES, "quarantine"}
+    assert spark.read.parquet(f"{scratch}/purge/quarantine.parquet").count() == sum(expected.values())
 
 
 def test_purge_orphans_on_odd_tables(spark, data_dir, scratch):

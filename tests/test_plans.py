@@ -47,6 +47,18 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<personnel_id:bigint,judge_id:bigint>" in plan
 
 
+def test_staff_lists_are_read_only_where_needed(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    assert "assigned_staff" in _plan(jobs.open_case_handlers(spark, root))
+    for job in (jobs.closure_time_by_crime, jobs.long_running_cases, jobs.monthly_report, jobs.case_overview):
+        assert "assigned_staff" not in _plan(job(spark, root))
+
+
+def test_reference_check_scans_a_table_once_more_after_finding_missing_ids(spark, data_dir):
+    plan = _plan(jobs.check_foreign_keys(spark, os.path.join(data_dir, "sf0.001")))
+    assert plan.count("custody_id:bigint") == 1
+
+
 def test_results_do_not_depend_on_partitioning(spark, data_dir):
     from casework.plans import staff as S
     from casework.sources import CaseTables
