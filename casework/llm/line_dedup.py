@@ -1,109 +1,105 @@
-"""Removing passages of several lines that repeat across documents.
+"""Removing passages of one or more lines that repeat across documents.
 
-Each document is cut into chunks of lines. A rolling hash over the last lines
-decides where a chunk ends, so the cuts depend on the content alone and a passage is
-cut alike wherever it stands. Chunks that occur more than once are compared byte by
-byte, and all but the first are removed.
+A run of lines is tried wherever it has just enough words: from each line as far as
+needed, and back from each line as far as needed. These shortest runs cover every
+longer passage that two places share, line by line, so whole passages are found
+wherever they start and end. Of equal runs the first stays, and with it the first
+occurrence of every line.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from casework.llm.texts import id_and_text, in_tasks, stored
 
-#: Lines that the rolling hash covers; a chunk ends where it is divisible by ``ENDS_EVERY``.
-ROLLING_LINES, ENDS_EVERY = 2, 2
-#: A line of more words is a passage by itself and gets its own chunk.
-PASSAGE_WORDS = 50
-#: Chunks of fewer words are left alone: short lines repeat by chance or are forms of address.
+#: Passages of fewer words are left alone: short lines repeat by chance or are forms of address.
 LEAST_WORDS = 20
 
-_BASE, _MODULUS = 1_000_003, (1 << 61) - 1
-
-
-def line_chunks(text: str) -> Iterator[str]:
-    """The chunks of ``text`` in order; joined by line feeds they give it back."""
-    lines, hashes = [], []
-    for line in text.split("\n"):
-        if line.count(" ") >= PASSAGE_WORDS:
-            if lines:
-                yield "\n".join(lines)
-            yield line
-            lines, hashes = [], []
-            continue
-        lines.append(line)
-        hashes = [*hashes[1 - ROLLING_LINES :], xxh64_intdigest(line)]
-        rolling = 0
-        for h in hashes:
-            rolling = (rolling * _BASE + h) % _MODULUS
-        if len(hashes) == ROLLING_LINES and rolling % ENDS_EVERY == 0:
-            yield "\n".join(lines)
-            lines, hashes = [], []
-    if lines:
-        yield "\n".join(lines)
-
-
-def _chunk_table(docs: DataFrame) -> DataFrame:
-    """Each chunk that is long enough to be removed: ``id``, ``number``, ``code``, ``chunk``."""
+
+def _digest(data: bytes) -> bytes:
+    """A cryptographic digest, so that only equal runs of lines meet."""
+    return blake2b(data, digest_size=16).digest()
+
+
+def shortest_runs(lines: list[str], least_words: int = LEAST_WORDS) -> Iterator[tuple[int, int]]:
+    """The first and last line of each run that has ``least_words`` words but not without its last line, or not without its first.
+
+    Runs start and end at lines with words; blank lines inside belong to them.
+    """
+    counts = [len(line.split()) for line in lines]
+    filled = [n for n, words in enumerate(counts) if words]
+    before = [0, *accumulate(counts[n] for n in filled)]
+    start = 0
+    for end in range(len(filled)):
+        next_start = start
+        while before[end + 1] - before[next_start] >= least_words:
+            yield filled[next_start], filled[end]
+            next_start += 1
+        if 0 < start == next_start:  # No run from a line ends here, but the shortest one back from here does.
+            yield filled[start - 1], filled[end]
+        start = next_start
+
+
+def _run_table(docs: DataFrame) -> DataFrame:
+    """Each shortest run of lines: ``id``, ``start``, ``end`` and the ``digest`` of its lines."""
 
     def run(batches):
         for batch in batches:
-            rows = [
-                (i, n, xxh64_intdigest(c) - (1 << 63), c)
-                for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                for n, c in enumerate(line_chunks(text))
-                if c.count(" ") + c.count("\n") >= LEAST_WORDS - 1
-            ]
+            rows = []
+            for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                lines = text.split("\n")
+                digests = [_digest(line.encode()) for line in lines]
+                rows += [(i, a, b, _digest(b"".join(digests[a : b + 1]))) for a, b in shortest_runs(lines)]
             if rows:
-                types = (pa.int64(), pa.int32(), pa.int64(), pa.string())
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], ["id", "number", "code", "chunk"])
+                types = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], ["id", "start", "end", "digest"])
 
-    return in_tasks(docs, run, "id long, number int, code long, chunk string")
+    return in_tasks(docs, run, "id long, start int, end int, digest binary")
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """The chunks to remove: ``id``, ``number``. ``docs`` has ``id`` and ``text``.
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """The runs of lines to remove: ``id``, ``start``, ``end``. ``docs`` has ``id`` and ``text``.
 
-    Of equal chunks the one in the document with the smallest id, and there the first,
-    stays. Only hashes are grouped, after a partial minimum in each task; texts are
-    compared with that first chunk.
+    Of equal runs the one in the document with the smallest id, and there the first,
+    stays. A run that overlaps this first one is no copy of it.
     """
-    place = F.struct("id", "number")
-    codes = _chunk_table(docs).select("code", place.alias("place"))
-    first = codes.groupBy("code").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    chunks = stored(_chunk_table(docs).join(first, "code"), "repeated_chunks")
-    kept = chunks.where(place == F.col("first")).select("code", F.col("chunk").alias("kept_chunk")).dropDuplicates(["code"])
-    return chunks.where(place != F.col("first")).join(kept, "code").where("chunk = kept_chunk").select("id", "number").distinct()
+    runs = stored(_run_table(docs), "line_runs")
+    place = F.struct("id", "start")
+    first = runs.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    apart = (F.col("id") != F.col("first.id")) | (F.col("start") > F.col("first.start") + F.col("end") - F.col("start"))
+    return runs.join(first, "digest").where(apart).select("id", "start", "end").distinct()
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document without the passages that stand elsewhere: ``id``, ``text``, ``removed_chunks``, ``removed_words``.
 
-    Null texts count as empty. Rows that repeat an id and its text are treated alike, and
-    rows without an id are left as they are. Other columns are not read.
+    ``removed_chunks`` counts the stretches of lines taken out. Null texts count as
+    empty. Rows that repeat an id and its text are treated alike, and rows without an
+    id are left as they are. Other columns are not read.
     """
     rows = id_and_text(docs, id_col, text_col)
-    removed = repeated_chunks(rows.where("id is not null")).groupBy("id").agg(F.collect_list("number").alias("numbers"))
+    removed = repeated_runs(rows.where("id is not null")).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
     marked = rows.join(removed, "id", "left")
 
     def run(batches):
         for batch in batches:
             texts, counts, words = [], [], []
-            for text, numbers in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                gone = set(numbers or ())
-                chunks = list(line_chunks(text)) if gone else [text]
-                texts.append("\n".join(c for n, c in enumerate(chunks) if n not in gone))
-                counts.append(len(gone))
-                words.append(sum(len(chunks[n].split()) for n in gone))
+            for text, runs in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                gone = {n for r in runs or () for n in range(r["start"], r["end"] + 1)}
+                lines = text.split("\n") if gone else [text]
+                texts.append("\n".join(line for n, line in enumerate(lines) if n not in gone))
+                counts.append(sum(n - 1 not in gone for n in gone))
+                words.append(sum(len(lines[n].split()) for n in gone))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(texts, pa.string()), pa.array(counts, pa.int32()), pa.array(words, pa.int64())],
                 ["id", "text", "removed_chunks", "removed_words"],
             )
 
-    return in_tasks(marked.select("id", "text", "numbers"), run, "id long, text string, removed_chunks int, removed_words long")
+    return in_tasks(marked.select("id", "text", "runs"), run, "id long, text string, removed_chunks int, removed_words long")
