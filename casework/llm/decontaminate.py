@@ -1,8 +1,10 @@
 """Finding benchmark passages inside documents, with DataFrame functions only.
 
-A passage and a benchmark item are compared as multisets of five-word shingles. A
-window of a document as long as the item is a candidate where the two share a
-shingle, which all similar windows do. SimHash fingerprints of windows and items meet
+A passage and a benchmark item are compared as multisets of five-word shingles. The
+windows of a document are as long as the item, or end with the text. Candidates start
+at each shingle that the two share: any other window can move on to the next of these
+without losing one. They also start where the item would if the shared shingle has
+the same place in both, to report the passage from its first word. SimHash fingerprints of windows and items meet
 in a multi-index of blocks, and what is left is compared exactly.
 """
 
@@ -94,17 +96,18 @@ def contaminated_windows(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), "text").where("id is not null")
     # The outer form: the optimizer would filter by the inner one's array first and so compute it twice.
     hits = texts.select("id", F.posexplode_outer(_shingles(F.col("text"))).alias("place", "shingle"))
+    starts = F.array("place", F.greatest(F.col("place") - F.col("at"), F.lit(0)))
     windows = (
         hits.join(wanted, "shingle", "left_semi")
         .join(places, "shingle")
-        .select("id", "item_id", "length", (F.col("place") - F.col("at")).alias("first_word"))
+        .select("id", "item_id", "length", F.explode(starts).alias("first_word"))
         .distinct()
         .groupBy("id")
         .agg(F.collect_list(F.struct("item_id", "length", "first_word")).alias("windows"))
     )
     windows = sized(windows, "candidate_windows", broadcast_rows=50_000)
 
-    cut = F.slice("shingles", F.greatest(F.col("w.first_word"), F.lit(0)) + 1, F.col("w.length"))
+    cut = F.slice("shingles", F.col("w.first_word") + 1, F.col("w.length"))
     cuts = (
         texts.join(windows, "id")
         .select("id", _shingles(F.col("text")).alias("shingles"), F.explode_outer("windows").alias("w"))

@@ -71,6 +71,16 @@ def test_benchmark_passages_are_found_and_others_left_alone(spark, corpus, odd_c
     assert decontaminate.drop_contaminated(corpus(rows), benchmark.limit(0)).count() == len(rows)
 
 
+def test_benchmark_passages_with_moved_parts_are_found(spark, corpus):
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(3000)]
+    item, before, after = (rng.choices(words, k=n) for n in (59, 100, 100))
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    moved = " ".join([*before, *item[15:], *item[:15], *after])
+    (got,) = decontaminate.contaminated_windows(corpus([(1, moved)]), benchmark).collect()
+    assert (got.first_word, got.similarity) == (100, 51 / 59)
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
