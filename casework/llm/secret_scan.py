@@ -1,9 +1,9 @@
 """Finding credentials in texts, also those hidden under layers of encoding.
 
-Each text is scanned for the plain patterns. A worklist then takes up every
-stretch that looks encoded (URL escapes, Unicode escapes, base64, compressed
-data), decodes it, scans the result and looks for further layers inside, until
-nothing new appears. A hit in a decoded layer is reported where its encoded form
+Each text is scanned for the plain patterns. A worklist then decodes what looks
+encoded, scans the result and looks for further layers inside, until nothing new
+appears. URL and Unicode escapes are replaced in the whole text, so that a key and
+its value stay together; base64 and compressed data are texts of their own. A hit in a decoded layer is reported where its encoded form
 stands in the text.
 """
 
@@ -15,7 +15,8 @@ import bz2
 import lzma
 import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -34,7 +35,6 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 
 _URL_ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
-_ESCAPED_RUN = re.compile(r"\S*(?:%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#x?[0-9A-Fa-f]+;)\S*")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _TO_STANDARD = str.maketrans("-_", "+/")
 _UNPRINTABLE = re.compile(r"[\x00-\x08\x0e-\x1f\x7f�]")
@@ -62,22 +62,27 @@ def in_order(spans: list[Span]) -> list[Span]:
 
 
 class _Layer(NamedTuple):
-    """Decoded text; ``places`` has each character's start and end in the document."""
+    """Decoded text, and where each of its characters starts and ends in the document."""
 
     text: str
-    places: list[tuple[int, int]]
+    starts: Sequence[int]
+    ends: Sequence[int]
 
 
-def _unescape(run: _Layer, escape: re.Pattern[str], decode) -> _Layer:
+def _unescape(layer: _Layer, escape: re.Pattern[str], decode) -> _Layer:
     """Replace each match of ``escape``; the new characters take the place of what they replace."""
-    text, places, at = [], [], 0
-    for m in escape.finditer(run.text):
+    text, starts, ends, at = [], array("q"), array("q"), 0
+    for m in escape.finditer(layer.text):
         new = decode(m)
-        text += [run.text[at : m.start()], new]
-        places += run.places[at : m.start()]
-        places += [(run.places[m.start()][0], run.places[m.end() - 1][1])] * len(new)
+        text += [layer.text[at : m.start()], new]
+        starts.extend(layer.starts[at : m.start()])
+        ends.extend(layer.ends[at : m.start()])
+        starts.extend([layer.starts[m.start()]] * len(new))
+        ends.extend([layer.ends[m.end() - 1]] * len(new))
         at = m.end()
-    return _Layer("".join([*text, run.text[at:]]), places + run.places[at:])
+    starts.extend(layer.starts[at:])
+    ends.extend(layer.ends[at:])
+    return _Layer("".join([*text, layer.text[at:]]), starts, ends)
 
 
 def _from_url(m: re.Match[str]) -> str:
@@ -119,18 +124,17 @@ def _from_base64(encoded: str) -> str | None:
     return None if _UNPRINTABLE.search(text) else text
 
 
-def _layers(text: str, places) -> Iterator[_Layer]:
-    """What the encoded stretches of ``text`` say. ``places(a, b)`` has the places of its characters a to b."""
-    if "%" in text or "\\" in text or "&#" in text:
-        for m in _ESCAPED_RUN.finditer(text):
-            run = _Layer(m[0], places(*m.span()))
-            for escape, decode in ((_URL_ESCAPE, _from_url), (_UNICODE_ESCAPE, _from_unicode)):
-                if escape.search(run.text):
-                    yield _unescape(run, escape, decode)
+def _layers(layer: _Layer) -> Iterator[_Layer]:
+    """What ``layer`` says without its escapes, and what its encoded stretches say."""
+    text = layer.text
+    if "%" in text and _URL_ESCAPE.search(text):
+        yield _unescape(layer, _URL_ESCAPE, _from_url)
+    if ("\\" in text or "&#" in text) and _UNICODE_ESCAPE.search(text):
+        yield _unescape(layer, _UNICODE_ESCAPE, _from_unicode)
     for m in _BASE64.finditer(text):
         if (inner := _from_base64(m[0])) is not None:
-            own = places(*m.span())
-            yield _Layer(inner, [(own[0][0], own[-1][1])] * len(inner))
+            start, end = layer.starts[m.start()], layer.ends[m.end() - 1]
+            yield _Layer(inner, array("q", [start]) * len(inner), array("q", [end]) * len(inner))
 
 
 def scan(text: str) -> tuple[list[Span], list[Span]]:
@@ -141,14 +145,14 @@ def scan(text: str) -> tuple[list[Span], list[Span]]:
     """
     plain = plain_spans(text)
     found, seen = set(plain), set()
-    work = list(_layers(text, lambda a, b: [(i, i + 1) for i in range(a, b)]))
+    work = list(_layers(_Layer(text, range(len(text)), range(1, len(text) + 1))))
     while work:
         layer = work.pop()
-        if not layer.text or (key := (layer.text, layer.places[0][0])) in seen:
+        if not layer.text or (key := (layer.text, layer.starts[0], layer.ends[-1])) in seen:
             continue
         seen.add(key)
-        found |= {Span(s.kind, layer.places[s.start][0], layer.places[s.end - 1][1]) for s in plain_spans(layer.text)}
-        work += _layers(layer.text, lambda a, b, own=layer.places: own[a:b])
+        found |= {Span(s.kind, layer.starts[s.start], layer.ends[s.end - 1]) for s in plain_spans(layer.text)}
+        work += _layers(layer)
     return plain, in_order(list(found))
 
 

@@ -30,6 +30,14 @@ def test_secrets_under_layers_of_encoding():
     assert hidden >= {outer.split("%3D")[0], "pass%77ord%3Dmade-up-one", "\\u0074oken=made-up-two"}
 
 
+def test_escaped_values_are_read_with_their_keys():
+    # Made-up credentials.
+    for text in ('"token": "abc\\u002bdef12345"', "token = abc%2Bdef123456", "&#x74;oken : abc%2Bdef\\x31\\x32"):
+        plain, found = secret_scan.scan(f"so {text}")
+        assert plain == []
+        assert text.strip('"') in {f"so {text}"[s.start : s.end] for s in found}
+
+
 def test_secret_scan_of_odd_rows(odd_corpus):
     assert secret_scan.find_secrets(odd_corpus).where("size(all_spans) > 0").count() == 0
 
