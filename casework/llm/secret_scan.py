@@ -10,7 +10,6 @@ stands in the text.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import lzma
 import re
@@ -34,10 +33,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
 _URL_ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_UNICODE_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_UNICODE_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});|\\([nr])")
+_BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]+={0,2})*")
 _TO_STANDARD = str.maketrans("-_", "+/")
-_UNPRINTABLE = re.compile(r"[\x00-\x08\x0e-\x1f\x7f�]")
 
 
 class Span(NamedTuple):
@@ -90,6 +89,8 @@ def _from_url(m: re.Match[str]) -> str:
 
 
 def _from_unicode(m: re.Match[str]) -> str:
+    if m[5]:
+        return "\n" if m[5] == "n" else "\r"
     code = int(m[1] or m[2] or m[3] or "0", 16) or int(m[4] or "0")
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else "�"
 
@@ -108,20 +109,35 @@ def _inflate(data: bytes) -> bytes | None:
     return None
 
 
-def _from_base64(encoded: str) -> str | None:
-    """The text inside base64, decompressed as often as needed; None if there is none."""
-    body = encoded.rstrip("=").translate(_TO_STANDARD)
-    try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
-    except (binascii.Error, ValueError):
-        return None
+def _from_base64(encoded: str) -> list[str]:
+    """What base64 says, decompressed as often as needed, in each encoding that its bytes may have."""
+    body = encoded.replace("=", "").translate(_TO_STANDARD)
+    body = body[: len(body) - (len(body) % 4 == 1)]  # A single character left over holds no byte.
+    data = base64.b64decode(body + "=" * (-len(body) % 4))
     while (inner := _inflate(data)) is not None:
         data = inner
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return None if _UNPRINTABLE.search(text) else text
+    encodings = ("utf-8", "utf-16-le", "utf-16-be") if b"\0" in data else ("utf-8",)
+    return [data.decode(e, "replace") for e in encodings]
+
+
+def _base64_blocks(text: str) -> Iterator[tuple[int, int, str]]:
+    """The start, end and characters of each stretch of base64: single lines, and lines that were wrapped.
+
+    Wrapped lines are equally long, but the first may follow other text and the last
+    may be shorter.
+    """
+    for m in _BASE64.finditer(text):
+        lines = [x.span() for x in _BASE64_LINE.finditer(text, *m.span())]
+        sizes = [b - a for a, b in lines]
+        for n, (a, b) in enumerate(lines):
+            if sizes[n] >= 16:
+                yield a, b, text[a:b]
+            if n + 1 == len(lines) or sizes[n] < 16 or n and sizes[n - 1] == sizes[n]:
+                continue
+            last = n + 1
+            while last + 1 < len(lines) and sizes[last + 1] <= sizes[last] == sizes[n + 1] and text[lines[last][1] - 1] != "=":
+                last += 1
+            yield a, lines[last][1], "".join(text[x:y] for x, y in lines[n : last + 1])
 
 
 def _layers(layer: _Layer) -> Iterator[_Layer]:
@@ -131,9 +147,9 @@ def _layers(layer: _Layer) -> Iterator[_Layer]:
         yield _unescape(layer, _URL_ESCAPE, _from_url)
     if ("\\" in text or "&#" in text) and _UNICODE_ESCAPE.search(text):
         yield _unescape(layer, _UNICODE_ESCAPE, _from_unicode)
-    for m in _BASE64.finditer(text):
-        if (inner := _from_base64(m[0])) is not None:
-            start, end = layer.starts[m.start()], layer.ends[m.end() - 1]
+    for a, b, encoded in _base64_blocks(text):
+        start, end = layer.starts[a], layer.ends[b - 1]
+        for inner in _from_base64(encoded):
             yield _Layer(inner, array("q", [start]) * len(inner), array("q", [end]) * len(inner))
 
 

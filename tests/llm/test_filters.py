@@ -38,6 +38,20 @@ def test_escaped_values_are_read_with_their_keys():
         assert text.strip('"') in {f"so {text}"[s.start : s.end] for s in found}
 
 
+def test_base64_is_read_across_lines_and_in_any_encoding():
+    secret = "password = made-up-credential"  # made up for the test
+    noise = " ".join(map(str, range(900, 1000)))
+    zipped = base64.encodebytes(gzip.compress(f"{noise} {secret} {noise}".encode(), mtime=0)).decode().strip()
+    wrapped = base64.encodebytes(f"{'x' * 40} {secret} {noise}".encode()).decode().strip()
+    wide = base64.b64encode(secret.encode("utf-16")).decode()
+    binary = base64.b64encode(b"\0\1\xff " + secret.encode() + b"\0").decode()
+    for block in (zipped, wrapped, wrapped.replace("\n", "\r\n    "), wrapped.replace("\n", "\\n"), wide, binary):
+        for text in (f"see {block}", f"see\n{block}\nand more", f"an-identifier-of-some-length\n{block}\n"):
+            plain, found = secret_scan.scan(text)
+            assert plain == []
+            assert any(block.startswith(text[s.start : s.end][:40]) or block in text[s.start : s.end] for s in found), text
+
+
 def test_secret_scan_of_odd_rows(odd_corpus):
     assert secret_scan.find_secrets(odd_corpus).where("size(all_spans) > 0").count() == 0
 
