@@ -11,13 +11,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from casework.llm.texts import stored
 
-#: Share of a host's rank that it passes on, and how often: what is left after that is below one percent.
-DAMPING, ROUNDS = 0.85, 12
+#: Share of a host's rank that it passes on.
+DAMPING = 0.85
+#: Ranks are passed on until their changes in one round add up to less than this and reach no further host.
+TOLERANCE = 0.01
 #: A host is allowed while its trust is at least this multiple of its distrust.
 LEAST_TRUST = 1.0
 
@@ -82,12 +84,19 @@ def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     shares = stored(shares, "link_shares")
     restart = seeds.select("kind", "host", ((1 - DAMPING) * F.col("seed")).alias("rank"))
     ranks = seeds.withColumnRenamed("seed", "rank")
-    for _ in range(ROUNDS):
+    none, change = F.lit(0.0), F.abs(F.col("rank") - F.col("before"))
+    while True:
         passed = shares.join(ranks, ["kind", "host"]).select(
             "kind", F.col("target").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank")
         )
-        ranks = stored(passed.unionByName(restart).groupBy("kind", "host").agg(F.sum("rank").alias("rank")), "ranks")
-    return ranks
+        new = passed.unionByName(restart).withColumn("before", none)
+        old = ranks.select("kind", "host", none.alias("rank"), F.col("rank").alias("before"))
+        both = new.unionByName(old).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("before").alias("before"))
+        seen = Observation()
+        reached = F.count_if((F.col("before") == 0) & (F.col("rank") > 0))
+        ranks = stored(both.observe(seen, F.sum(change).alias("change"), reached.alias("reached")), "ranks").drop("before")
+        if (seen.get["change"] or 0) < TOLERANCE and not seen.get["reached"]:
+            return ranks
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -76,6 +76,13 @@ def test_rules_and_links_judge_urls(spark):
     assert url_filter.judge_urls(pages.limit(0), RULES).count() == 0
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    hosts = [*(f"h{i}.org" for i in range(36)), "bad.net"]
+    rows = [(i, f"http://{a}/", f'<a href="http://{b}/">x</a>') for i, (a, b) in enumerate(zip(hosts, hosts[1:]))]
+    pages = spark.createDataFrame([*rows, (99, "http://bad.net/", "")], "page_id long, url string, html string")
+    assert {r.verdict for r in url_filter.judge_urls(pages, RULES).collect()} == {"block"}
+
+
 def test_benchmark_passages_are_found_and_others_left_alone(spark, corpus, odd_corpus):
     rng = random.Random(5)
     words = [f"w{i}" for i in range(3000)]
