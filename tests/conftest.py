@@ -8,12 +8,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from casework.schema import TABLES
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -36,24 +33,6 @@ def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-def duck_for(root: str):
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con
-
-
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="casework-test-")
-
-
-def normalise(rows):
-    def norm(v):
-        if isinstance(v, float):
-            return round(v, 6)
-        if isinstance(v, list):
-            return tuple(norm(x) for x in v)
-        return v
-
-    return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)

@@ -12,7 +12,7 @@ import pytest
 from casework.plans import maintenance as M
 from casework.schema import REFERENCES, SCHEMAS
 from casework.sources import CaseTables, SchemaMismatch
-from conftest import normalise
+from comparison import normalise
 from tables import D, T, tables
 
 

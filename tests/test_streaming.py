@@ -10,7 +10,7 @@ from casework.plans import reports as R
 from casework.streaming import cases as SC
 from casework.streaming import custody as SK
 from casework.streaming import warrants as SW
-from conftest import normalise
+from comparison import normalise
 from tables import D, T, frame, tables
 
 
