@@ -10,6 +10,7 @@ from casework.llm import (
     decontaminate,
     exact_dedup,
     line_dedup,
+    packing,
     quality,
     secret_scan,
     simhash,
@@ -22,6 +23,8 @@ from casework.sources.snapshots import new_run_dir
 
 #: The id that ends each document in the token files, and the longest text a model takes.
 END_ID, TOKEN_LIMIT = 1, 1024
+#: Tokens in a training sequence.
+SEQUENCE_TOKENS = 2048
 
 #: Which sites to crawl: whole top-level domains, and language sections of single sites.
 URL_RULES = [
@@ -82,6 +85,14 @@ def token_count_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Pack the tokens of all documents into training sequences: where each piece lies, with a checksum of its ids."""
+    pieces = packing.pack(_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), END_ID, SEQUENCE_TOKENS)
+    return pieces.select(
+        F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def secret_report(spark: SparkSession, root: str) -> DataFrame:
     """The secrets of all documents: counts by kind, a digest of the plain spans, and all spans."""
     found = secret_scan.find_secrets(_table(spark, root, "documents"))
