@@ -109,7 +109,7 @@ def _search(rows: DataFrame, queries: DataFrame, parts: int, blocks: int, count:
     supply_package(rows.sparkSession)
 
     def own(count: int, *columns: str) -> Column:
-        return F.pmod(F.xxhash64(*columns), F.lit(count))
+        return F.pmod(F.xxhash64(*columns), F.lit(count)).cast("int")  # of one type with every(): keys are hashed by type
 
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

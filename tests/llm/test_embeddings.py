@@ -42,7 +42,9 @@ def test_negatives_equal_a_full_search(spark, monkeypatch):
     vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int, id string")
     monkeypatch.setattr(hard_negatives, "ROWS", 16)  # many parts and blocks
     monkeypatch.setattr(hard_negatives, "ANCHORS", 8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # matching cells must meet in one partition
     found = hard_negatives.mine(vectors, F.col("vec_id") % 10 == 0, positives=3, negatives=4, window=(20, 80)).collect()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sorted(map(tuple, found)) == plain_negatives(ids, labels, x, 3, 4, (20, 80))
 
 
