@@ -16,8 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from casework.plans import admission as A
 from casework.plans import audits as U
 from casework.plans import cases as C
+from casework.plans import constrained_load as L
 from casework.plans import crimes as K
+from casework.plans import department_load as D
 from casework.plans import evidence as E
+from casework.plans import histories as H
 from casework.plans import maintenance as M
 from casework.plans import reports as R
 from casework.plans import staff as S
@@ -201,6 +204,25 @@ def closed_case_resources(spark: SparkSession, root: str) -> DataFrame:
     return S.closed_case_resources(db.current_cases, db.evidence_items, db.personnel)
 
 
+def department_monthly_load(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    return D.department_monthly_load(db.department, db.personnel, db.current_cases)
+
+
+def case_assignment_history(spark: SparkSession, root: str) -> DataFrame:
+    return H.case_assignment_history(_db(spark, root).case_record)
+
+
+def custody_gap_audit(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    return H.custody_gap_audit(db.chain_of_custody, db.custody_date)
+
+
+def evidence_whereabouts(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    return H.evidence_whereabouts(db.evidence_items, db.case_dates, db.chain_of_custody, db.custody_date)
+
+
 def warrants_matching(spark: SparkSession, root: str) -> DataFrame:
     db = _db(spark, root)
     return W.warrants_matching(db.warrant, db.case_dates)
@@ -332,6 +354,13 @@ def load_case_database(spark: SparkSession, root: str) -> DataFrame:
     return M.load_case_database(spark, root, new_run_dir(spark, "load_case_database"))
 
 
+def load_constrained_database(spark: SparkSession, root: str) -> DataFrame:
+    """All raw tables, inserted into an empty database; each case in its current version."""
+    db = _db(spark, root)
+    tables = _all(spark, root) | {"case_record": db.current_cases.drop("case_status")}
+    return L.load_constrained_database(spark, tables, new_run_dir(spark, "load_constrained_database"))
+
+
 def delete_closed_cases(spark: SparkSession, root: str) -> DataFrame:
     db = _db(spark, root)
     return M.delete_closed_cases(

@@ -83,7 +83,7 @@ class DeleteRestricted(RuntimeError):
     """A delete would orphan rows whose reference restricts it; nothing was written."""
 
 
-def _order(references: Sequence) -> list[str]:
+def dependency_order(references: Sequence) -> list[str]:
     """Tables in dependency order: every referenced table before the tables that refer to it."""
     tables = {r.table for r in references} | {r.target for r in references}
     parents = {t: {r.target for r in references if r.table == t and r.target != t} for t in tables}
@@ -126,7 +126,7 @@ def delete_cascade(
     tagged[table] = tag_removed(tables[table], [(key, keys)])
     gone: dict[tuple[str, str], DataFrame] = {}
     restricting = []
-    for t in _order(references):
+    for t in dependency_order(references):
         if t not in tables:
             continue
         incoming = [r for r in references if r.table == t and r.target in tagged and not r.is_list]

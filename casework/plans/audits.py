@@ -218,13 +218,20 @@ def _not_null_sql() -> str:
     return "\nUNION\n".join(parts)
 
 
+def key_sql(table: str, key: tuple[str, ...]) -> list[str]:
+    """The parts of a key as they are compared: text without regard to case and outer spaces."""
+    return [f"lower(trim({c}))" if S.SCHEMAS[table][c].dataType.simpleString() == "string" else c for c in key]
+
+
+def list_sql_values(allowed: tuple[str, ...]) -> str:
+    return ", ".join("'" + a.lower() + "'" for a in allowed)
+
+
 def _unique_sql() -> str:
     parts = []
     for t, keys in S.UNIQUE_KEYS.items():
         for key in keys:
-            exprs = [
-                f"lower(trim({c}))" if S.SCHEMAS[t][c].dataType.simpleString() == "string" else c for c in key
-            ]
+            exprs = key_sql(t, key)
             value = " || '|' || ".join(f"CAST({e} AS VARCHAR)" for e in exprs)
             nonnull = " AND ".join(f"{e} IS NOT NULL" for e in exprs)
             parts.append(
@@ -263,7 +270,7 @@ def _rules_sql() -> str:
     parts = []
     for (t, c), allowed in S.VALUE_LISTS.items():
         rid = S.row_id_column(t)
-        values = ", ".join("'" + a.lower() + "'" for a in allowed)
+        values = list_sql_values(allowed)
         parts.append(
             f"SELECT '{t}' AS table_name, {rid} AS row_id, '{c}' AS column_name, {c} AS value FROM {t} "
             f"WHERE {c} IS NOT NULL AND lower(trim({c})) NOT IN ({values})"

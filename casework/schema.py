@@ -97,6 +97,11 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Feeds that add to a table of the database but are no part of its declared schema.
+FEEDS: dict[str, T.StructType] = {
+    "custody_date": _schema(("custody_id", _ID), ("transfer_date", _DATE)),
+}
+
 
 def row_id_column(table: str) -> str:
     """The first column of a table, used to point at a row in reports."""

@@ -13,7 +13,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from casework.schema import SCHEMAS, TABLES
+from casework.schema import FEEDS, SCHEMAS, TABLES
+
+_DECLARED = SCHEMAS | FEEDS
 
 
 class SchemaMismatch(ValueError):
@@ -30,7 +32,7 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
 
 
 def check_schema(found: T.StructType, name: str) -> None:
-    declared = SCHEMAS[name]
+    declared = _DECLARED[name]
     if _shape(found) != _shape(declared):
         raise SchemaMismatch(
             f"{name}: stored columns {_shape(found)} differ from declared {_shape(declared)}"
@@ -42,7 +44,7 @@ def read_table(spark: SparkSession, root: str, name: str, verify: bool = True) -
     path = table_path(root, name)
     if verify:
         check_schema(spark.read.parquet(path).schema, name)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.schema(_DECLARED[name]).parquet(path)
 
 
 class CaseTables:
@@ -66,13 +68,13 @@ class CaseTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if name not in SCHEMAS:
+            if name not in _DECLARED:
                 raise KeyError(name)
             self._frames[name] = read_table(self.spark, self.root, name, self.verify)
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
+        if name in _DECLARED:
             return self[name]
         raise AttributeError(name)
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import duckdb
 
-from casework.schema import TABLES
+from casework.schema import FEEDS, TABLES
 
 
 def duck_for(root: str):
     con = duckdb.connect()
-    for t in TABLES:
+    for t in (*TABLES, *FEEDS):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
 

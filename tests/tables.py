@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casework.schema import SCHEMAS
+from casework.schema import FEEDS, SCHEMAS
 from casework.sources import CaseTables
 
 D = dt.date
@@ -14,11 +14,11 @@ T = dt.datetime
 
 
 def frame(spark: SparkSession, table: str, rows: list[tuple]) -> DataFrame:
-    return spark.createDataFrame(rows, SCHEMAS[table])
+    return spark.createDataFrame(rows, (SCHEMAS | FEEDS)[table])
 
 
 def empty_tables(spark: SparkSession) -> dict[str, DataFrame]:
-    return {t: frame(spark, t, []) for t in SCHEMAS}
+    return {t: frame(spark, t, []) for t in (*SCHEMAS, *FEEDS)}
 
 
 def tables(spark: SparkSession, **rows: list[tuple]) -> CaseTables:
