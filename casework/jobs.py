@@ -22,6 +22,7 @@ from casework.plans import department_load as D
 from casework.plans import evidence as E
 from casework.plans import histories as H
 from casework.plans import maintenance as M
+from casework.plans import numbered_inserts as N
 from casework.plans import reports as R
 from casework.plans import staff as S
 from casework.plans import warrants as W
@@ -342,6 +343,18 @@ def admit_lab_analysis_batch(spark: SparkSession, root: str) -> DataFrame:
     return A.admit_lab_analysis_batch(spark, _all(spark, root), new_run_dir(spark, "admit_lab_analysis_batch"))
 
 
+def insert_warrant_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The warrants from 2025 on as requests without ids, added month by month to the earlier ones."""
+    db = _db(spark, root)
+    return N.insert_warrant_requests(spark, db.warrant, db.case_dates, new_run_dir(spark, "insert_warrant_requests"))
+
+
+def onboard_staff_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The staff who started in 2020 or later as one batch of hires without ids, added to the earlier staff."""
+    db = _db(spark, root)
+    return N.onboard_staff_batch(spark, db.personnel, db.staff_role, db.department, new_run_dir(spark, "onboard_staff_batch"))
+
+
 def assign_event_ids(spark: SparkSession, root: str) -> DataFrame:
     return A.assign_event_ids(_db(spark, root).case_event)
 

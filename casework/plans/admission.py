@@ -126,7 +126,7 @@ def write_admission(
     writer = batch_writer(spark, target, batch_id)
     if not path_exists(spark, writer.target):
         judged = judged.select(*columns, "_copies", "accepted", "reason")
-        _refuse(judged, strict, f"some {key} values failed admission")
+        refuse(judged, strict, f"some {key} values failed admission")
         decided = spark.read.parquet(writer.write("decisions", judged))
         accepted, stored = decided.where("accepted").select(*columns), read_batches(spark, target, store)
         if stored is not None:
@@ -137,7 +137,7 @@ def write_admission(
     return spark.read.parquet(writer.path("decisions"))
 
 
-def _refuse(judged: DataFrame, strict: bool, why: str) -> None:
+def refuse(judged: DataFrame, strict: bool, why: str) -> None:
     """In strict mode, raise if any row is rejected."""
     if strict and judged.where(~F.col("accepted")).limit(1).count() > 0:
         raise BatchRejected(f"batch rejected: {why}; nothing was written")
@@ -236,6 +236,17 @@ def held_roles(spark: SparkSession, target: str) -> DataFrame | None:
     return union_all(rows) if rows else None
 
 
+def by_role_table(rows: DataFrame) -> dict[str, DataFrame]:
+    """Role assignments (personnel_id, folded role, role_no, oversee_did) as rows of each role's own table."""
+    tables = {}
+    for role, (table, id_col) in ROLE_TABLES.items():
+        cols = [F.col("personnel_id"), F.col("role_no").alias(id_col)]
+        if role == "administrative_staff":
+            cols.append(F.col("oversee_did"))
+        tables[table] = rows.where(F.col("role") == role).select(*cols).distinct()
+    return tables
+
+
 def admit_role_batch(
     spark: SparkSession, batch: DataFrame, target: str, strict: bool = False, batch_id: str | None = None
 ) -> DataFrame:
@@ -251,18 +262,15 @@ def admit_role_batch(
         return spark.read.parquet(writer.path("decisions"))
     held = held_roles(spark, target)
     judged = judge_roles(batch, held)
-    _refuse(judged, strict, "some staff would hold a second specialised role")
+    refuse(judged, strict, "some staff would hold a second specialised role")
     decisions = spark.read.parquet(writer.write("decisions", judged))
     new = decisions.where("accepted").select("personnel_id", "role")
     if held is not None:
         new = new.join(held, ["personnel_id", "role"], "left_anti")
     rows = batch.select("personnel_id", fold("role").alias("role"), "role_no", "oversee_did")
     rows = rows.join(new, ["personnel_id", "role"], "left_semi")
-    for role, (table, id_col) in ROLE_TABLES.items():
-        cols = [F.col("personnel_id"), F.col("role_no").alias(id_col)]
-        if role == "administrative_staff":
-            cols.append(F.col("oversee_did"))
-        writer.write(table, rows.where(F.col("role") == role).select(*cols).distinct())
+    for table, of_role in by_role_table(rows).items():
+        writer.write(table, of_role)
     no_table = F.coalesce(~F.col("role").isin(list(ROLE_TABLES)), F.lit(True))
     left_out = decisions.where(~F.col("accepted") | no_table)
     writer.write("quarantine", left_out.withColumn("reason", F.coalesce("reason", F.lit(NO_ROLE_TABLE))))
@@ -455,7 +463,7 @@ def insert_batch(
     writer = batch_writer(spark, target, batch_id)
     if not path_exists(spark, writer.target):
         judged = judge_batch(complete_batch(batch, table, stored[table]), table, stored)
-        _refuse(judged, strict, f"some rows break the constraints of {table}")
+        refuse(judged, strict, f"some rows break the constraints of {table}")
         judged = spark.read.parquet(writer.write("judged", judged))
         writer.write(table, judged.where("accepted").select(*stored[table].columns))
         writer.write("quarantine", judged.where(~F.col("accepted")))
