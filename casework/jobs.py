@@ -385,6 +385,16 @@ def delete_departed_staff(spark: SparkSession, root: str) -> DataFrame:
     return M.delete_departed_staff(spark, _all(spark, root), new_run_dir(spark, "delete_departed_staff"))
 
 
+def retention_purge(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    tables = _all(spark, root) | {"custody_date": db.custody_date}
+    return M.retention_purge(spark, tables, db.case_dates, new_run_dir(spark, "retention_purge"))
+
+
+def renumber_staff(spark: SparkSession, root: str) -> DataFrame:
+    return M.renumber_staff(spark, _tables(spark, root, M.RENUMBER_TABLES), new_run_dir(spark, "renumber_staff"))
+
+
 def rekey_old_cases(spark: SparkSession, root: str) -> DataFrame:
     db = _db(spark, root)
     return M.rekey_old_cases(

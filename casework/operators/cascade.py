@@ -1,8 +1,8 @@
-"""Cascading deletes and key changes across tables, as joins against sets of doomed keys.
+"""The steps of cascading deletes and key changes: marking rows, rewriting keys, and editing lists of ids.
 
 Parquet snapshots cannot be updated in place, so a cascade computes, for every
-table, the rows to keep (an anti join against the doomed keys) or the rewritten
-keys (a left join against an old-to-new mapping) and writes a new snapshot.
+table, the rows that go (a join against the doomed keys) or the rewritten
+keys (a join against an old-to-new mapping) and writes a new snapshot.
 """
 
 from __future__ import annotations
@@ -13,12 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_rows(df: DataFrame, doomed: DataFrame, on: str) -> DataFrame:
-    """Rows whose ``on`` value is not among the doomed keys (null keys are kept), columns in their order."""
-    keys = doomed.select(F.col(on)).where(F.col(on).isNotNull()).distinct()
-    return df.join(keys, on, "left_anti").select(*df.columns)
-
-
 def tag_removed(df: DataFrame, doomed_sets: Sequence[tuple[str, DataFrame]], flag: str = "_removed") -> DataFrame:
     """Add a boolean ``flag``: true when any (column, doomed keys) pair matches the row.
 
@@ -79,10 +73,6 @@ def remove_list_elements(df: DataFrame, row_key: Sequence[str], list_col: str, d
     )
 
 
-class DeleteRestricted(RuntimeError):
-    """A delete would orphan rows whose reference restricts it; nothing was written."""
-
-
 def dependency_order(references: Sequence) -> list[str]:
     """Tables in dependency order: every referenced table before the tables that refer to it."""
     tables = {r.table for r in references} | {r.target for r in references}
@@ -96,68 +86,12 @@ def dependency_order(references: Sequence) -> list[str]:
     return done
 
 
-def _gone(tagged: DataFrame, col: str) -> DataFrame:
+def ids_gone(tagged: DataFrame, col: str) -> DataFrame:
     """Ids of ``col`` held only by removed rows."""
     removed = tagged.where("_removed").select(col).where(F.col(col).isNotNull()).distinct()
     return removed.join(tagged.where(~F.col("_removed")).select(col), col, "left_anti")
 
 
-def delete_cascade(
-    tables: dict[str, DataFrame],
-    references: Sequence,
-    row_keys: dict[str, Sequence[str]],
-    table: str,
-    doomed: DataFrame,
-    key: str,
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Delete the rows of ``table`` whose ``key`` is in ``doomed`` and everything that depends on them.
-
-    Walks the references in dependency order. A "cascade" reference deletes a
-    referring row whose id now exists only in deleted rows (rows reached by
-    several paths are deleted once); a "remove" reference drops the id from the
-    referring list; a "restrict" reference whose referring rows would be
-    orphaned is reported instead, and the caller decides whether to raise
-    (``DeleteRestricted``) or to leave those keys out and run again. Returns the
-    new tables (only changed ones are rebuilt) and the restricting references
-    found, as (table_name, column_name, missing_id).
-    """
-    tagged: dict[str, DataFrame] = {}
-    keys = doomed.select(F.col(key)).where(F.col(key).isNotNull()).distinct()
-    tagged[table] = tag_removed(tables[table], [(key, keys)])
-    gone: dict[tuple[str, str], DataFrame] = {}
-    restricting = []
-    for t in dependency_order(references):
-        if t not in tables:
-            continue
-        incoming = [r for r in references if r.table == t and r.target in tagged and not r.is_list]
-        sets = []
-        for r in incoming:
-            ids = gone.setdefault((r.target, r.target_column), _gone(tagged[r.target], r.target_column))
-            if r.on_delete == "restrict":
-                restricting.append(
-                    tables[t].select(F.col(r.column).alias("missing_id")).join(
-                        ids.select(F.col(r.target_column).alias("missing_id")), "missing_id", "left_semi"
-                    ).distinct().select(F.lit(t).alias("table_name"), F.lit(r.column).alias("column_name"), "missing_id")
-                )
-            else:
-                sets.append((r.column, ids.select(F.col(r.target_column).alias(r.column))))
-        if sets and t != table:
-            tagged[t] = tag_removed(tables[t], sets)
-    out = {t: df.where(~F.col("_removed")).drop("_removed") for t, df in tagged.items()}
-    for r in references:
-        if r.is_list and r.on_delete == "remove" and r.target in tagged and r.table in tables:
-            ids = gone.setdefault((r.target, r.target_column), _gone(tagged[r.target], r.target_column))
-            base = out.get(r.table, tables[r.table])
-            out[r.table] = remove_list_elements(base, row_keys[r.table], r.column, ids, r.target_column)
-    if restricting:
-        found = restricting[0]
-        for f in restricting[1:]:
-            found = found.unionByName(f)
-    else:
-        found = doomed.sparkSession.createDataFrame([], "table_name string, column_name string, missing_id bigint")
-    return out, found
-
-
 def rewrite_list_elements(df: DataFrame, row_key: Sequence[str], list_col: str, mapping: DataFrame) -> DataFrame:
     """Rewrite list elements through an (old, new) mapping, keeping their order; unmapped elements stay."""
     keys = list(row_key)

@@ -96,7 +96,7 @@ def _admitted(table: str, judged: Mapping[str, DataFrame]) -> DataFrame:
     rows = judged[table].where(F.col("outcome") == ADMITTED).select("row.*")
     for column, most in S.MAX_LENGTHS.get(table, {}).items():
         if S.SCHEMAS[table][column].dataType.simpleString().startswith("array"):
-            rows = rows.withColumn(column, F.filter(column, lambda x, n=most: F.coalesce(F.char_length(x) <= n, F.lit(True))))
+            rows = rows.withColumn(column, F.filter(column, lambda x: F.coalesce(F.char_length(x) <= most, F.lit(True))))
     for r in S.REFERENCES:
         if r.table == table and r.is_list:
             lost = _not_admitted(rows.select(F.explode(r.column)), judged[r.target], r.target_column)

@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from casework import schema as S
 from casework.functions.cases import CLOSED, OPEN
 from casework.functions.times import as_date
-from casework.operators.cascade import keep_rows, remove_list_elements, rewrite_keys, tag_removed
+from casework.operators.cascade import update_keys_cascade
+from casework.operators.deletes import plan_delete
 from casework.operators.integrity import missing_ids, union_all
+from casework.operators.rekeying import refuse_collisions, settle_key_changes
+from casework.operators.updates import update_where
 from casework.plans.cases import with_current_cases_sql, with_status
 from casework.sources.snapshots import SnapshotWriter, in_parallel, path_exists, stored
 from casework.sources.tables import check_schema, read_table, table_path
@@ -74,25 +77,13 @@ def delete_closed_cases(
     (table_name, rows_removed, rows_left) in raw rows, copies included.
     """
     doomed = with_status(cases, CLOSED).where(F.col("close_date") < F.lit(cutoff)).select("case_id")
-    doomed = stored(doomed, "doomed_cases")
+    cascade, _ = plan_delete(tables, S.REFERENCES, "case_record", "case_id", doomed)
     writer = SnapshotWriter(spark, target)
-    owned_by_case = ("case_record", "crime_type", "warrant", "case_event", "evidence_items")
-    by_case = {t: tag_removed(tables[t], [("case_id", doomed)]) for t in owned_by_case}
-
-    def gone_ids(tagged: DataFrame, col: str) -> DataFrame:
-        removed = tagged.where("_removed").select(col).distinct()
-        return removed.join(tagged.where(~F.col("_removed")).select(col), col, "left_anti")
-
-    removed_warrants = gone_ids(by_case["warrant"], "warrant_id")
-    removed_items = gone_ids(by_case["evidence_items"], "evidence_id")
-    tagged = dict(by_case)
-    tagged["handled_by"] = tag_removed(tables["handled_by"], [("warrant_id", removed_warrants)])
-    for t in ("lab_analysis", "chain_of_custody"):
-        tagged[t] = tag_removed(tables[t], [("case_id", doomed), ("evidence_id", removed_items)])
+
     def delete(t: str):
         m = writer.write_counted(
             t,
-            tagged[t],
+            cascade.marked[t],
             {"rows_removed": F.count(F.when(F.col("_removed"), 1)), "rows_left": F.count(F.when(~F.col("_removed"), 1))},
             keep=~F.col("_removed"),
             drop=["_removed"],
@@ -112,34 +103,16 @@ def delete_departed_staff(
 ) -> DataFrame:
     """Delete staff who left before ``cutoff`` unless a lab analysis restricts it.
 
-    Restricting references are checked first and written with the decisions;
+    Restricting references are settled first;
     only then are the deletes cascaded: personnel, role and warrant-link rows go,
     and the ids are removed from assigned_staff, participants and handlers lists.
     Returns (personnel_id, deleted, blocked_by) per candidate.
     """
-    candidates = tables["personnel"].where(F.col("end_date") < F.lit(cutoff)).select("personnel_id").distinct()
-    restricting = tables["lab_analysis"].select("personnel_id")
-    decisions = (
-        candidates.join(restricting.distinct().withColumn("_blocked", F.lit(True)), "personnel_id", "left")
-        .select(
-            "personnel_id",
-            F.col("_blocked").isNull().alias("deleted"),
-            F.when(F.col("_blocked"), F.lit("lab_analysis")).alias("blocked_by"),
-        )
-    )
+    departed = tables["personnel"].where(F.col("end_date") < F.lit(cutoff)).select("personnel_id")
+    cascade, decisions = plan_delete(tables, S.REFERENCES, "personnel", "personnel_id", departed)
     writer = SnapshotWriter(spark, target)
-    decided = spark.read.parquet(writer.write("decisions", decisions))
-    gone = decided.where("deleted").select("personnel_id")
-    lists = {
-        "case_record": (["case_id", "recorded_at"], "assigned_staff"),
-        "case_event": (["case_event_id"], "participants"),
-        "chain_of_custody": (["custody_id"], "handlers"),
-    }
-    writes = [lambda t=t: writer.write(t, keep_rows(tables[t], gone, "personnel_id"))
-              for t in ("personnel", "staff_role", "handled_by")]
-    writes += [lambda t=t, key=key, col=col: writer.write(t, remove_list_elements(tables[t], key, col, gone, "personnel_id"))
-               for t, (key, col) in lists.items()]
-    in_parallel(writes)
+    left = cascade.remaining(S.ROW_KEYS) | {"decisions": decisions}
+    in_parallel([lambda t=t, df=df: writer.write(t, df) for t, df in left.items()])
     writer.publish()
     return spark.read.parquet(writer.path("decisions"))
 
@@ -192,17 +165,19 @@ def rekey_old_cases(
     """Move cases opened before ``opened_before`` to ``case_id + offset`` in every table that names them.
 
     The mapping is one row per moved case; each table is rewritten through a left
-    join against it and all seven tables are published as one snapshot. Returns
-    (table_name, rows_changed) in raw rows.
+    join against it and all seven tables are published as one snapshot. If a new id
+    belongs to another case, nothing is written. Returns (table_name, rows_changed) in raw rows.
     """
     mapping = cases.where(F.col("open_date") < F.lit(opened_before)).select(
         F.col("case_id").alias("old"), (F.col("case_id") + F.lit(offset)).alias("new")
     )
     mapping = stored(mapping, "moved_cases")
+    refuse_collisions(settle_key_changes(tables["case_record"].select("case_id"), mapping))
+    _, flagged = update_keys_cascade(tables, S.REFERENCES, S.ROW_KEYS, "case_record", "case_id", mapping)
     writer = SnapshotWriter(spark, target)
+
     def rekey(t: str):
-        rewritten = rewrite_keys(tables[t], "case_id", mapping)
-        m = writer.write_counted(t, rewritten, {"n": F.count(F.when(F.col("_changed"), 1))}, drop=["_changed"])
+        m = writer.write_counted(t, flagged[t], {"n": F.count(F.when(F.col("_changed"), 1))}, drop=["_changed"])
         return t, m["n"]
 
     counts = in_parallel([lambda t=t: rekey(t) for t in REKEY_TABLES])
@@ -221,6 +196,114 @@ UNION ALL SELECT 'lab_analysis', count(*) FROM lab_analysis WHERE case_id IN (SE
 UNION ALL SELECT 'chain_of_custody', count(*) FROM chain_of_custody WHERE case_id IN (SELECT case_id FROM moved)
 """)
 
+def retention_purge(
+    spark: SparkSession, tables: Mapping[str, DataFrame], cases: DataFrame, target: str, cutoff: dt.date = dt.date(2022, 1, 1)
+) -> DataFrame:
+    """The yearly retention run: closed cases, then departed staff, then empty departments, as far as references allow.
+
+    Cases closed before ``cutoff`` go with all that belongs to them. Staff who left before then go unless a
+    remaining analysis names them. Departments in which nobody works or has left since go unless a remaining person or
+    role names them. All of this is settled before the changed tables are written as one snapshot. One row for each
+    key asked for: (table_name, row_id, deleted, blocked_by).
+    """
+    references = (*S.REFERENCES, S.Reference("custody_date", "custody_id", "chain_of_custody", "custody_id"))
+    left = F.coalesce(F.col("end_date") < F.lit(cutoff), F.lit(False))
+    used = tables["personnel"].where(~left).select("did")
+    wanted = {
+        "case_record": with_status(cases, CLOSED).where(F.col("close_date") < F.lit(cutoff)).select("case_id"),
+        "personnel": tables["personnel"].where(left).select("personnel_id"),
+        "department": tables["department"].select("did").join(used, "did", "left_anti"),
+    }
+    current, decisions = dict(tables), []
+    for table, keys in wanted.items():
+        cascade, decided = plan_delete(current, references, table, keys.columns[0], keys)
+        current |= cascade.remaining(S.ROW_KEYS)
+        decisions.append(decided.select(F.lit(table).alias("table_name"), F.col(keys.columns[0]).alias("row_id"), "deleted", "blocked_by"))
+    writer = SnapshotWriter(spark, target)
+    changed = {t: df for t, df in current.items() if df is not tables[t]} | {"decisions": union_all(decisions)}
+    in_parallel([lambda t=t, df=df: writer.write(t, df) for t, df in changed.items()])
+    writer.publish()
+    return spark.read.parquet(writer.path("decisions"))
+
+
+RETENTION_PURGE_SQL = with_current_cases_sql("""
+, doomed AS (SELECT case_id FROM current_cases WHERE case_status = 'Closed' AND close_date < DATE '2022-01-01')
+, e_gone AS (SELECT evidence_id FROM evidence_items WHERE case_id IN (FROM doomed)
+             EXCEPT SELECT evidence_id FROM evidence_items WHERE case_id IS NULL OR case_id NOT IN (FROM doomed))
+, analysts AS (SELECT DISTINCT personnel_id FROM lab_analysis
+               WHERE NOT coalesce(case_id IN (FROM doomed), false) AND NOT coalesce(evidence_id IN (FROM e_gone), false))
+, staff AS (SELECT DISTINCT personnel_id, personnel_id IN (FROM analysts) AS held FROM personnel WHERE end_date < DATE '2022-01-01')
+, people AS (SELECT * FROM personnel WHERE personnel_id NOT IN (SELECT personnel_id FROM staff WHERE NOT held))
+, roles AS (SELECT * FROM staff_role WHERE personnel_id NOT IN (SELECT personnel_id FROM staff WHERE NOT held))
+, departments AS (
+  SELECT did, CASE WHEN did IN (SELECT did FROM people) THEN 'personnel'
+                   WHEN did IN (SELECT oversee_did FROM roles WHERE oversee_did IS NOT NULL) THEN 'staff_role' END AS blocked_by
+  FROM department WHERE did NOT IN (SELECT did FROM personnel WHERE did IS NOT NULL AND (end_date IS NULL OR end_date >= DATE '2022-01-01')))
+SELECT 'case_record' AS table_name, case_id AS row_id, true AS deleted, CAST(NULL AS VARCHAR) AS blocked_by FROM doomed
+UNION ALL SELECT 'personnel', personnel_id, NOT held, CASE WHEN held THEN 'lab_analysis' END FROM staff
+UNION ALL SELECT 'department', did, blocked_by IS NULL, blocked_by FROM departments
+""")
+
+
+RENUMBER_TABLES = ("personnel", "staff_role", "handled_by", "lab_analysis", "case_record", "case_event", "chain_of_custody")
+
+
+def renumber_staff(
+    spark: SparkSession, tables: Mapping[str, DataFrame], target: str, factor: int = 100, strict: bool = False
+) -> DataFrame:
+    """Give specialised staff ids that show their department and role number, did * ``factor`` + role_no.
+
+    Ids that two people ask for, or that somebody keeps, are refused; ids may be passed on and swapped. The granted ones
+    replace the old ids in every table and list that names them, in one snapshot. In strict mode a refusal
+    raises and nothing is written. One row for each person asking: (personnel_id, new_id, reason, rows_changed),
+    the last being the rows of other tables that named the old id.
+    """
+    new_id = (F.col("did") * factor + F.col("role_no")).alias("new")
+    asked = tables["personnel"].select("personnel_id", "did").distinct().join(tables["staff_role"], "personnel_id").select("personnel_id", new_id)
+    settled = stored(settle_key_changes(tables["personnel"].select("personnel_id"), asked), "new_staff_ids")
+    if strict:
+        refuse_collisions(settled)
+    mapping = settled.where("new != old").select("old", "new")
+    references = [r for r in S.REFERENCES if r.target == "personnel"]
+    named = union_all(
+        tables[r.table].select(F.explode(F.array_distinct(r.column) if r.is_list else F.array(r.column)).alias("old")) for r in references
+    )
+    counts = named.groupBy("old").agg(F.count("*").alias("rows_changed")).join(mapping.select("old"), "old", "left_semi")
+    result = settled.join(counts, "old", "left").select(
+        F.col("old").alias("personnel_id"), F.col("new").alias("new_id"), "reason",
+        F.coalesce("rows_changed", F.lit(0)).cast("bigint").alias("rows_changed"),
+    )
+    new, _ = update_keys_cascade(tables, references, S.ROW_KEYS, "personnel", "personnel_id", mapping)
+    new["decisions"] = result
+    writer = SnapshotWriter(spark, target)
+    in_parallel([lambda t=t, df=df: writer.write(t, df) for t, df in new.items()])
+    writer.publish()
+    return spark.read.parquet(writer.path("decisions"))
+
+
+RENUMBER_STAFF_SQL = """
+WITH RECURSIVE asked AS (
+  SELECT DISTINCT p.personnel_id AS old, p.did * 100 + r.role_no AS new FROM personnel p JOIN staff_role r USING (personnel_id)),
+first AS (
+  SELECT old, min(new) AS new, CASE WHEN count(*) > 1 THEN 'several new ids'
+         WHEN bool_or(new IN (SELECT new FROM asked GROUP BY new HAVING count(*) > 1)) THEN 'asked for twice' END AS reason
+  FROM asked GROUP BY old),
+taken AS (
+  SELECT f.old FROM first f JOIN personnel p ON p.personnel_id = f.new
+  WHERE f.reason IS NULL AND p.personnel_id NOT IN (SELECT old FROM first WHERE reason IS NULL)
+  UNION SELECT f.old FROM first f JOIN taken t ON f.new = t.old WHERE f.reason IS NULL),
+settled AS (SELECT old, new, coalesce(reason, CASE WHEN old IN (FROM taken) THEN 'already taken' END) AS reason FROM first),
+named AS (
+  SELECT personnel_id AS old FROM staff_role UNION ALL SELECT personnel_id FROM handled_by UNION ALL SELECT personnel_id FROM lab_analysis
+  UNION ALL SELECT unnest(list_distinct(assigned_staff)) FROM case_record
+  UNION ALL SELECT unnest(list_distinct(participants)) FROM case_event
+  UNION ALL SELECT unnest(list_distinct(handlers)) FROM chain_of_custody),
+counts AS (SELECT old, count(*) AS n FROM named GROUP BY old)
+SELECT old AS personnel_id, CASE WHEN reason IS NULL THEN new END AS new_id, reason,
+       CASE WHEN reason IS NULL AND new <> old THEN coalesce(n, 0) ELSE 0 END AS rows_changed
+FROM settled LEFT JOIN counts USING (old)
+"""
+
 PURGE_TABLES = (
     "case_record", "crime_type", "warrant", "handled_by", "case_event", "evidence_items", "lab_analysis",
     "chain_of_custody", "personnel", "judge", "department",
@@ -327,19 +410,12 @@ def adjust_budgets(
     matched = (
         people.join(tables["personnel"].select("personnel_id", "did"), "personnel_id")
         .select("did")
-        .distinct()
-        .withColumn("adjusted", F.lit(True))
     )
     b = F.col("budget")
     raised = (
         F.when(b < 300000, b + 150000).when((b > 300000) & (b < 400000), b + 100000).otherwise(b + 50000)
     )
-    dept = tables["department"].join(matched, "did", "left").select(
-        "did",
-        "dname",
-        F.when(F.col("adjusted").isNotNull(), raised).otherwise(b).cast("int").alias("budget"),
-        F.coalesce(F.col("adjusted"), F.lit(False)).alias("adjusted"),
-    )
+    dept = update_where(tables["department"], matched, {"budget": raised}, flag="adjusted")
     writer = SnapshotWriter(spark, target)
     writer.write("department", dept.drop("adjusted"))
     writer.publish()

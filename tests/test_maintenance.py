@@ -169,14 +169,15 @@ def _rows_of(df):
 
 
 def test_generic_cascade_matches_the_closed_case_delete(spark, scratch):
-    from casework.operators.cascade import delete_cascade
+    from casework.operators.deletes import plan_delete
     from casework.schema import ROW_KEYS
 
     db = _db(spark)
     frames = {t: db[t] for t in SCHEMAS}
     doomed = db.current_cases.where("case_status = 'Closed' AND close_date < DATE'2017-01-01'").select("case_id")
-    out, restricting = delete_cascade(frames, REFERENCES, ROW_KEYS, "case_record", doomed, "case_id")
-    assert restricting.count() == 0
+    cascade, decisions = plan_delete(frames, REFERENCES, "case_record", "case_id", doomed)
+    assert decisions.where("not deleted").count() == 0
+    out = cascade.remaining(ROW_KEYS)
     M.delete_closed_cases(spark, {t: db[t] for t in M.DELETE_CASCADE_TABLES}, db.current_cases, f"{scratch}/d",
                           cutoff=D(2017, 1, 1))
     for t in M.DELETE_CASCADE_TABLES:
@@ -184,22 +185,23 @@ def test_generic_cascade_matches_the_closed_case_delete(spark, scratch):
 
 
 def test_generic_cascade_matches_the_staff_delete_and_reports_restrictions(spark, scratch):
-    from casework.operators.cascade import delete_cascade
+    from casework.operators.deletes import plan_delete
     from casework.schema import ROW_KEYS
 
     db = _db(spark)
     frames = {t: db[t] for t in SCHEMAS}
     departed = db.personnel.where("end_date < DATE'2018-01-01'").select("personnel_id")
-    _, restricting = delete_cascade(frames, REFERENCES, ROW_KEYS, "personnel", departed, "personnel_id")
-    assert [(r.table_name, r.missing_id) for r in restricting.collect()] == [("lab_analysis", 2)]
+    cascade, decisions = plan_delete(frames, REFERENCES, "personnel", "personnel_id", departed)
+    assert [(r.blocked_by, r.personnel_id) for r in decisions.where("not deleted").collect()] == [("lab_analysis", 2)]
     allowed = departed.join(db.lab_analysis.select("personnel_id"), "personnel_id", "left_anti")
-    out, restricting = delete_cascade(frames, REFERENCES, ROW_KEYS, "personnel", allowed, "personnel_id")
-    assert restricting.count() == 0
+    cascade, decisions = plan_delete(frames, REFERENCES, "personnel", "personnel_id", allowed)
+    assert decisions.where("not deleted").count() == 0
+    out = cascade.remaining(ROW_KEYS)
     M.delete_departed_staff(spark, frames, f"{scratch}/s", cutoff=D(2018, 1, 1))
     for t in ("personnel", "staff_role", "handled_by", "case_record", "case_event", "chain_of_custody"):
         assert _rows_of(out[t]) == _rows_of(spark.read.parquet(f"{scratch}/s/{t}.parquet")), t
-    _, blocked = delete_cascade(frames, REFERENCES, ROW_KEYS, "department", db.department.where("did = 1"), "did")
-    assert {(r.table_name, r.column_name) for r in blocked.collect()} == {("personnel", "did")}
+    _, blocked = plan_delete(frames, REFERENCES, "department", "did", db.department.where("did = 1").select("did"))
+    assert {(r.did, r.deleted, r.blocked_by) for r in blocked.collect()} == {(1, False, "personnel")}
 
 
 def test_generic_key_update_matches_rekey_and_rewrites_lists(spark, scratch):
