@@ -40,6 +40,19 @@ def text_slices(batch: pa.RecordBatch, text: int = 1, most: int = SLICE_BYTES) -
         start = stop
 
 
+def gathered(ids: np.ndarray, counts: np.ndarray, which: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of texts put together from those of distinct parts, and where each text ends among them.
+
+    ``ids`` has the ids of all distinct parts one after the other, ``counts`` how many each has, ``which`` the part at
+    each place of the texts, and ``at`` the place where each text starts, with the end of the last.
+    """
+    starts, n = (np.cumsum(counts) - counts)[which], counts[which]
+    ends = np.cumsum(n)
+    places = np.repeat(starts - ends + n, n)
+    places += np.arange(len(places))
+    return ids[places], np.append(0, ends)[at[1:]]
+
+
 class BatchBpe:
     """Encodes texts as a byte-level BPE tokenizer file in JSON form does, special strings included."""
 
@@ -96,15 +109,10 @@ class BatchBpe:
         head_ids = [self.encode(x) for x in heads.dictionary.to_pylist()]
         word_ids, word_counts = self._encode_parts(words.dictionary)
 
-        ids = np.concatenate([word_ids, *head_ids])
         counts = np.concatenate([word_counts, [len(x) for x in head_ids]]).astype(np.int64)
         which = words.indices.to_numpy().copy()
         which[at[:-1]] = len(word_counts) + heads.indices.to_numpy()
-        starts, n = (np.cumsum(counts) - counts)[which], counts[which]
-        ends = np.cumsum(n)
-        places = np.repeat(starts - ends + n, n)
-        places += np.arange(len(places))
-        return ids[places], ends[at[1:] - 1]
+        return gathered(np.concatenate([word_ids, *head_ids]), counts, which, at)
 
 
 @functools.lru_cache(maxsize=2)

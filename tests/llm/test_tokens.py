@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import glob
 import random
 import struct
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow import orc
 from tokenizers import Tokenizer
 
 from casework.llm import bpe_codec, token_counts, token_files
@@ -21,6 +25,7 @@ BYTE_JSON, WORD_JSON = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("word
 LIBRARY = tiktoken.Encoding("own", pat_str=PATTERN.pattern, mergeable_ranks=bpe_codec.read_ranks(RANKS), special_tokens={})
 BYTE_LIBRARY, WORD_LIBRARY = Tokenizer.from_buffer(BYTE_JSON), Tokenizer.from_buffer(WORD_JSON)
 CODEC, COUNTER, WORDS = bpe_codec.ByteBpe(RANKS), token_counts.TokenCounter(BYTE_JSON), token_files.WordTokenizer(WORD_JSON)
+BATCH_WORDS = token_files.BatchWordTokenizer(WORD_JSON)
 
 PARTS = [*" \n\t\x1c\x85\u3000ab'sléñ12٣²!?·😀\u0300ſKİΣς.,ß", "<|endoftext|>", "<|startoftext|>", "the ", " and", "..."]
 
@@ -61,6 +66,24 @@ def test_token_files_hold_the_stream_in_order(spark, odd_corpus, scratch):
         assert (r.n_tokens, r.ids_crc32) == (len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
 
 
+@settings(max_examples=50, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(PARTS), max_size=20).map("".join), min_size=1, max_size=20))
+def test_batches_of_words_agree_with_the_library(texts):
+    ids, ends = BATCH_WORDS.encode_batch(pa.array(texts, pa.string()))
+    assert [x.tolist() for x in np.split(ids, ends[:-1])] == [e.ids for e in WORD_LIBRARY.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_single_documents_are_read_by_their_ids(spark, corpus, scratch):
+    token_files.write_token_files(corpus([(n, f"text {n}") for n in range(5000)]), f"{scratch}/many", WORD_JSON, end_id=1)
+    found = token_files.read_documents(spark, f"{scratch}/many", [17, 4999, 9999])
+    want = {n: [*WORD_LIBRARY.encode(f"text {n}", add_special_tokens=False).ids, 1] for n in (17, 4999)}
+    assert {r.doc_id: r.ids for r in found.collect()} == want
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(doc_id" in plan
+    files = [orc.ORCFile(f) for f in glob.glob(f"{scratch}/many/*.orc")]
+    assert {f.row_index_stride for f in files} == {1000}
+
+
 def test_empty_tables(spark, corpus, scratch):
     none = corpus([])
     assert bpe_codec.encode(none, RANKS).count() == 0
