@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
 import importlib
+import lzma
 import os
 import random
+import tracemalloc
 import urllib.parse
+import zlib
 
 from casework.llm import decontaminate, quality, secret_scan, url_filter
 from odd_texts import ODD_TEXTS
@@ -52,6 +56,34 @@ def test_base64_is_read_across_lines_and_in_any_encoding():
             assert any(block.startswith(text[s.start : s.end][:40]) or block in text[s.start : s.end] for s in found), text
 
 
+def test_all_members_of_an_archive_are_read_up_to_a_fault():
+    parts = [b"%d password = made-up-%08d " % (n, n) * 50 for n in range(3)]  # made up for the test
+    for pack in (lambda x: gzip.compress(x, mtime=0), bz2.compress, lzma.compress, zlib.compress):
+        packed = b"".join(map(pack, parts))
+        assert b"".join(secret_scan.unpacked(packed)) == b"".join(parts)
+    first, second = gzip.compress(parts[0], mtime=0), gzip.compress(random.Random(1).randbytes(5000) + parts[1], mtime=0)
+    assert b"".join(secret_scan.unpacked(first + second[:3000])).startswith(parts[0])
+    assert b"".join(secret_scan.unpacked(first[:-8])) == parts[0]
+    _, found = secret_scan.scan(base64.b64encode(gzip.compress(b"nothing here", mtime=0) + first[:-4]).decode())
+    assert [s.kind for s in found] == ["assign"]
+
+
+def test_a_large_layer_takes_little_memory():
+    secret = b"\ntoken = made-up-credential\n"  # made up for the test
+    text = base64.b64encode(gzip.compress(b"ab \n" * 8_000_000 + secret + b" " * 8_000_000, mtime=0)).decode()
+    tracemalloc.start()
+    _, found = secret_scan.scan(f"see {text}")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [s.kind for s in found] == ["assign"]
+    assert peak < 3 * secret_scan.IN_MEMORY
+
+
+def test_data_that_unpacks_to_itself_ends(monkeypatch):
+    monkeypatch.setattr(secret_scan, "unpacked", lambda data: iter([bytes(data)]))
+    assert secret_scan.scan(base64.b64encode(gzip.compress(b"x" * 99, mtime=0)).decode()) == ([], [])
+
+
 def test_secret_scan_of_odd_rows(odd_corpus):
     assert secret_scan.find_secrets(odd_corpus).where("size(all_spans) > 0").count() == 0
 
