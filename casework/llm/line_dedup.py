@@ -1,14 +1,17 @@
 """Removing passages of one or more lines that repeat across documents.
 
-A run of lines is tried wherever it has just enough words: from each line as far as
-needed, and back from each line as far as needed. These shortest runs cover every
-longer passage that two places share, line by line, so whole passages are found
-wherever they start and end. Of equal runs the first stays, and with it the first
-occurrence of every line.
+A window rolls over the hashes of a text's lines, always with just enough words for a
+passage. The line with the smallest hash in a window is a boundary. It depends on
+nothing outside the window, so two places that share a passage share its boundaries,
+wherever the passage starts and ends. Boundaries that stand in one place only need no
+further look. From the others the match is grown: the windows around them are
+compared byte by byte, and together they cover the whole passage. Of equal passages
+the first stays, and with it the first occurrence of every line.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from itertools import accumulate
@@ -23,11 +26,6 @@ from casework.llm.texts import id_and_text, in_tasks, stored
 LEAST_WORDS = 20
 
 
-def _digest(data: bytes) -> bytes:
-    """A cryptographic digest, so that only equal runs of lines meet."""
-    return blake2b(data, digest_size=16).digest()
-
-
 def shortest_runs(lines: list[str], least_words: int = LEAST_WORDS) -> Iterator[tuple[int, int]]:
     """The first and last line of each run that has ``least_words`` words but not without its last line, or not without its first.
 
@@ -47,46 +45,79 @@ def shortest_runs(lines: list[str], least_words: int = LEAST_WORDS) -> Iterator[
         start = next_start
 
 
-def _run_table(docs: DataFrame) -> DataFrame:
-    """Each shortest run of lines: ``id``, ``start``, ``end`` and the ``digest`` of its lines."""
+def _line_hash(line: str) -> int:
+    return int.from_bytes(blake2b(line.encode(), digest_size=8).digest(), signed=True)
+
+
+def bounded_runs(lines: list[str], least_words: int = LEAST_WORDS) -> Iterator[tuple[int, int, tuple[int, int]]]:
+    """Each of the ``shortest_runs`` with its boundary: the smallest hash of a line with words, and the line's place."""
+    hashes = [(_line_hash(line), n) if line.split() else None for n, line in enumerate(lines)]
+    for a, b in shortest_runs(lines, least_words):
+        yield a, b, min(filter(None, hashes[a : b + 1]))
+
+
+def _boundaries(docs: DataFrame) -> DataFrame:
+    """The boundaries of each text: ``id``, ``version``, ``boundary`` and in how many ``places`` of the text it stands."""
+
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for i, version, text in zip(*(c.to_pylist() for c in batch.columns)):
+                places = Counter(boundary for boundary, _ in {x[2] for x in bounded_runs(text.split("\n"))})
+                rows += [(i, version, boundary, n) for boundary, n in places.items()]
+            if rows:
+                types = (pa.int64(), pa.int64(), pa.int64(), pa.int32())
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], ["id", "version", "boundary", "places"])
+
+    return in_tasks(docs, run, "id long, version long, boundary long, places int")
+
+
+def _runs_at(docs: DataFrame) -> DataFrame:
+    """The runs of lines around the ``boundaries`` listed beside each text: ``id``, ``version``, ``start``, ``end``, ``content``."""
 
     def run(batches):
         for batch in batches:
             rows = []
-            for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                lines = text.split("\n")
-                digests = [_digest(line.encode()) for line in lines]
-                rows += [(i, a, b, _digest(b"".join(digests[a : b + 1]))) for a, b in shortest_runs(lines)]
+            for i, version, text, wanted in zip(*(c.to_pylist() for c in batch.columns)):
+                lines, wanted = text.split("\n"), set(wanted)
+                rows += [(i, version, a, b, "\n".join(lines[a : b + 1])) for a, b, (boundary, _) in bounded_runs(lines) if boundary in wanted]
             if rows:
-                types = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], ["id", "start", "end", "digest"])
+                types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.string())
+                names = ["id", "version", "start", "end", "content"]
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)
 
-    return in_tasks(docs, run, "id long, start int, end int, digest binary")
+    return in_tasks(docs, run, "id long, version long, start int, end int, content string")
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """The runs of lines to remove: ``id``, ``start``, ``end``. ``docs`` has ``id`` and ``text``.
+    """The runs of lines to remove: ``id``, ``version``, ``start``, ``end``. ``docs`` has ``id``, ``version`` and ``text``.
 
     Of equal runs the one in the document with the smallest id, and there the first,
     stays. A run that overlaps this first one is no copy of it.
     """
-    runs = stored(_run_table(docs), "line_runs")
-    place = F.struct("id", "start")
-    first = runs.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    apart = (F.col("id") != F.col("first.id")) | (F.col("start") > F.col("first.start") + F.col("end") - F.col("start"))
-    return runs.join(first, "digest").where(apart).select("id", "start", "end").distinct()
+    docs = docs.select("id", "version", "text")
+    boundaries = stored(_boundaries(docs).distinct(), "line_boundaries")
+    repeated = boundaries.groupBy("boundary").agg(F.sum("places").alias("n")).where("n > 1").select("boundary")
+    listed = boundaries.join(repeated, "boundary").groupBy("id", "version").agg(F.collect_list("boundary").alias("boundaries"))
+    near = docs.join(listed, ["id", "version"]).select("id", "version", "text", "boundaries")
+    runs = stored(_runs_at(near).distinct(), "line_runs")
+    first = runs.groupBy("content").agg(F.min(F.struct("id", "version", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    elsewhere = (F.col("id") != F.col("first.id")) | (F.col("version") != F.col("first.version"))
+    apart = elsewhere | (F.col("start") > F.col("first.start") + F.col("end") - F.col("start"))
+    return runs.join(first, "content").where(apart).select("id", "version", "start", "end").distinct()
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document without the passages that stand elsewhere: ``id``, ``text``, ``removed_chunks``, ``removed_words``.
 
     ``removed_chunks`` counts the stretches of lines taken out. Null texts count as
-    empty. Rows that repeat an id and its text are treated alike, and rows without an
-    id are left as they are. Other columns are not read.
+    empty. Rows that repeat an id and its text are treated alike, and rows that repeat an id with
+    another text are documents of their own. Rows without an id are left as they are. An empty table gives
+    an empty result. Other columns are not read.
     """
-    rows = id_and_text(docs, id_col, text_col)
-    removed = repeated_runs(rows.where("id is not null")).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
-    marked = rows.join(removed, "id", "left")
+    rows = id_and_text(docs, id_col, text_col).withColumn("version", F.xxhash64("text"))
+    removed = repeated_runs(rows.where("id is not null")).groupBy("id", "version").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+    marked = rows.join(removed, ["id", "version"], "left")
 
     def run(batches):
         for batch in batches:
