@@ -7,6 +7,7 @@ Each stage takes what the one before it kept, as ``(spark, docs, tables)``, wher
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casework.llm import bpe_codec, decontaminate, exact_dedup, quality, simhash
 from casework.llm.texts import stored, tokenizer_file
@@ -33,8 +34,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Turn the remaining texts into token ids: ``doc_id``, ``ids``."""
-    return bpe_codec.encode(docs, tokenizer_file("byte_bpe_50k.tiktoken")).withColumnRenamed("id", "doc_id")
+    """Turn the remaining texts into token ids and back: ``doc_id``, ``ids`` and the SHA-256 digest of the decoded text."""
+    vocabulary = tokenizer_file("byte_bpe_50k.tiktoken")
+    coded = bpe_codec.decode(bpe_codec.encode(docs, vocabulary), vocabulary)
+    return coded.select(F.col("id").alias("doc_id"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
@@ -42,7 +45,7 @@ STAGES = [
     ("exact dedup", drop_exact_copies),
     ("SimHash near-dedup", drop_near_copies),
     ("benchmark decontamination", drop_benchmark_leaks),
-    ("byte-level BPE encoding", encode),
+    ("byte-level BPE encoding and decoding", encode),
 ]
 
 
