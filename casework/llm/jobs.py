@@ -129,4 +129,4 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """How good all documents are, and which are kept for training."""
     judged = quality.judge(_table(spark, root, "documents"), _table(spark, root, "labels"))
-    return judged.select("row.doc_id", "text_odds", "quality", "kept")
+    return judged.select("row.doc_id", "text_odds", "quality", "kept", "toxicity")

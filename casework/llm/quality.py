@@ -3,7 +3,8 @@
 A logistic model judges each text by its make-up. Sites then lend their
 experience: the expected share of good documents of a host shrinks towards that of
 the whole corpus, and the share of a path towards that of its host, the more so the
-fewer documents they have. Both pieces of evidence add up as log odds.
+fewer documents they have. How strongly is learnt from the corpus: where sites differ
+little, even large ones shrink. Both pieces of evidence add up as log odds.
 """
 
 from __future__ import annotations
@@ -16,12 +17,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casework.llm.texts import packed, sized, supply_package, text_or_empty
+from casework.llm.texts import packed, sized, stored, supply_package, text_or_empty
 
 #: Labelled documents that the model is fitted on, at most; a few dozen weights need no more.
 TRAINING_ROWS = 20_000
-#: Documents' worth of belief that a host takes from the corpus, and a path from its host.
-PRIOR_DOCUMENTS = 50.0
 #: Documents less likely to be good than this are rejected.
 THRESHOLD = 0.5
 
@@ -65,32 +64,33 @@ def fit(features: np.ndarray, good: np.ndarray, ridge: float = 0.1, steps: int =
     return weights
 
 
-def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> np.ndarray:
-    """Fit the text model on labelled documents.
+def train(docs: DataFrame, labels: DataFrame, target: str = "quality", rows: int = TRAINING_ROWS) -> np.ndarray:
+    """Fit a text model on labelled documents.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; others are ignored). At
+    ``labels`` has ``doc_id`` and ``target`` (1 or 0; others are ignored). At
     most ``rows`` of them, chosen by the hash of their id, are used. With no usable
     label the model is neutral.
     """
     supply_package(docs.sparkSession)
-    chosen = labels.where("doc_id is not null and quality in (0, 1)").select(F.col("doc_id").cast("long"), "quality")
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    chosen = labels.where(F.col("doc_id").isNotNull() & F.col(target).isin(0, 1)).select(F.col("doc_id").cast("long"), F.col(target).alias("y"))
+    chosen = F.broadcast(chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "y").limit(rows))  # ids and labels only
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty(F.col("text")).alias("text"))
-    features = F.pandas_udf(_features, "array<double>")
-    sample = texts.join(chosen, "doc_id").select(features("text").alias("x"), "quality").limit(2 * rows).toPandas()
+    once = texts.join(chosen, "doc_id").dropDuplicates(["doc_id"])
+    sample = once.select(F.pandas_udf(_features, "array<double>")("text").alias("x"), "y").toPandas()
     if sample.empty:
         return np.zeros(len(text_features("")))
-    return fit(np.array(sample["x"].tolist()), sample["quality"].to_numpy(dtype=float))
+    return fit(np.array(sample["x"].tolist()), sample["y"].to_numpy(dtype=float))
 
 
-def text_log_odds(text: Column, weights: np.ndarray) -> Column:
-    """The text model's log odds that a document is good."""
+def text_log_odds(text: Column, *models: np.ndarray) -> Column:
+    """The log odds that each of the text ``models`` gives for a document, as an array."""
+    weights = np.stack(models, axis=1)
 
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield batch.map(lambda x: float(text_features(x) @ weights)).astype("float64")
+            yield batch.map(lambda x: (text_features(x) @ weights).tolist())
 
-    return F.pandas_udf(score, "double")(text_or_empty(text))
+    return F.pandas_udf(score, "array<double>")(text_or_empty(text))
 
 
 def _probability(log_odds: Column) -> Column:
@@ -102,47 +102,80 @@ def _log_odds(p: Column) -> Column:
     return F.log(safe / (1 - safe))
 
 
-def site_shares(scores: DataFrame, prior_documents: float = PRIOR_DOCUMENTS) -> DataFrame:
+def _trust(n: Column, spread: Column, noise: Column) -> Column:
+    """The weight of a site's own mean against that of what is above it, by the number of its documents.
+
+    ``spread`` is the variance between sites of one kind, ``noise`` that between the documents of a site.
+    """
+    return F.coalesce(F.try_divide(n * spread, n * spread + noise), F.lit(0.0))
+
+
+def site_shares(scores: DataFrame) -> DataFrame:
     """How much each ``host`` and ``path`` shifts the log odds of its documents: ``host``, ``path``, ``shift``.
 
     ``scores`` has ``host``, ``path`` and ``text_odds``. Null hosts and paths are
-    sites like any other.
+    sites like any other. The variances between hosts, between the paths of a host and between the documents of a
+    path come from one analysis of variance over grouped sums.
     """
-    good = F.sum(_probability(F.col("text_odds")))
-    paths = scores.groupBy("host", "path").agg(good.alias("good"), F.count("*").alias("n"))
-    hosts = paths.groupBy(F.col("host").alias("of_host")).agg(F.sum("good").alias("host_good"), F.sum("n").alias("host_n"))
-    corpus = hosts.agg((F.sum("host_good") / F.sum("host_n")).alias("share"))
+    p = _probability(F.col("text_odds"))
+    paths = scores.groupBy("host", "path").agg(F.count("*").alias("n"), F.avg(p).alias("mean"), F.var_pop(p).alias("var"))
+    hosts = paths.groupBy(F.col("host").alias("of_host")).agg(
+        F.sum("n").alias("host_n"), (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("host_mean"),
+        F.count("*").alias("paths"), F.sum(F.col("n") * F.col("var")).alias("inside"),
+        F.sum(F.col("n") * F.col("mean") ** 2).alias("squares"), F.sum(F.col("n") ** 2).alias("path_squares"),
+    )
+    between = F.greatest(F.col("squares") - F.col("host_n") * F.col("host_mean") ** 2, F.lit(0.0))
+    corpus = hosts.agg(
+        F.sum("host_n").alias("all_n"), (F.sum(F.col("host_n") * F.col("host_mean")) / F.sum("host_n")).alias("share"),
+        F.count("*").alias("all_hosts"), F.sum("paths").alias("all_paths"), F.sum("inside").alias("inside"), F.sum(between).alias("between_paths"),
+        F.sum(F.col("host_n") * F.col("host_mean") ** 2).alias("squares"), F.sum(F.col("host_n") ** 2).alias("host_squares"),
+        F.sum(F.col("path_squares") / F.col("host_n")).alias("path_size"),
+    )
 
-    def shrunk(good: str, n: str, towards: Column) -> Column:
-        return (F.col(good) + prior_documents * towards) / (F.col(n) + prior_documents)
+    def variance(squares: Column, freedom: Column, size: Column, noise: Column) -> Column:
+        """What is left of the differences between groups once the noise of their documents is taken off."""
+        return F.greatest(F.coalesce(F.try_divide(squares - freedom * noise, size), F.lit(0.0)), F.lit(0.0))
 
-    host_share = shrunk("host_good", "host_n", F.col("share"))
+    n, noise = F.col("all_n"), F.coalesce(F.try_divide(F.col("inside"), F.col("all_n") - F.col("all_paths")), F.lit(0.0))
+    between_hosts = F.greatest(F.col("squares") - n * F.col("share") ** 2, F.lit(0.0))
+    levels = corpus.select(
+        "share", noise.alias("noise"),
+        variance(between_hosts, F.col("all_hosts") - 1, n - F.col("host_squares") / n, noise).alias("host_spread"),
+        variance(F.col("between_paths"), F.col("all_paths") - F.col("all_hosts"), n - F.col("path_size"), noise).alias("path_spread"),
+    )
+    host_trust = _trust(F.col("host_n"), F.col("host_spread"), F.col("noise"))
+    path_trust = _trust(F.col("n"), F.col("path_spread"), F.col("noise"))
+    host_share = host_trust * F.col("host_mean") + (1 - host_trust) * F.col("share")
+    path_share = path_trust * F.col("mean") + (1 - path_trust) * host_share
     return (
         paths.join(hosts, F.col("host").eqNullSafe(F.col("of_host")))
-        .join(F.broadcast(corpus))  # one row
-        .select("host", "path", (_log_odds(shrunk("good", "n", host_share)) - _log_odds(F.col("share"))).alias("shift"))
+        .join(F.broadcast(levels))  # one row
+        .select("host", "path", (_log_odds(path_share) - _log_odds(F.col("share"))).alias("shift"))
     )
 
 
 def judge(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:
-    """Every document as ``row``, with its ``text_odds``, ``quality`` (the chance that it is good) and ``kept``.
+    """Every document as ``row``, with its ``text_odds``, ``quality`` (the chance that it is good), ``kept`` and ``toxicity``.
 
-    ``host`` and ``path`` name the columns for the site and the part of it. A null or
+    ``host`` and ``path`` name the columns for the site and the part of it. ``toxicity`` is the chance that a text model
+    fitted on the label ``toxic`` gives, null without that label; it does not decide what is kept. A null or
     empty text is judged like any other. Repeated rows are judged alike. An empty
-    table gives an empty result.
+    table gives an empty result. Each text is scored once; the scored documents are written for the second step.
     """
-    weights = train(docs, labels)
+    targets = ["quality", *({"toxic"} & set(labels.columns))]
+    odds = text_log_odds(F.col("row.text"), *[train(docs, labels, t) for t in targets])
     scored = packed(docs).select(
-        "row",
-        text_log_odds(F.col("row.text"), weights).alias("text_odds"),
-        F.col(f"row.{host}").cast("string").alias("host"),
-        F.col(f"row.{path}").cast("string").alias("path"),
+        "row", odds.alias("odds"), F.col(f"row.{host}").cast("string").alias("host"), F.col(f"row.{path}").cast("string").alias("path")
     )
+    scored = stored(scored, "scored_documents").withColumn("text_odds", F.col("odds")[0])
     shifts = site_shares(scored.select("host", "path", "text_odds"))
     shifts = sized(shifts.select(F.struct("host", "path").alias("site"), "shift"), "site_shares", broadcast_rows=100_000)
     judged = scored.join(shifts, F.struct("host", "path") == F.col("site"), "left")
     quality = _probability(F.col("text_odds") + F.coalesce("shift", F.lit(0.0)))
-    return judged.select("row", "text_odds", quality.alias("quality")).withColumn("kept", F.col("quality") >= THRESHOLD)
+    return judged.select(
+        "row", "text_odds", quality.alias("quality"), (quality >= THRESHOLD).alias("kept"),
+        _probability(F.get("odds", F.lit(1))).alias("toxicity"),
+    )
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -23,6 +23,9 @@ TOLERANCE = 0.01
 #: A host is allowed while its trust is at least this multiple of its distrust.
 LEAST_TRUST = 1.0
 
+#: Domains under which anybody can register a host, as a pattern: general labels below a country's own domain.
+PUBLIC_SUFFIX = r"(ac|co|com|edu|gob|gouv|gov|gv|ltd|me|mil|ne|net|nom|or|org|plc|sch)\.[a-z][a-z]"
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -53,17 +56,20 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
-def host_edges(pages: DataFrame) -> DataFrame:
+def host_edges(pages: DataFrame, public_suffix: str = PUBLIC_SUFFIX) -> DataFrame:
     """Edges between hosts with the number of links: ``source``, ``target``, ``links``.
 
     ``pages`` has ``host`` and ``html``. Besides the links in the pages, a host and
-    the domain above it count as linked both ways, as one owner runs them.
+    the domain above it count as linked both ways, as one owner runs them. A domain that
+    matches ``public_suffix`` has no owner and links nothing.
     """
     found = F.explode(F.regexp_extract_all("html", F.lit(r"""(?i)href\s*=\s*["']?([a-z]+://[^"'\s>]+)"""), F.lit(1)))
     linked = pages.select(F.col("host").alias("source"), found.alias("url")).select("source", url_host(F.col("url")).alias("target"))
     hosts = pages.select("host").union(linked.select("target")).distinct()
     above = F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1)
-    owned = hosts.select(F.col("host").alias("low"), above.alias("high")).where("high != ''")
+    owned = hosts.select(F.col("host").alias("low"), above.alias("high")).where(
+        (F.col("high") != "") & ~F.col("high").rlike(f"^({public_suffix})$")
+    )
     owned = owned.select(F.explode(F.array(F.struct("low", "high"), F.struct(F.col("high").alias("low"), F.col("low").alias("high")))).alias("e"))
     every = linked.union(owned.select("e.low", "e.high")).where("source != '' and target != '' and source != target")
     return every.groupBy("source", "target").agg(F.count("*").alias("links"))
@@ -99,13 +105,14 @@ def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
             return ranks
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], public_suffix: str = PUBLIC_SUFFIX) -> DataFrame:
     """The verdict on every page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust``, ``distrust``.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are not read. A rule
     decides where one applies. Elsewhere the host's ranks do; a host that neither trust
-    nor distrust reaches is allowed, and so is a page without a host. Repeated rows
-    are all judged.
+    nor distrust reaches is allowed, and so is a page without a host. Hosts under one
+    ``public_suffix`` (a pattern; add the domains of hosting services to it) are strangers to each other.
+    Repeated rows are all judged, and an empty table gives an empty result.
     """
     url = F.col("url").cast("string")
     parsed = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), F.col("html").cast("string"))
@@ -116,7 +123,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .groupBy(F.when(F.col("found.verdict") == "allow", "trust").otherwise("distrust").alias("kind"), "host")
         .agg(F.count("*").cast("double").alias("weight"))
     )
-    links = stored(host_edges(parsed), "host_edges")
+    links = stored(host_edges(parsed, public_suffix), "host_edges")
     edges = links.select(F.lit("trust").alias("kind"), "source", "target", "links").union(
         links.select(F.lit("distrust"), F.col("target"), F.col("source"), "links")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import bz2
 import gzip
+import hashlib
 import importlib
 import lzma
 import os
@@ -13,6 +14,9 @@ import tracemalloc
 import urllib.parse
 import zlib
 
+import numpy as np
+import pandas as pd
+
 from casework.llm import decontaminate, quality, secret_scan, url_filter
 from odd_texts import ODD_TEXTS
 
@@ -115,6 +119,33 @@ def test_distrust_reaches_hosts_many_links_away(spark):
     assert {r.verdict for r in url_filter.judge_urls(pages, RULES).collect()} == {"block"}
 
 
+def test_strangers_under_a_public_suffix_share_nothing(spark):
+    rows = [(1, "http://bad.co.uk/", ""), (2, "http://shop.co.uk/", ""), (3, "http://www.bad.co.uk/", ""), (4, "http://a.pages.io/", "")]
+    pages = spark.createDataFrame([*rows, (5, "http://b.pages.io/", "")], "page_id long, url string, html string")
+    rules = [url_filter.Rule("block", "bad.co.uk", "/x"), url_filter.Rule("block", "bad.co.uk", "/"), url_filter.Rule("block", "a.pages.io", "/")]
+    verdicts = lambda **options: {r.page_id: r.verdict for r in url_filter.judge_urls(pages, rules, **options).collect()}
+    assert verdicts() == {1: "block", 2: "allow", 3: "block", 4: "block", 5: "block"}
+    assert verdicts(public_suffix=url_filter.PUBLIC_SUFFIX + "|pages[.]io")[5] == "allow"
+
+
+def test_ranks_equal_a_plain_page_rank(spark):
+    rng = random.Random(4)
+    edges = {(rng.choice("abcdefgh"), rng.choice("abcdefgh")): rng.randint(1, 5) for _ in range(25)}
+    seeds = {"a": 3.0, "b": 1.0}
+    rows = spark.createDataFrame([("k", a, b, n) for (a, b), n in edges.items()], "kind string, source string, target string, links long")
+    found = url_filter.spread(rows, spark.createDataFrame([("k", h, w) for h, w in seeds.items()], "kind string, host string, weight double"))
+    ranks = {h: w / 4 for h, w in seeds.items()}
+    for _ in range(200):
+        passed = {h: (1 - url_filter.DAMPING) * w / 4 for h, w in seeds.items()}
+        for (a, b), n in edges.items():
+            share = n / sum(m for (x, _), m in edges.items() if x == a)
+            passed[b] = passed.get(b, 0) + url_filter.DAMPING * ranks.get(a, 0) * share
+        ranks = passed
+    got = {r.host: r.rank for r in found.collect() if r.rank}
+    assert got.keys() == {h for h, r in ranks.items() if r}
+    assert all(abs(got[h] - ranks[h]) < url_filter.TOLERANCE * 6 for h in got)
+
+
 def test_benchmark_passages_are_found_and_others_left_alone(spark, corpus, odd_corpus):
     rng = random.Random(5)
     words = [f"w{i}" for i in range(3000)]
@@ -151,6 +182,41 @@ def test_quality_on_held_out_documents(spark, data_dir):
     assert sum(r.kept == (r.quality == 1) for r in held_out) / len(held_out) > 0.98
 
 
+def test_shares_shrink_as_in_a_plain_computation(spark):
+    rng = np.random.default_rng(7)
+    scores = pd.DataFrame([
+        (f"h{h}" if h else None, f"p{p}", base + shift + x)
+        for h, base in enumerate(rng.normal(0, 1.5, 12)) for p, shift in enumerate(rng.normal(0, 0.7, 3))
+        for x in rng.normal(0, 1, rng.integers(1, 40))
+    ], columns=["host", "path", "text_odds"])
+    got = {(r.host, r.path): r["shift"] for r in quality.site_shares(spark.createDataFrame(scores)).collect()}
+    x = scores.assign(p=1 / (1 + np.exp(-scores.text_odds)), host=scores.host.fillna("none"))
+    paths, hosts, n, share = x.groupby(["host", "path"]).p, x.groupby("host").p, len(x), x.p.mean()
+    noise = ((x.p - paths.transform("mean")) ** 2).sum() / (n - paths.ngroups)
+    size = {k: (g.size() ** 2) for k, g in (("path", paths), ("host", hosts))}
+    between = lambda a, b, freedom, weight: max(0, (((a - b) ** 2).sum() - freedom * noise) / weight)
+    host_spread = between(hosts.transform("mean"), share, hosts.ngroups - 1, n - size["host"].sum() / n)
+    inner = (size["path"].groupby("host").sum() / hosts.size()).sum()
+    path_spread = between(paths.transform("mean"), hosts.transform("mean"), paths.ngroups - hosts.ngroups, n - inner)
+    logit = lambda p: np.log(p / (1 - p))
+    assert host_spread > 0 and path_spread > 0
+    for (host, path), own in paths:
+        above = hosts.get_group(host)
+        a, b = (len(g) * s / (len(g) * s + noise) for g, s in ((above, host_spread), (own, path_spread)))
+        want = b * own.mean() + (1 - b) * (a * above.mean() + (1 - a) * share)
+        assert abs(got[None if host == "none" else host, path] - logit(want) + logit(share)) < 1e-6
+
+
+def test_toxic_texts_get_a_chance_of_their_own(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    judged = quality.judge(docs, labels.where("doc_id % 2 = 0")).select("row.doc_id", "toxicity")
+    held_out = judged.join(labels.where("doc_id % 2 = 1"), "doc_id").toPandas()
+    ranks, toxic = held_out.toxicity.rank(), held_out.toxic == 1
+    better = (ranks[toxic].sum() - toxic.sum() * (toxic.sum() + 1) / 2) / (toxic.sum() * (~toxic).sum())
+    print("toxic above others:", better)
+    assert better > 0.5
+
+
 def test_quality_bears_odd_rows_and_missing_labels(spark, corpus, odd_corpus):
     none = spark.createDataFrame([], "doc_id long, quality int")
     assert quality.good_documents(odd_corpus, none).count() == len(ODD_TEXTS) + 3
@@ -167,3 +233,5 @@ def test_pipeline_keeps_clean_documents_once(spark, data_dir):
     result = pipeline.run(spark, root).collect()
     assert result and len({r.doc_id for r in result}) == len(result) < docs.count()
     assert all(r.ids for r in result)
+    texts = {r.doc_id: hashlib.sha256(r.text.encode()).hexdigest() for r in docs.where("text is not null").collect()}
+    assert all(r.decoded_sha256 == texts[r.doc_id] for r in result)
