@@ -1,6 +1,6 @@
 """Document quality from the text itself and from the site it comes from.
 
-A logistic model judges each text by its make-up. Sites then lend their
+A logistic model judges each text by its make-up and by words that go with a label. Sites then lend their
 experience: the expected share of good documents of a host shrinks towards that of
 the whole corpus, and the share of a path towards that of its host, the more so the
 fewer documents they have. How strongly is learnt from the corpus: where sites differ
@@ -10,7 +10,9 @@ little, even large ones shrink. Both pieces of evidence add up as log odds.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,6 +26,10 @@ TRAINING_ROWS = 20_000
 #: Documents less likely to be good than this are rejected.
 THRESHOLD = 0.5
 
+#: Labelled documents that must hold a word, and how clearly (in standard deviations) it must go with a label, for it to count.
+WORD_DOCUMENTS, WORD_CLARITY = 5, 5.0
+
+_NO_LETTERS = str.maketrans(dict.fromkeys(string.punctuation, " "))
 _GROUPS = [string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\n\r\t\v\f", *string.punctuation]
 
 
@@ -45,9 +51,35 @@ def text_features(text: str) -> np.ndarray:
     )
 
 
-def _features(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for batch in texts:
-        yield batch.map(lambda text: text_features(text).tolist())
+def words_of(text: str) -> set[str]:
+    return set(text.lower().translate(_NO_LETTERS).split())
+
+
+class TextModel(NamedTuple):
+    """Log odds for texts: ``weights`` for their make-up and for what their ``telling`` words say together."""
+
+    weights: np.ndarray
+    telling: dict[str, float]
+
+    def log_odds(self, features: np.ndarray, words: set[str]) -> float:
+        said = sum(self.telling[w] for w in self.telling.keys() & words)
+        return float(features @ self.weights[:-1] + said * self.weights[-1])
+
+
+def telling_words(texts: Sequence[set[str]], label: np.ndarray) -> dict[str, float]:
+    """Words that go clearly with one label, with the log ratio of their frequencies."""
+    ones, total = Counter(), Counter()
+    for words, y in zip(texts, label):
+        total.update(words)
+        if y:
+            ones.update(words)
+    n, share, found = len(label), label.mean(), {}
+    for word, k in total.items():
+        if k >= WORD_DOCUMENTS:
+            expected, odd = k * share, k * share * (1 - share) * (1 - k / n)
+            if abs(ones[word] - expected) > WORD_CLARITY * np.sqrt(odd):
+                found[word] = np.log((ones[word] + 0.5) / (n * share + 1)) - np.log((k - ones[word] + 0.5) / (n * (1 - share) + 1))
+    return found
 
 
 def fit(features: np.ndarray, good: np.ndarray, ridge: float = 0.1, steps: int = 30) -> np.ndarray:
@@ -64,7 +96,7 @@ def fit(features: np.ndarray, good: np.ndarray, ridge: float = 0.1, steps: int =
     return weights
 
 
-def train(docs: DataFrame, labels: DataFrame, target: str = "quality", rows: int = TRAINING_ROWS) -> np.ndarray:
+def train(docs: DataFrame, labels: DataFrame, target: str = "quality", rows: int = TRAINING_ROWS) -> TextModel:
     """Fit a text model on labelled documents.
 
     ``labels`` has ``doc_id`` and ``target`` (1 or 0; others are ignored). At
@@ -75,20 +107,27 @@ def train(docs: DataFrame, labels: DataFrame, target: str = "quality", rows: int
     chosen = labels.where(F.col("doc_id").isNotNull() & F.col(target).isin(0, 1)).select(F.col("doc_id").cast("long"), F.col(target).alias("y"))
     chosen = F.broadcast(chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "y").limit(rows))  # ids and labels only
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty(F.col("text")).alias("text"))
-    once = texts.join(chosen, "doc_id").dropDuplicates(["doc_id"])
-    sample = once.select(F.pandas_udf(_features, "array<double>")("text").alias("x"), "y").toPandas()
+
+    def describe(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in texts:
+            yield pd.DataFrame({"x": [text_features(t).tolist() for t in batch], "words": [sorted(words_of(t)) for t in batch]})
+
+    described = F.pandas_udf(describe, "x array<double>, words array<string>")("text").alias("d")
+    sample = texts.join(chosen, "doc_id").dropDuplicates(["doc_id"]).select(described, "y").select("d.*", "y").toPandas()
     if sample.empty:
-        return np.zeros(len(text_features("")))
-    return fit(np.array(sample["x"].tolist()), sample["y"].to_numpy(dtype=float))
+        return TextModel(np.zeros(len(text_features("")) + 1), {})
+    label, words = sample["y"].to_numpy(dtype=float), [set(w) for w in sample["words"]]
+    telling = telling_words(words, label)
+    said = [sum(telling[w] for w in telling.keys() & own) for own in words]
+    return TextModel(fit(np.column_stack([np.array(sample["x"].tolist()), said]), label), telling)
 
 
-def text_log_odds(text: Column, *models: np.ndarray) -> Column:
+def text_log_odds(text: Column, *models: TextModel) -> Column:
     """The log odds that each of the text ``models`` gives for a document, as an array."""
-    weights = np.stack(models, axis=1)
 
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield batch.map(lambda x: (text_features(x) @ weights).tolist())
+            yield pd.Series([[m.log_odds(x, words) for m in models] for x, words in ((text_features(t), words_of(t)) for t in batch)])
 
     return F.pandas_udf(score, "array<double>")(text_or_empty(text))
 

@@ -213,8 +213,7 @@ def test_toxic_texts_get_a_chance_of_their_own(spark, data_dir):
     held_out = judged.join(labels.where("doc_id % 2 = 1"), "doc_id").toPandas()
     ranks, toxic = held_out.toxicity.rank(), held_out.toxic == 1
     better = (ranks[toxic].sum() - toxic.sum() * (toxic.sum() + 1) / 2) / (toxic.sum() * (~toxic).sum())
-    print("toxic above others:", better)
-    assert better > 0.5
+    assert better > 0.95
 
 
 def test_quality_bears_odd_rows_and_missing_labels(spark, corpus, odd_corpus):
