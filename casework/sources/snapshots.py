@@ -79,9 +79,9 @@ class SnapshotWriter:
         self.staging = f"{parent}/_staging-{uuid.uuid4().hex}"
         self.tables: list[str] = []
 
-    def write(self, name: str, df: DataFrame, mode: str = "errorifexists") -> str:
+    def write(self, name: str, df: DataFrame, mode: str = "errorifexists", by: Sequence[str] = ()) -> str:
         path = f"{self.staging}/{name}.parquet"
-        df.write.mode(mode).parquet(path)
+        df.write.mode(mode).partitionBy(*by).parquet(path)
         self.tables.append(name)
         return path
 

@@ -9,11 +9,13 @@ the merge of that log, which equals the batch merge over all versions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casework.operators.integrity import union_all
 from casework.plans.cases import CURRENT_CASES_SQL, current_cases, latest_version
-from casework.plans.reports import MONTHLY_REPORT_ALL_MONTHS_SQL, monthly_report_all_months
+from casework.plans.department_load import FIRST_MONTH, LAST_MONTH
+from casework.plans.reports import METRICS, MONTHLY_REPORT_ALL_MONTHS_SQL, month_grid
 from casework.sources.snapshots import SnapshotWriter
 from casework.streaming.feeds import BatchLog, committed_versions, read_stream, run_to_end
 
@@ -105,38 +107,58 @@ def _report_stream(spark: SparkSession, root: str, max_files_per_trigger: int |
 
 
 _REPORT_FIELDS = ("recorded_at", "has_second", "first", "second", "tid")
+#: Folders that the keys of the report log are dealt into; a micro-batch reads those of its own keys.
+_SHARDS = 16
 
 
 def _merge_report_rows(logged: DataFrame) -> DataFrame:
     return (
-        logged.groupBy("kind", "key")
+        logged.groupBy("kind", "key", "shard")
         .agg(F.max(F.struct(*_REPORT_FIELDS)).alias("v"), F.max("batch").alias("batch"))
-        .select("kind", "key", *[F.col(f"v.{c}").alias(c) for c in _REPORT_FIELDS], "batch")
+        .select("kind", "key", *[F.col(f"v.{c}").alias(c) for c in _REPORT_FIELDS], "batch", "shard")
     )
 
 
-def report_from_log(spark: SparkSession, logged: DataFrame) -> DataFrame:
-    """The all-months report over the merged report log."""
-    latest = logged.groupBy("kind", "key").agg(F.max(F.struct(*_REPORT_FIELDS)).alias("v"))
+def _contributions(rows: DataFrame, sign: int) -> DataFrame:
+    """What the latest versions in ``rows`` add to the report, or (``sign`` -1) take away: ``year``, ``month``, ``figure``, ``amount``.
 
-    def kind(name: str) -> DataFrame:
-        return latest.where(F.col("kind") == name)
-
-    cases = current_cases(
-        kind("case").select(
-            F.col("key").alias("case_id"),
-            F.col("v.first").alias("open_date"),
-            F.col("v.second").alias("close_date"),
-            F.col("v.tid").alias("investigation_tid"),
-            F.lit(None).cast("array<bigint>").alias("assigned_staff"),
-            F.col("v.recorded_at").alias("recorded_at"),
-        )
-    )
-    evidence = kind("evidence").select(F.col("key").alias("evidence_id"), F.col("v.first").alias("collection_date"))
-    analyses = kind("analysis").select(F.col("key").alias("analysis_id"), F.col("v.first").alias("analysis_date"))
-    staff = kind("staff").select(F.col("key").alias("personnel_id"), F.col("v.first").alias("end_date"))
-    warrants = kind("warrant").select(F.col("key").alias("warrant_id"), F.col("v.first").alias("issue_date"))
-    return monthly_report_all_months(spark, cases, evidence, analyses, staff, warrants)
+    Staff who have not left count without a month. The days of closed cases are summed up for their mean.
+    """
+    def figure(when: Column, name: str, date: str | None = None, amount: Column | int = 1) -> Column:
+        day = F.col(date) if date else F.lit(None).cast("date")
+        value = amount if isinstance(amount, Column) else F.lit(amount)
+        return F.when(when, F.struct(
+            F.year(day).alias("year"), F.month(day).alias("month"), F.lit(name).alias("figure"), (sign * value).cast("bigint").alias("amount")
+        ))
+
+    is_case, dated = F.col("kind") == "case", F.col("first").isNotNull()
+    closed = is_case & dated & F.col("second").isNotNull()
+    figures = [
+        figure(is_case & dated, "opened", "first"),
+        figure(closed, "closed", "second"),
+        figure(closed, "days", "second", F.datediff("second", "first")),
+        figure((F.col("kind") == "evidence") & dated, "collected", "first"),
+        figure((F.col("kind") == "analysis") & dated, "analyzed", "first"),
+        figure((F.col("kind") == "warrant") & dated, "issued", "first"),
+        figure((F.col("kind") == "staff") & ~dated, "active"),
+    ]
+    return rows.select(F.explode(F.array_compact(F.array(*figures))).alias("f")).select("f.*")
+
+
+def _sums(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("year", "month", "figure").agg(F.sum("amount").alias("amount"))
+
+
+def report_from_sums(spark: SparkSession, sums: DataFrame) -> DataFrame:
+    """The report over every month, from the sums kept for it."""
+    figures = ["opened", "closed", "collected", "analyzed", "issued", "days"]
+    by_month = sums.where("month is not null").groupBy("year", "month").pivot("figure", figures).agg(F.sum("amount"))
+    active = sums.where("figure = 'active'").agg(F.coalesce(F.sum("amount"), F.lit(0))).scalar()
+    months = month_grid(spark, FIRST_MONTH, LAST_MONTH).join(by_month, ["year", "month"], "left").fillna(0, figures[:5])
+    mean = F.when(F.col("closed") > 0, F.round(F.col("days") / F.col("closed"), 0))
+    values = dict(zip(METRICS, [F.col("opened"), F.col("closed"), F.col("collected"), F.col("analyzed"), active, F.col("issued"), mean]))
+    pairs = [F.struct(F.lit(name).alias("metric"), value.cast("bigint").alias("v")) for name, value in values.items()]
+    return months.select("year", "month", F.explode(F.array(*pairs)).alias("m")).select("year", "month", "m.metric", "m.v")
 
 
 def stream_monthly_report(
@@ -150,18 +172,31 @@ def stream_monthly_report(
     """Keep the all-months report current as the five feeds arrive; resumable from ``work``.
 
     The state store keeps the latest version of every case and one copy of every
-    other id. After every micro-batch the changed keys are logged, the report is
-    recomputed from the compacted log and published as a new version, so readers
-    always see a complete report; the newest version is returned.
+    other id. For each key that a micro-batch changes, the version before is looked up
+    in the log; what it had added to its months is taken away, and what the new one adds
+    is put in. So the work follows the changed keys, not the history. The sums and the
+    report are published as a new version after every micro-batch; the newest report is returned.
     """
     stream = _report_stream(spark, root, max_files_per_trigger)
     latest = stream.groupBy("kind", "key").agg(F.max(F.struct(*_REPORT_FIELDS)).alias("v"))
-    log = BatchLog(spark, f"{work}/report_log", _merge_report_rows, compact_every)
+    log = BatchLog(spark, f"{work}/report_log", _merge_report_rows, compact_every, by=["shard"])
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch.select("kind", "key", *[F.col(f"v.{c}").alias(c) for c in _REPORT_FIELDS]), batch_id)
+        shard = F.pmod(F.xxhash64("kind", "key"), F.lit(_SHARDS)).cast("int")
+        rows = batch.select("kind", "key", *[F.col(f"v.{c}").alias(c) for c in _REPORT_FIELDS], shard.alias("shard"))
+        log.write(rows.repartition("shard"), batch_id)
+        new = spark.read.option("basePath", log.path).parquet(f"{log.path}/batch={batch_id}")
+        parts, before = [_contributions(new, 1)], log.read(before=batch_id)
+        if before is not None:
+            shards = [row.shard for row in new.select("shard").distinct().collect()]
+            old = before.where(F.col("shard").isin(shards)).join(new.select("kind", "key"), ["kind", "key"], "left_semi")
+            parts.append(_contributions(_merge_report_rows(old), -1))
+        earlier = [v for v in committed_versions(spark, f"{work}/report", "v") if v < batch_id]
+        if earlier:
+            parts.append(spark.read.parquet(f"{work}/report/v{earlier[-1]:08d}/sums.parquet"))
         writer = SnapshotWriter(spark, f"{work}/report/v{batch_id:08d}")
-        writer.write("report", report_from_log(spark, log.read()))
+        sums = spark.read.parquet(writer.write("sums", _sums(union_all(parts)).coalesce(1)))  # a few rows for each month
+        writer.write("report", report_from_sums(spark, sums))
         writer.publish(replay=True)
 
     run_to_end(latest, f"{work}/checkpoint/report", refresh, trigger_every=trigger_every)

@@ -11,7 +11,7 @@ carrying a higher batch id), so the merge is a max per key.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -39,8 +39,8 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     return reader.option("basePath", root).parquet(path + "*")
 
 
-def write_batch(df: DataFrame, log: str, batch_id: int) -> None:
-    """Write one micro-batch's output to its own folder, once.
+def write_batch(df: DataFrame, log: str, batch_id: int, by: Sequence[str] = ()) -> None:
+    """Write one micro-batch's output to its own folder, once, with a sub-folder for each value of ``by``.
 
     The rows are written to a private staging folder and renamed into
     ``batch=<id>`` in one step. A micro-batch replayed after a restart finds its
@@ -57,7 +57,7 @@ def write_batch(df: DataFrame, log: str, batch_id: int) -> None:
             raise FileExistsError(f"{target} was written by another streaming query; give this one its own work folder")
         return
     staging = f"{log.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    df.write.parquet(staging)
+    df.write.partitionBy(*by).parquet(staging)
     jvm = spark.sparkContext._jvm
     src, dst = jvm.org.apache.hadoop.fs.Path(staging), jvm.org.apache.hadoop.fs.Path(target)
     fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -112,14 +112,18 @@ class BatchLog:
     base and the deltas after it, is written under ``<path>/_base`` and published
     by one rename, so a read touches one base and at most ``compact_every``
     deltas however long the stream has run. ``merge`` must keep a ``batch``
-    column and be idempotent: merging merged rows again changes nothing.
+    column and be idempotent: merging merged rows again changes nothing. Readers that filter by
+    the columns ``by`` read only the folders with those values.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], compact_every: int = 20):
+    def __init__(
+        self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], compact_every: int = 20, by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.merge = merge
         self.compact_every = compact_every
+        self.by = by
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -130,7 +134,7 @@ class BatchLog:
         return committed_versions(self.spark, folder, prefix)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        write_batch(df, self.path, batch_id)
+        write_batch(df, self.path, batch_id, self.by)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact(batch_id)
 
@@ -165,7 +169,7 @@ class BatchLog:
         writer = SnapshotWriter(self.spark, f"{self.path}/_base/v={batch_id}")
         if path_exists(self.spark, writer.target):
             return
-        writer.write("rows", self.merge(logged))
+        writer.write("rows", self.merge(logged), by=self.by)
         fs, jvm = self._fs()
         staging = jvm.org.apache.hadoop.fs.Path(f"{writer.staging}/rows.parquet")
         target = jvm.org.apache.hadoop.fs.Path(writer.target)
