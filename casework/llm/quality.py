@@ -66,20 +66,21 @@ class TextModel(NamedTuple):
         return float(features @ self.weights[:-1] + said * self.weights[-1])
 
 
-def telling_words(texts: Sequence[set[str]], label: np.ndarray) -> dict[str, float]:
-    """Words that go clearly with one label, with the log ratio of their frequencies."""
-    ones, total = Counter(), Counter()
-    for words, y in zip(texts, label):
-        total.update(words)
-        if y:
-            ones.update(words)
-    n, share, found = len(label), label.mean(), {}
-    for word, k in total.items():
-        if k >= WORD_DOCUMENTS:
-            expected, odd = k * share, k * share * (1 - share) * (1 - k / n)
-            if abs(ones[word] - expected) > WORD_CLARITY * np.sqrt(odd):
-                found[word] = np.log((ones[word] + 0.5) / (n * share + 1)) - np.log((k - ones[word] + 0.5) / (n * (1 - share) + 1))
-    return found
+def telling_words(sample: DataFrame) -> dict[str, float]:
+    """Words of ``text`` that go clearly with one value of ``y``, with the log ratio of their frequencies.
+
+    The words are counted where the texts are; only the telling ones reach the driver.
+    """
+    n, ones = sample.agg(F.count("*"), F.sum("y")).first()
+    if not ones or ones == n:
+        return {}
+    split = F.pandas_udf(lambda texts: texts.map(lambda t: sorted(words_of(t))), "array<string>")
+    share, k, own = ones / n, F.col("k"), F.col("own")
+    odd = F.sqrt(k * share * (1 - share) * (1 - k / n))
+    ratio = F.log((own + 0.5) / (ones + 1)) - F.log((k - own + 0.5) / (n - ones + 1))
+    counts = sample.select(F.explode(split("text")).alias("word"), "y").groupBy("word").agg(F.count("*").alias("k"), F.sum("y").alias("own"))
+    clear = counts.where((k >= WORD_DOCUMENTS) & (F.abs(own - k * share) > WORD_CLARITY * odd))
+    return {row.word: row.ratio for row in clear.select("word", ratio.alias("ratio")).collect()}
 
 
 def fit(features: np.ndarray, good: np.ndarray, ridge: float = 0.1, steps: int = 30) -> np.ndarray:
@@ -108,18 +109,17 @@ def train(docs: DataFrame, labels: DataFrame, target: str = "quality", rows: int
     chosen = F.broadcast(chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "y").limit(rows))  # ids and labels only
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty(F.col("text")).alias("text"))
 
-    def describe(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    sample = stored(texts.join(chosen, "doc_id").dropDuplicates(["doc_id"]).select("text", "y"), "training_texts")
+    telling = telling_words(sample)
+
+    def describe(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield pd.DataFrame({"x": [text_features(t).tolist() for t in batch], "words": [sorted(words_of(t)) for t in batch]})
+            yield batch.map(lambda t: [*text_features(t), sum(telling[w] for w in telling.keys() & words_of(t))])
 
-    described = F.pandas_udf(describe, "x array<double>, words array<string>")("text").alias("d")
-    sample = texts.join(chosen, "doc_id").dropDuplicates(["doc_id"]).select(described, "y").select("d.*", "y").toPandas()
-    if sample.empty:
+    described = sample.select(F.pandas_udf(describe, "array<double>")("text").alias("x"), "y").toPandas()
+    if described.empty:
         return TextModel(np.zeros(len(text_features("")) + 1), {})
-    label, words = sample["y"].to_numpy(dtype=float), [set(w) for w in sample["words"]]
-    telling = telling_words(words, label)
-    said = [sum(telling[w] for w in telling.keys() & own) for own in words]
-    return TextModel(fit(np.column_stack([np.array(sample["x"].tolist()), said]), label), telling)
+    return TextModel(fit(np.array(described["x"].tolist()), described["y"].to_numpy(dtype=float)), telling)
 
 
 def text_log_odds(text: Column, *models: TextModel) -> Column:
