@@ -13,6 +13,7 @@ import random
 import tracemalloc
 import urllib.parse
 import zlib
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -173,6 +174,37 @@ def test_benchmark_passages_with_moved_parts_are_found(spark, corpus):
     assert (got.first_word, got.similarity) == (100, 51 / 59)
 
 
+def test_the_same_windows_as_comparing_all(spark, corpus):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(40)]
+    items = [rng.choices(words, k=n) for n in (3, 12, 30, 30, 45)]
+    texts = [items[0], items[3][4:]]
+    for _ in range(60):
+        text = rng.choices(words, k=rng.randrange(30))
+        for item in rng.choices(items, k=2):
+            part = [rng.choice(words) if rng.random() < 0.02 else w for w in item]
+            turn = rng.choice([0, 0, len(part) // 2])
+            text += part[turn:] + part[:turn] + rng.choices(words, k=rng.randrange(5))
+        texts.append(text)
+
+    def shingles(x):
+        return [tuple(x[i : i + 5]) for i in range(max(1, len(x) - 4))]
+
+    expected = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            own, all_of = Counter(shingles(item)), shingles(text)
+            for start in range(len(all_of)):
+                window = Counter(all_of[start : start + own.total()])
+                found = (window & own).total() / (window | own).total()
+                if found >= 0.8:
+                    expected[d, i] = max(expected.get((d, i), 0), found)
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = decontaminate.contaminated_windows(corpus([(d, " ".join(x)) for d, x in enumerate(texts)]), benchmark).collect()
+    assert len(expected) > 40
+    assert {(r.id, r.item_id): r.similarity for r in found} == expected
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
