@@ -26,6 +26,7 @@ from casework.plans import numbered_inserts as N
 from casework.plans import reports as R
 from casework.plans import staff as S
 from casework.plans import warrants as W
+from casework.plans import word_index as I
 from casework.sources import CaseTables
 from casework.sources.snapshots import new_run_dir
 
@@ -355,6 +356,21 @@ def onboard_staff_batch(spark: SparkSession, root: str) -> DataFrame:
     return N.onboard_staff_batch(spark, db.personnel, db.staff_role, db.department, new_run_dir(spark, "onboard_staff_batch"))
 
 
+def closure_survival_by_crime(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    return K.closure_survival_by_crime(db.case_dates, db.crime_type, as_of=REPORT_DATE)
+
+
+def evidence_warrant_cover(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    return W.evidence_warrant_cover(db.evidence_items, db.warrant)
+
+
+def case_word_index(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    return I.case_word_index(db.case_event, db.lab_analysis)
+
+
 def assign_event_ids(spark: SparkSession, root: str) -> DataFrame:
     return A.assign_event_ids(_db(spark, root).case_event)
 

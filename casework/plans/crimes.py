@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casework.functions import days_between, fold
 from casework.functions.cases import CLOSED, OPEN
+from casework.functions.times import as_date
 from casework.plans.cases import with_current_cases_sql, case_labels, with_status
 
 
@@ -120,3 +123,49 @@ FROM fe JOIN current_cases c ON c.case_id = fe.case_id
 JOIN crime_type t ON t.case_id = fe.case_id AND t.crime_type IS NOT NULL
 ORDER BY fe.case_id
 """)
+
+
+def closure_survival_by_crime(cases: DataFrame, crime_type: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Per label, the estimated share of cases still open after so many days: (crime_type, days, at_risk, closed, share_open).
+
+    A mean over closed cases alone looks too short, since the slow ones are still open. Here a case that
+    is not closed by ``as_of`` counts as open for as long as it has been watched (Kaplan-Meier estimate). Cases
+    that close before they open are left out. There is a row for each number of days after which a case of the label was closed.
+
+    Cases are counted per label and day before the running sums, so a frequent label costs no
+    more than the number of its distinct days.
+    """
+    today = as_date(as_of)
+    ended = F.coalesce(F.col("close_date") <= today, F.lit(False))
+    watched = cases.where((F.col("open_date") <= today) & (F.col("close_date").isNull() | (F.col("close_date") >= F.col("open_date")))).select(
+        "case_id", days_between(F.when(ended, F.col("close_date")).otherwise(today), "open_date").alias("days"), ended.cast("long").alias("ended")
+    )
+    by_days = watched.join(case_labels(crime_type), "case_id").groupBy("crime_type", "days").agg(
+        F.count(F.lit(1)).alias("cases"), F.sum("ended").alias("closed")
+    )
+    label = Window.partitionBy("crime_type")
+    still_open = F.product(1 - F.col("closed") / F.col("at_risk"))
+    return (
+        by_days.withColumn("at_risk", F.sum("cases").over(label.orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, 0)))
+        .where("closed > 0")
+        .select(
+            "crime_type", "days", "at_risk", "closed",
+            still_open.over(label.orderBy("days").rowsBetween(Window.unboundedPreceding, 0)).alias("share_open"),
+        )
+    )
+
+
+CLOSURE_SURVIVAL_BY_CRIME_SQL = with_current_cases_sql("""
+, watched AS (
+  SELECT DISTINCT c.case_id, lower(trim(t.crime_type)) AS crime_type,
+         coalesce(c.close_date <= DATE '2026-07-01', false) AS ended,
+         date_diff('day', c.open_date, least(coalesce(c.close_date, DATE '2026-07-01'), DATE '2026-07-01')) AS days
+  FROM current_cases c JOIN crime_type t ON t.case_id = c.case_id AND t.crime_type IS NOT NULL
+  WHERE c.open_date <= DATE '2026-07-01' AND (c.close_date IS NULL OR c.close_date >= c.open_date)),
+steps AS (
+  SELECT e.crime_type, e.days,
+         (SELECT count(*) FROM watched w WHERE w.crime_type = e.crime_type AND w.days >= e.days) AS at_risk, count(*) AS closed
+  FROM watched e WHERE e.ended GROUP BY e.crime_type, e.days)
+SELECT crime_type, days, at_risk, closed, product(1 - closed / at_risk) OVER (PARTITION BY crime_type ORDER BY days) AS share_open
+FROM steps
+""")

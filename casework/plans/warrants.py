@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casework.functions import fold
@@ -158,3 +158,40 @@ SELECT c.case_id, c.case_status, count(DISTINCT v.warrant_id) AS n_valid,
 FROM v JOIN current_cases c ON c.case_id = v.case_id
 GROUP BY c.case_id, c.case_status
 """)
+
+
+def evidence_warrant_cover(evidence_items: DataFrame, warrant: DataFrame) -> DataFrame:
+    """Whether a warrant of the case was in force when an item was collected: (evidence_id, case_id, collection_date, warrant_cover).
+
+    The cover is 'in force', else 'expired' if a warrant had been issued by that day, 'not yet
+    issued' if all came later, or 'no warrant'; it is null without a collection day. Warrants without an expiry don't count.
+
+    Items never meet the single warrants of their case. Of the warrants issued up to a day, the one that
+    expires last decides, so a running maximum over the days of a case is enough, however many items and warrants it has.
+    """
+    items = evidence_items.groupBy("evidence_id").agg(F.max(F.struct("case_id", "collection_date")).alias("i")).select("evidence_id", "i.*")
+    collected = evidence_items.where("collection_date is not null").select("case_id", F.col("collection_date").alias("day"), F.lit(None).cast("date").alias("expiry"))
+    issued = warrant.where("case_id is not null and exp_date is not null").select("case_id", F.col("issue_date").alias("day"), F.col("exp_date").alias("expiry"))
+    case = Window.partitionBy("case_id")
+    latest = F.max("expiry").over(case.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    cover = (
+        F.when(latest >= F.col("day"), "in force")
+        .when(latest.isNotNull(), "expired")
+        .when(F.max("expiry").over(case).isNotNull(), "not yet issued")
+        .otherwise("no warrant")
+    )
+    days = collected.unionByName(issued).groupBy("case_id", "day").agg(F.max("expiry").alias("expiry"))
+    covers = days.select("case_id", F.col("day").alias("collection_date"), cover.alias("warrant_cover"))
+    return items.join(covers, ["case_id", "collection_date"], "left").select("evidence_id", "case_id", "collection_date", "warrant_cover")
+
+
+EVIDENCE_WARRANT_COVER_SQL = """
+WITH w AS (SELECT * FROM warrant WHERE exp_date IS NOT NULL)
+SELECT evidence_id, case_id, collection_date,
+       CASE WHEN collection_date IS NULL THEN NULL
+            WHEN EXISTS (SELECT 1 FROM w WHERE w.case_id = e.case_id AND e.collection_date BETWEEN w.issue_date AND w.exp_date) THEN 'in force'
+            WHEN EXISTS (SELECT 1 FROM w WHERE w.case_id = e.case_id AND w.issue_date <= e.collection_date) THEN 'expired'
+            WHEN EXISTS (SELECT 1 FROM w WHERE w.case_id = e.case_id) THEN 'not yet issued'
+            ELSE 'no warrant' END AS warrant_cover
+FROM (SELECT DISTINCT evidence_id, case_id, collection_date FROM evidence_items) e
+"""
