@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casework.plans import admission as A
 from casework.plans import audits as U
 from casework.plans import cases as C
+from casework.plans import codes as O
 from casework.plans import constrained_load as L
 from casework.plans import crimes as K
 from casework.plans import department_load as D
@@ -371,6 +372,10 @@ def case_word_index(spark: SparkSession, root: str) -> DataFrame:
     return I.case_word_index(db.case_event, db.lab_analysis)
 
 
+def standardise_codes(spark: SparkSession, root: str) -> DataFrame:
+    return O.standardise_codes(spark, _tables(spark, root, tuple(O.CODED_COLUMNS)), new_run_dir(spark, "standardise_codes"))
+
+
 def assign_event_ids(spark: SparkSession, root: str) -> DataFrame:
     return A.assign_event_ids(_db(spark, root).case_event)
 

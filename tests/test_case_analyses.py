@@ -1,4 +1,4 @@
-"""Survival of open cases, warrant cover of evidence and the word index, against plain loops. All rows are made up."""
+"""Survival of open cases, warrant cover of evidence, the word index and official codes, against plain loops. All rows are made up."""
 
 from __future__ import annotations
 
@@ -7,9 +7,9 @@ import random
 
 import pytest
 
-from casework.plans import crimes, warrants, word_index
+from casework.plans import codes, crimes, warrants, word_index
 
-from tables import D, T, frame
+from tables import D, T, empty_tables, frame
 
 
 def test_open_cases_count_for_as_long_as_they_are_watched(spark):
@@ -53,3 +53,17 @@ def test_word_index_counts_texts_and_mentions(spark):
     assert set(map(tuple, got)) == {
         ("red", 7, 2, 3), ("car", 7, 2, 2), ("door", 7, 1, 1), ("caf\u00e9", 7, 1, 1), ("n", 7, 1, 1), ("42", 7, 1, 1), ("a", 7, 1, 1), ("red", 8, 1, 1),
     }
+
+
+def test_codes_get_their_official_spelling_once(spark, tmp_path):
+    stored = [" SEARCH", "Search", "device search ", "Raid", None]
+    issued = [(n, kind, D(2021, 1, 1), None, 1) for n, kind in enumerate(stored)]
+    before = empty_tables(spark) | {
+        "warrant": frame(spark, "warrant", issued), "crime_type": frame(spark, "crime_type", [(1, " Theft"), (1, "theft"), (2, None)]),
+    }
+    report = {r.table_name: tuple(r)[2:] for r in codes.standardise_codes(spark, before, str(tmp_path / "first")).collect()}
+    assert len(report) == 8 and report["warrant"] == (2, 1) and report["crime_type"] == (1, 0) and report["judge"] == (0, 0)
+    after = {t: spark.read.parquet(str(tmp_path / "first" / f"{t}.parquet")) for t in codes.CODED_COLUMNS}
+    assert [r.warrant_type for r in after["warrant"].orderBy("warrant_id").collect()] == ["Search", "Search", "Device Search", "Raid", None]
+    again = codes.standardise_codes(spark, after, str(tmp_path / "second")).collect()
+    assert {r.rows_changed for r in again} == {0}
