@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from casework.llm import bpe_codec, token_counts, token_files
 from casework.llm.pretokens import PATTERN
-from casework.llm.texts import tokenizer_file
+from casework.llm.texts import SLICE_BYTES, map_batches, tokenizer_file
 from odd_texts import ODD_TEXTS
 
 RANKS = tokenizer_file("byte_bpe_50k.tiktoken")
@@ -56,6 +56,15 @@ def test_documents_return_unchanged(odd_corpus):
     assert sorted(bytes(r.decoded) for r in coded) == sorted((t or "").encode() for t in [*ODD_TEXTS, "one", "no id", None])
 
 
+def test_large_batches_are_converted_in_small_slices(corpus):
+    def size(batch):
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array([batch.nbytes] * batch.num_rows)], ["id", "bytes"])
+
+    docs = corpus([(i, "many words " * 50_000) for i in range(12)]).coalesce(1)
+    got = map_batches(docs.select("doc_id", "text"), size, "id long, bytes long").collect()
+    assert [r.id for r in got] == list(range(12)) and max(r.bytes for r in got) <= SLICE_BYTES
+
+
 def test_token_files_hold_the_stream_in_order(spark, odd_corpus, scratch):
     token_files.write_token_files(odd_corpus, f"{scratch}/tokens", WORD_JSON, end_id=1)
     index = sorted(token_files.token_index(spark, f"{scratch}/tokens").collect(), key=lambda r: r.start)
