@@ -45,30 +45,18 @@ def rewrite_keys(df: DataFrame, column: str, mapping: DataFrame, flag: str = "_c
 def remove_list_elements(df: DataFrame, row_key: Sequence[str], list_col: str, doomed: DataFrame, id_col: str) -> DataFrame:
     """Remove doomed ids from a list column, keeping the order of the other elements.
 
-    ``row_key`` must identify a row's content (rows equal in it are copies). Only
-    rows that hold a doomed id are rebuilt: their lists are exploded with
-    positions, the doomed ids anti-joined away and the survivors collected back
-    in position order per row key. All other rows pass through untouched, and
-    copies keep their multiplicity.
+    ``row_key`` must identify a row's content (rows equal in it are copies). Only the
+    doomed ids that a row holds are gathered per row key and taken out of its list;
+    all other rows pass through untouched, and copies keep their multiplicity.
     """
     keys = list(row_key)
     doomed_ids = doomed.select(F.col(id_col).alias("_elem")).distinct()
-    exploded = df.select(*keys, F.posexplode(list_col).alias("_pos", "_elem")).distinct()
-    hit = exploded.join(doomed_ids, "_elem", "left_semi").select(*keys).distinct()
-    rebuilt = (
-        exploded.join(hit, keys, "left_semi")
-        .join(doomed_ids, "_elem", "left_anti")
-        .groupBy(*keys)
-        .agg(F.array_sort(F.collect_list(F.struct("_pos", "_elem"))).alias("_kept"))
-        .select(*keys, F.transform("_kept", lambda s: s["_elem"]).alias("_kept"))
-    )
-    dtype = df.schema[list_col].dataType.simpleString()
-    fixed = hit.join(rebuilt, keys, "left").select(
-        *keys, F.coalesce(F.col("_kept"), F.array().cast(dtype)).alias("_kept"), F.lit(True).alias("_hit")
-    )
+    held = df.select(*keys, F.explode(list_col).alias("_elem")).join(doomed_ids, "_elem", "left_semi")
+    gone = held.groupBy(*keys).agg(F.collect_set("_elem").alias("_gone"))
+    kept = F.filter(list_col, lambda x: ~F.coalesce(F.array_contains("_gone", x), F.lit(False)))
     return (
-        df.join(fixed, keys, "left")
-        .withColumn(list_col, F.when(F.col("_hit"), F.col("_kept")).otherwise(F.col(list_col)))
+        df.join(gone, keys, "left")
+        .withColumn(list_col, F.when(F.col("_gone").isNotNull(), kept).otherwise(F.col(list_col)))
         .select(*df.columns)
     )
 

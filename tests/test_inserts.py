@@ -106,3 +106,12 @@ def test_roles_follow_their_hires_under_the_new_ids(spark, scratch):
         assert sorted(map(tuple, read_batches(spark, scratch, "detectives").collect())) == [(7, 1), (8, 3)]
         people = read_batches(spark, scratch, "personnel").select("personnel_id", "p_name", F.col("clearance_lvl"))
         assert sorted(map(tuple, people.collect())) == [(7, "old", 2), (8, "new", 4), (9, "no role", 4)]
+
+
+def test_judged_rows_are_not_shuffled_again(spark, data_dir, capsys):
+    db, judged = CaseTables(spark, f"{data_dir}/sf0.001"), {}
+    for table in ("case_record", "warrant"):
+        judged[table] = constrained_load._judge(db[table], table, judged)
+    judged["warrant"].explain()
+    plan = capsys.readouterr().out
+    assert "outcome" in plan and "hashpartitioning" not in plan
